@@ -77,10 +77,10 @@ def rfm_metrics(valid: DataFrame) -> DataFrame:
     return person_metrics(valid).select(PERSON, "recency_days", "frequency", "monetary")
 
 
-def metric_edges(metrics: DataFrame, column: str, q: int = 4) -> list[float | None]:
-    """Exact quantile edges of a metric, in its whole-number unit (seconds, cents)."""
-    unit_col, _ = METRIC_UNITS.get(column, (column, 1))
-    return exact_quantile_edges(metrics, F.col(unit_col), F.col(PERSON), q)
+def metric_edges(metrics: DataFrame, columns: list[str], q: int = 4) -> dict[str, list]:
+    """Exact quantile edges of metrics, each in its whole-number unit (seconds, cents)."""
+    units = {name: F.col(METRIC_UNITS.get(name, (name, 1))[0]) for name in columns}
+    return exact_quantile_edges(metrics, units, F.col(PERSON), q)
 
 
 def _scored_rows(metrics: DataFrame) -> DataFrame:
@@ -91,8 +91,8 @@ def _scored_rows(metrics: DataFrame) -> DataFrame:
 def rfm_quantile_edges(valid: DataFrame) -> DataFrame:
     """The exact quartile edges of recency (days) and spend, as one row."""
     rows = _scored_rows(person_metrics(valid))
-    recency = metric_edges(rows, "recency_days")
-    spend = metric_edges(rows, "monetary")
+    edges = metric_edges(rows, ["recency_days", "monetary"])
+    recency, spend = edges["recency_days"], edges["monetary"]
     values = [None if e is None else e / SECONDS_PER_DAY for e in recency]
     values += [None if e is None else e / 100 for e in spend]
     names = [f"r_edge_{k}" for k in (1, 2, 3)] + [f"m_edge_{k}" for k in (1, 2, 3)]
@@ -118,7 +118,7 @@ def quantile_scores(
     """
     unit_col, _ = METRIC_UNITS.get(column, (column, 1))
     rows = materialize(metrics.where(F.col(column).isNotNull()))
-    bin_ = _bin(F.col(unit_col).cast("double"), metric_edges(rows, column, q))
+    bin_ = _bin(F.col(unit_col).cast("double"), metric_edges(rows, [column], q)[column])
     score = (F.lit(q + 1) - bin_) if reverse else bin_
     return rows.select(
         PERSON,
@@ -143,8 +143,9 @@ def segment_label(is_repeat: Column, r_score: Column, m_score: Column) -> Column
 def score_segments(metrics: DataFrame) -> DataFrame:
     """Quartile scores and segments for ``person_metrics`` rows."""
     rows = _scored_rows(metrics)
-    r_score = F.lit(5) - _bin(F.col("recency_seconds").cast("double"), metric_edges(rows, "recency_days"))
-    m_score = _bin(F.col("monetary_cents").cast("double"), metric_edges(rows, "monetary"))
+    edges = metric_edges(rows, ["recency_days", "monetary"])
+    r_score = F.lit(5) - _bin(F.col("recency_seconds").cast("double"), edges["recency_days"])
+    m_score = _bin(F.col("monetary_cents").cast("double"), edges["monetary"])
     scored = rows.select(
         PERSON,
         "recency_days",

@@ -93,34 +93,68 @@ def sequence_numbers(
     return out.drop(*helpers)
 
 
-def exact_quantile_edges(df: DataFrame, value: Column, tie: Column, q: int) -> list[float | None]:
-    """The ``q - 1`` exact quantile edges of ``value`` at ``k / q``, as numbers.
+# Up to this many distinct values, Spark's exact ``percentile`` aggregate is used: it
+# keeps one (value, count) map per task and merges the maps in one task, so its
+# memory follows the number of distinct values, not of rows. Beyond it the values
+# are ranked by a range-partitioned sort instead.
+PERCENTILE_MAX_DISTINCT = 1_000_000
+
+
+def exact_quantile_edges(
+    df: DataFrame,
+    values: dict[str, Column],
+    tie: Column,
+    q: int,
+    max_distinct: int = PERCENTILE_MAX_DISTINCT,
+) -> dict[str, list[float | None]]:
+    """The ``q - 1`` exact quantile edges at ``k / q`` of each named value column.
 
     Edges interpolate linearly between order statistics, as pandas does: for sorted
     ``v[0..n-1]`` the edge at ``p`` is ``v[i] + f * (v[i+1] - v[i])`` with
-    ``i = floor((n - 1) * p)``; positions are computed in integers, so ``i`` and ``f``
-    are exact. ``value`` should hold whole numbers (seconds, cents) so that later
-    comparisons against the edges are exact. NULL values are ignored; with no value
-    every edge is None.
-
-    The values are ranked by a distributed sort (``tie`` makes the order unique), so
-    no task holds more than one slice of them; only the at most ``2 * (q - 1)``
-    order statistics needed reach the driver. ``df`` is read twice (count, rank), so
-    pass a materialised frame.
+    ``i = floor((n - 1) * p)``. Values should be whole numbers (seconds, cents) so
+    that comparisons against the edges are exact. NULLs are ignored; a column with
+    no value gets None edges.
+
+    One pass counts rows and (approximately) distinct values per column. Columns
+    within ``max_distinct`` distinct values get their edges from one ``percentile``
+    aggregate; the others are ranked by ``sequence_numbers`` over a distributed sort
+    (``tie`` makes the order unique), so no task holds more than a slice. Only the
+    edges reach the driver. ``df`` is read several times: pass a materialised frame.
     """
-    values = df.select(value.alias("_v"), tie.alias("_tie")).where(
-        F.col("_v").isNotNull()
-    )
-    n = values.count()
-    if n == 0:
-        return [None] * (q - 1)
+    stats_cols = []
+    for name, col in values.items():
+        stats_cols.append(F.count(col).alias(f"n_{name}"))
+        stats_cols.append(F.approx_count_distinct(col, 0.05).alias(f"d_{name}"))
+    stats = df.agg(*stats_cols).first()
+    probs = [k / q for k in range(1, q)]
+    edges: dict[str, list[float | None]] = {}
+    small = [
+        name
+        for name in values
+        if stats[f"n_{name}"] > 0 and stats[f"d_{name}"] <= max_distinct
+    ]
+    if small:
+        row = df.agg(
+            *[F.percentile(values[name], probs).alias(name) for name in small]
+        ).first()
+        edges.update({name: list(row[name]) for name in small})
+    for name, col in values.items():
+        if stats[f"n_{name}"] == 0:
+            edges[name] = [None] * (q - 1)
+        elif name not in edges:
+            edges[name] = _sorted_edges(df, col, tie, q, stats[f"n_{name}"])
+    return edges
+
+
+def _sorted_edges(df: DataFrame, value: Column, tie: Column, q: int, n: int) -> list[float]:
+    """Exact edges from the order statistics found by a distributed rank."""
+    rows = df.select(value.alias("_v"), tie.alias("_tie")).where(F.col("_v").isNotNull())
     positions = [divmod((n - 1) * k, q) for k in range(1, q)]
     ranks = sorted({i + 1 for i, _ in positions} | {min(i + 2, n) for i, _ in positions})
-    ranked = sequence_numbers(values, F.struct("_v", "_tie"), seq_col="_rank")
+    ranked = sequence_numbers(rows, F.struct("_v", "_tie"), seq_col="_rank")
     picked = dict(ranked.where(F.col("_rank").isin(ranks)).select("_rank", "_v").collect())
-    edges: list[float | None] = []
+    out = []
     for i, rem in positions:
-        low = picked[i + 1]
-        high = picked[min(i + 2, n)]
-        edges.append(low + (high - low) * rem / q)
-    return edges
+        low, high = picked[i + 1], picked[min(i + 2, n)]
+        out.append(low + (high - low) * rem / q)
+    return out

@@ -10,6 +10,8 @@ on memory and disk instead, which recomputes from lineage after a loss.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
@@ -34,3 +36,35 @@ def materialize(df: DataFrame) -> DataFrame:
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     cached.count()
     return cached
+
+
+def output_root(spark) -> str:
+    """Base folder for job outputs when the caller names none.
+
+    It is the cluster's shared checkpoint folder if one is configured, otherwise
+    Spark's warehouse folder; never a machine-local temporary folder.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(
+        "spark.sql.warehouse.dir"
+    )
+    return f"{base.rstrip('/')}/cohortlab"
+
+
+def default_destination(spark, folder: str, name: str) -> str:
+    """A stable output location for job ``name`` run over the tables in ``folder``.
+
+    Reruns over the same input replace the same output.
+    """
+    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    return f"{output_root(spark)}/{tag}/{name}"
+
+
+def write_table(df: DataFrame, path: str, single_file: bool = False) -> DataFrame:
+    """Store ``df`` as Parquet at ``path``, replacing earlier output; return the stored table.
+
+    Spark's commit protocol moves task output into place only when the whole job
+    succeeds, so a failed write never leaves a partial table behind.
+    """
+    out = df.coalesce(1) if single_file else df
+    out.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
