@@ -172,6 +172,10 @@ persons AS (SELECT customer_unique_id, count(DISTINCT order_id) AS num_orders
             FROM valid GROUP BY customer_unique_id)
 {_SPLIT_SELECT_SQL}"""
 
+REPEAT_SHARE_SQL = (
+    f"SELECT customer_type, pct_of_customers FROM ({REPEAT_SPLIT_SQL})"
+)
+
 ANALYSIS_ANCHOR_SQL = f"WITH {MASTER_CTES_SQL} SELECT max(order_purchase_ts) AS max_date FROM valid"
 
 MATURE_CUSTOMERS_SQL = f"""WITH {MASTER_CTES_SQL},

@@ -100,7 +100,7 @@ def rfm_quantile_edges(valid: DataFrame) -> DataFrame:
     return valid.sparkSession.createDataFrame([tuple(values)], schema)
 
 
-def _bin(value: Column, edges: list[float | None]) -> Column:
+def quantile_bin(value: Column, edges: list[float | None]) -> Column:
     """``1 + number of edges strictly below value``."""
     total = F.lit(1)
     for edge in edges:
@@ -118,7 +118,7 @@ def quantile_scores(
     """
     unit_col, _ = METRIC_UNITS.get(column, (column, 1))
     rows = materialize(metrics.where(F.col(column).isNotNull()))
-    bin_ = _bin(F.col(unit_col).cast("double"), metric_edges(rows, [column], q)[column])
+    bin_ = quantile_bin(F.col(unit_col).cast("double"), metric_edges(rows, [column], q)[column])
     score = (F.lit(q + 1) - bin_) if reverse else bin_
     return rows.select(
         PERSON,
@@ -144,8 +144,8 @@ def score_segments(metrics: DataFrame) -> DataFrame:
     """Quartile scores and segments for ``person_metrics`` rows."""
     rows = _scored_rows(metrics)
     edges = metric_edges(rows, ["recency_days", "monetary"])
-    r_score = F.lit(5) - _bin(F.col("recency_seconds").cast("double"), edges["recency_days"])
-    m_score = _bin(F.col("monetary_cents").cast("double"), edges["monetary"])
+    r_score = F.lit(5) - quantile_bin(F.col("recency_seconds").cast("double"), edges["recency_days"])
+    m_score = quantile_bin(F.col("monetary_cents").cast("double"), edges["monetary"])
     scored = rows.select(
         PERSON,
         "recency_days",
@@ -255,17 +255,19 @@ def win_back_candidates(segments: DataFrame, segment: str = HIGH_VALUE_LAPSED) -
 # interpolated-edge rule on exact values, as an independent check.
 # ---------------------------------------------------------------------------
 
-PERSON_METRICS_CTES_SQL = f"""{MASTER_CTES_SQL},
+_METRICS_TEMPLATE_SQL = """
 metrics AS (
     SELECT customer_unique_id,
         date_diff('second', max(order_purchase_ts),
-                  (SELECT max(order_purchase_ts) FROM valid)) AS recency_seconds,
+                  (SELECT max(order_purchase_ts) FROM {source})) AS recency_seconds,
         count(DISTINCT order_id) AS frequency,
         sum(order_revenue) AS monetary
-    FROM valid GROUP BY customer_unique_id
+    FROM {source} GROUP BY customer_unique_id
     HAVING sum(order_revenue) IS NOT NULL
 )"""
 
+PERSON_METRICS_CTES_SQL = f"{MASTER_CTES_SQL},{_METRICS_TEMPLATE_SQL.format(source='valid')}"
+
 RFM_METRICS_SQL = f"""WITH {PERSON_METRICS_CTES_SQL}
 SELECT customer_unique_id, recency_seconds / 86400.0 AS recency_days, frequency, monetary
 FROM metrics"""
@@ -289,7 +291,7 @@ SELECT customer_unique_id, monetary::DOUBLE AS value,
        + ((monetary * 100)::DOUBLE > e[3])::INTEGER)::INTEGER AS score
 FROM metrics, edges"""
 
-SEGMENTS_CTES_SQL = f"""{PERSON_METRICS_CTES_SQL},
+_SCORING_SQL = """
 scored AS (
     SELECT customer_unique_id, recency_seconds / 86400.0 AS recency_days, frequency, monetary,
         recency_seconds,
@@ -310,6 +312,8 @@ segments AS (
     FROM scored
 )"""
 
+SEGMENTS_CTES_SQL = f"{PERSON_METRICS_CTES_SQL},{_SCORING_SQL}"
+
 RFM_SEGMENTS_SQL = f"""WITH {SEGMENTS_CTES_SQL}
 SELECT customer_unique_id, recency_days, frequency, monetary, R_score, M_score, is_repeat, segment
 FROM segments"""
@@ -369,3 +373,24 @@ WIN_BACK_CANDIDATES_SQL = f"""WITH {SEGMENTS_CTES_SQL}
 SELECT customer_unique_id, recency_days, monetary,
     row_number() OVER (ORDER BY monetary DESC, customer_unique_id)::INTEGER AS value_rank
 FROM segments WHERE segment = 'High-Value Lapsed (At Risk)'"""
+
+# Segments as they stood half a year (180 days) before the latest valid purchase.
+_AS_OF_CTES_SQL = f"""{MASTER_CTES_SQL},
+valid_as_of AS (
+    SELECT * FROM valid
+    WHERE order_purchase_ts IS NOT NULL
+      AND order_purchase_ts <= (SELECT max(order_purchase_ts) FROM valid) - INTERVAL 180 DAY
+),{_METRICS_TEMPLATE_SQL.format(source='valid_as_of')},{_SCORING_SQL}"""
+
+RFM_SEGMENTS_AS_OF_SQL = f"""WITH {_AS_OF_CTES_SQL}
+SELECT customer_unique_id, recency_days, frequency, monetary, R_score, M_score, is_repeat, segment
+FROM segments"""
+
+SEGMENT_MIGRATION_SQL = f"""WITH {_AS_OF_CTES_SQL},
+before AS (SELECT customer_unique_id, segment AS from_segment FROM segments),
+valid_now AS (SELECT * FROM valid WHERE order_purchase_ts IS NOT NULL),
+{_METRICS_TEMPLATE_SQL.format(source='valid_now').replace('metrics AS', 'metrics_now AS').strip()},
+{_SCORING_SQL.replace('FROM metrics', 'FROM metrics_now').replace('scored AS', 'scored_now AS').replace('FROM scored', 'FROM scored_now').replace('segments AS', 'segments_now AS').strip()}
+SELECT b.from_segment, n.segment AS to_segment, count(*) AS num_customers
+FROM segments_now n LEFT JOIN before b USING (customer_unique_id)
+GROUP BY ALL"""

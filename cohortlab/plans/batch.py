@@ -28,7 +28,7 @@ from cohortlab.sources.files import (
     read_report_csv,
     write_report_csv,
 )
-from cohortlab.sources.tables import OrderTables, read_order_tables, read_table
+from cohortlab.sources.tables import RAW_TABLES, SCHEMAS, OrderTables, read_order_tables, read_table
 
 # -- the stored order fact -------------------------------------------------------
 
@@ -319,3 +319,88 @@ def refresh_all_reports(spark: SparkSession, folder: str, dest: str | None = Non
     return refresh_all(
         spark, default_manifest(folder), dest or default_destination(spark, folder, "refresh")
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+# ---------------------------------------------------------------------------
+
+CUSTOMER_PROFILE_SQL = f"""WITH {rfm.SEGMENTS_CTES_SQL},
+ranked AS (
+    SELECT customer_unique_id, customer_state, review_score,
+        row_number() OVER (PARTITION BY customer_unique_id
+                           ORDER BY order_purchase_ts ASC NULLS FIRST, order_id) AS first_rn,
+        row_number() OVER (PARTITION BY customer_unique_id
+                           ORDER BY order_purchase_ts DESC NULLS LAST, order_id DESC) AS last_rn
+    FROM valid
+),
+persons AS (
+    SELECT customer_unique_id, min(order_purchase_ts) AS first_order_date,
+        count(DISTINCT order_id) AS num_orders, sum(order_revenue) AS total_revenue
+    FROM valid GROUP BY customer_unique_id
+)
+SELECT p.customer_unique_id, p.first_order_date, p.num_orders, p.total_revenue,
+    date_trunc('month', p.first_order_date)::DATE AS cohort_month, s.segment,
+    round_even(f.review_score, 0)::INTEGER AS first_review_score, l.customer_state
+FROM persons p
+LEFT JOIN segments s USING (customer_unique_id)
+LEFT JOIN (SELECT * FROM ranked WHERE first_rn = 1) f USING (customer_unique_id)
+LEFT JOIN (SELECT * FROM ranked WHERE last_rn = 1) l USING (customer_unique_id)"""
+
+
+def _count_sql(label_column: str, queries: dict[str, str]) -> str:
+    parts = [
+        f"SELECT '{name}' AS {label_column}, (SELECT count(*) FROM ({sql})) AS num_rows"
+        for name, sql in queries.items()
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+EXPORT_REPORTS_SQL = _count_sql(
+    "report",
+    {
+        "monthly_revenue": revenue.MONTHLY_REVENUE_SQL,
+        "repeat_split": customers.REPEAT_SPLIT_SQL,
+        "rfm_segments": rfm.RFM_SEGMENTS_SQL,
+        "rfm_summary": rfm.RFM_SUMMARY_SQL,
+        "cohort_sizes": cohorts.COHORT_SIZES_SQL,
+        "retention_matrix": cohorts.RETENTION_MATRIX_SQL,
+        "repeat_rate_by_review": reviews.REPEAT_RATE_BY_REVIEW_SQL,
+    },
+)
+
+DASHBOARD_REFRESH_SQL = _count_sql(
+    "chart",
+    {
+        "retention_heatmap": cohorts.RETENTION_HEATMAP_SQL,
+        "segment_ranking": rfm.SEGMENT_RANKING_SQL,
+        "revenue_trend": revenue.REVENUE_TREND_SQL,
+        "repeat_share": customers.REPEAT_SPLIT_SQL,
+        "review_repeat_rates": reviews.REVIEW_REPEAT_RATES_SQL,
+    },
+)
+
+REFRESH_ALL_REPORTS_SQL = _count_sql(
+    "output",
+    {
+        "orders_master": master.ORDERS_MASTER_SQL,
+        "monthly_revenue": revenue.MONTHLY_REVENUE_SQL,
+        "repeat_split": customers.REPEAT_SPLIT_SQL,
+        "mature_repeat_split": customers.MATURE_REPEAT_SPLIT_SQL,
+        "rfm_segments": rfm.RFM_SEGMENTS_SQL,
+        "rfm_summary": rfm.RFM_SUMMARY_SQL,
+        "cohort_counts": cohorts.COHORT_COUNTS_SQL,
+        "cohort_sizes": cohorts.COHORT_SIZES_SQL,
+        "retention_matrix": cohorts.RETENTION_MATRIX_SQL,
+        "overall_retention": cohorts.OVERALL_RETENTION_SQL,
+        "first_order_reviews": reviews.FIRST_ORDER_REVIEWS_SQL,
+        "repeat_rate_by_review": reviews.REPEAT_RATE_BY_REVIEW_SQL,
+        "review_by_customer_type": reviews.REVIEW_BY_CUSTOMER_TYPE_SQL,
+    },
+)
+
+LOAD_RAW_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, 'loaded' AS status, count(*) AS num_rows, "
+    f"{len(SCHEMAS[name])} AS num_columns FROM {name}"
+    for name in RAW_TABLES
+)

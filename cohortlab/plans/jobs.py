@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.operators import cohorts, customers, master, reviews, revenue, rfm
+from cohortlab.operators import approx, cohorts, customers, master, models, reviews, revenue, rfm
 from cohortlab.sources.tables import read_order_tables, read_table
 
 
@@ -259,3 +259,37 @@ def review_by_customer_type(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_repeat_rates(spark: SparkSession, folder: str) -> DataFrame:
     return reviews.review_repeat_rates(repeat_rate_by_review(spark, folder))
+
+
+# -- approximate reports ---------------------------------------------------------
+
+
+def approx_monthly_unique_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_monthly_unique_customers(_valid(spark, folder))
+
+
+def approx_cohort_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_cohort_sizes(_valid(spark, folder))
+
+
+def approx_rfm_edges(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_rfm_edges(_valid(spark, folder))
+
+
+def approx_rfm_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_rfm_summary(_valid(spark, folder))
+
+
+def approx_monthly_median_order_value(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_monthly_median_order_value(_valid(spark, folder))
+
+
+# -- models ----------------------------------------------------------------------
+
+
+def rfm_kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return models.rfm_kmeans_clusters(_valid(spark, folder))
+
+
+def repeat_purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    return models.repeat_purchase_propensity(_valid(spark, folder))
