@@ -14,7 +14,17 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.operators import approx, cohorts, customers, master, models, reviews, revenue, rfm
+from cohortlab.operators import (
+    approx,
+    cohorts,
+    customers,
+    first_orders,
+    master,
+    models,
+    reviews,
+    revenue,
+    rfm,
+)
 from cohortlab.sources.tables import read_order_tables, read_table
 
 
@@ -261,6 +271,26 @@ def review_repeat_rates(spark: SparkSession, folder: str) -> DataFrame:
     return reviews.review_repeat_rates(repeat_rate_by_review(spark, folder))
 
 
+# -- first-order products and delivery ------------------------------------------
+
+
+def category_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
+    categories = first_orders.first_order_categories(
+        _valid(spark, folder),
+        read_table(spark, folder, "order_items"),
+        read_table(spark, folder, "products"),
+        read_table(spark, folder, "category_translation"),
+    )
+    return first_orders.category_repeat_rate(categories)
+
+
+def delivery_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
+    deliveries = first_orders.first_order_delivery(
+        _valid(spark, folder), read_table(spark, folder, "shop_orders")
+    )
+    return first_orders.delivery_repeat_rate(deliveries)
+
+
 # -- approximate reports ---------------------------------------------------------
 
 
