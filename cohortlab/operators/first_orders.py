@@ -1,4 +1,4 @@
-"""What a person's first order says about a second purchase: its products and its delivery.
+"""What a person's first order says about a second purchase: products, payment, delivery.
 
 Each person's first valid order is picked by an aggregate (``min_by`` over the
 purchase-order key), which combines partially, so no person's history is gathered in
@@ -49,6 +49,29 @@ def _repeat_rates(persons: DataFrame, group: str) -> DataFrame:
     )
 
 
+def first_order_payment_types(valid: DataFrame) -> DataFrame:
+    """Each person's repeat flag with the payment type set of their first valid order.
+
+    ``payment_types`` is the order fact's sorted, comma-joined set; NULL when the
+    first order has no payment rows.
+    """
+    key = purchase_order_key(F.col(TS), F.col("order_id"))
+    persons = valid.groupBy(PERSON).agg(
+        F.min_by("payment_types", key).alias("payment_types"),
+        F.count("order_id").alias("total_orders"),
+    )
+    return persons.select(
+        PERSON, "payment_types", (F.col("total_orders") > 1).cast("int").alias("is_repeat")
+    )
+
+
+def payment_type_repeat_rate(payments: DataFrame) -> DataFrame:
+    """Repeat-purchase rate of persons per payment type set of their first order."""
+    return _repeat_rates(payments, "payment_types").orderBy(
+        F.desc("num_customers"), F.asc_nulls_last("payment_types")
+    )
+
+
 def first_order_categories(
     valid: DataFrame, order_items: DataFrame, products: DataFrame, translation: DataFrame
 ) -> DataFrame:
@@ -177,6 +200,16 @@ groups AS (
 SELECT *, {_RATE_SQL} / 100.0 AS repeat_rate_pct
 FROM groups ORDER BY num_customers DESC, product_category NULLS LAST"""
 
+PAYMENT_TYPE_REPEAT_RATE_SQL = f"""WITH {FIRST_ORDERS_CTES_SQL},
+groups AS (
+    SELECT v.payment_types, count(*) AS num_customers,
+        sum(f.is_repeat)::BIGINT AS repeat_customers
+    FROM firsts f JOIN valid v ON v.order_id = f.order_id
+    GROUP BY v.payment_types
+)
+SELECT *, {_RATE_SQL} / 100.0 AS repeat_rate_pct
+FROM groups ORDER BY num_customers DESC, payment_types NULLS LAST"""
+
 DELIVERY_REPEAT_RATE_SQL = f"""WITH {FIRST_ORDERS_CTES_SQL},
 times AS (
     SELECT DISTINCT order_id, order_delivered_customer_date AS d,

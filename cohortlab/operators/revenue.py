@@ -59,6 +59,38 @@ def monthly_revenue(valid: DataFrame) -> DataFrame:
     return _monthly(valid).orderBy("order_month")
 
 
+def seller_state_revenue(valid: DataFrame, order_items: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Per month and seller state: orders, items and item revenue of the valid orders.
+
+    Revenue counts the items whose price and freight are both present, as the order
+    fact does, so the states of a month add up to that month's revenue. An order
+    whose items ship from several states counts once in each of them. The item rows
+    meet the sellers on ``seller_id``, where one seller can hold a large share of the
+    items; AQE splits that key's partition of the join. Repeated item rows are exact
+    copies and are dropped with a plain ``distinct``, which combines map-side.
+    """
+    items = order_items.select(
+        "order_id", "order_item_id", "seller_id", "price", "freight_value"
+    ).distinct()
+    months = valid.select("order_id", month_label(F.col(TS)).alias("order_month"))
+    both = F.col("price").isNotNull() & F.col("freight_value").isNotNull()
+    joined = items.join(months, "order_id").join(
+        sellers.select("seller_id", "seller_state"), "seller_id", "left"
+    )
+    sums = joined.groupBy("order_month", "seller_state").agg(
+        F.count_distinct("order_id").alias("total_orders"),
+        F.count(F.lit(1)).alias("total_items"),
+        F.sum(F.when(both, cents(F.col("price") + F.col("freight_value")))).alias("cents"),
+    )
+    return sums.select(
+        "order_month",
+        "seller_state",
+        "total_orders",
+        "total_items",
+        (F.col("cents") / F.lit(100)).cast("double").alias("total_revenue"),
+    ).orderBy("order_month", "seller_state")
+
+
 def monthly_revenue_by_state(valid: DataFrame) -> DataFrame:
     """The monthly trend split by the state on each order's customer row."""
     return _monthly(valid, "customer_state")
@@ -127,6 +159,20 @@ REVENUE_TREND_SQL = (
     "SELECT order_month, total_revenue FROM monthly"
 )
 
+SELLER_STATE_REVENUE_SQL = f"""WITH {MASTER_CTES_SQL},
+items AS (SELECT DISTINCT order_id, order_item_id, seller_id, price, freight_value FROM order_items),
+joined AS (
+    SELECT strftime(v.order_purchase_ts, '%Y-%m') AS order_month, s.seller_state, i.order_id,
+        CASE WHEN i.price IS NOT NULL AND i.freight_value IS NOT NULL
+             THEN ((i.price + i.freight_value) * 100)::BIGINT END AS c
+    FROM valid v
+    JOIN items i ON i.order_id = v.order_id
+    LEFT JOIN sellers s ON s.seller_id = i.seller_id
+)
+SELECT order_month, seller_state, count(DISTINCT order_id) AS total_orders,
+    count(*) AS total_items, sum(c) / 100.0 AS total_revenue
+FROM joined GROUP BY ALL ORDER BY order_month, seller_state"""
+
 MONTHLY_NEW_VS_REPEAT_REVENUE_SQL = f"""WITH {MASTER_CTES_SQL},
 numbered AS (
     SELECT order_purchase_ts, order_revenue,

@@ -284,6 +284,19 @@ def category_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
     return first_orders.category_repeat_rate(categories)
 
 
+def payment_type_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
+    payments = first_orders.first_order_payment_types(_valid(spark, folder))
+    return first_orders.payment_type_repeat_rate(payments)
+
+
+def seller_state_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue.seller_state_revenue(
+        _valid(spark, folder),
+        read_table(spark, folder, "order_items"),
+        read_table(spark, folder, "sellers"),
+    )
+
+
 def delivery_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
     deliveries = first_orders.first_order_delivery(
         _valid(spark, folder), read_table(spark, folder, "shop_orders")
