@@ -25,6 +25,7 @@ from cohortlab.operators import (
     revenue,
     rfm,
 )
+from cohortlab.plans.storage import materialize
 from cohortlab.sources.tables import read_order_tables, read_table
 
 
@@ -183,7 +184,9 @@ def segment_migration(
     from_ts: dt.datetime | None = None,
     to_ts: dt.datetime | None = None,
 ) -> DataFrame:
-    valid = _valid(spark, folder)
+    # Both segmentations and the anchor read the valid orders: store them once so
+    # the order fact is not rebuilt from the raw tables for each of them.
+    valid = materialize(_valid(spark, folder))
     start = (
         F.lit(from_ts).cast("timestamp_ntz")
         if from_ts is not None
