@@ -42,13 +42,17 @@ def store_master(tables: OrderTables, path: str, buckets: int | None = None) ->
 
     The table is bucketed by person, so per-person reports over it need no shuffle
     of the order rows. It is registered in the session catalog under a name derived
-    from the path, which is what lets Spark see the bucketing on read.
+    from the path, which is what lets Spark see the bucketing on read. The rows are
+    hash-partitioned on the person into exactly the bucket count first (the same
+    hash bucketing uses), so each write task writes one bucket file rather than one
+    file per bucket it happens to hold.
     """
     spark = tables.shop_orders.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = _table_name(path)
     (
         master.orders_master(tables)
+        .repartition(n, PERSON)
         .write.mode("overwrite")
         .bucketBy(n, PERSON)
         .sortBy(PERSON)
