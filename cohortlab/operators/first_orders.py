@@ -1,4 +1,5 @@
-"""What a person's first order says about a second purchase: products, payment, delivery.
+"""What a person's first order says about a second purchase: products, sellers, payment,
+delivery.
 
 Each person's first valid order is picked by an aggregate (``min_by`` over the
 purchase-order key), which combines partially, so no person's history is gathered in
@@ -104,6 +105,28 @@ def category_repeat_rate(categories: DataFrame) -> DataFrame:
     )
 
 
+def first_order_sellers(valid: DataFrame, order_items: DataFrame) -> DataFrame:
+    """One row per person and seller of an item in their first valid order."""
+    firsts = first_orders(valid)
+    items = order_items.select("order_id", "seller_id").join(firsts, "order_id")
+    return items.select(PERSON, "is_repeat", "seller_id").distinct()
+
+
+def seller_repeat_rate(first_sellers: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Repeat-purchase rate of the persons each seller served first, largest first.
+
+    One seller can hold a large share of the items; its persons are counted by a
+    partial aggregate, so the seller's rows never gather in one task. A seller
+    missing from ``sellers`` keeps a NULL state.
+    """
+    rates = _repeat_rates(first_sellers, "seller_id")
+    return (
+        rates.join(sellers.select("seller_id", "seller_state"), "seller_id", "left")
+        .select("seller_id", "seller_state", "num_customers", "repeat_customers", "repeat_rate_pct")
+        .orderBy(F.desc("num_customers"), "seller_id")
+    )
+
+
 def first_order_delivery(valid: DataFrame, shop_orders: DataFrame) -> DataFrame:
     """Each person's first valid order classed by its delivery against the estimate.
 
@@ -200,6 +223,20 @@ groups AS (
 SELECT *, {_RATE_SQL} / 100.0 AS repeat_rate_pct
 FROM groups ORDER BY num_customers DESC, product_category NULLS LAST"""
 
+SELLER_REPEAT_RATE_SQL = f"""WITH {FIRST_ORDERS_CTES_SQL},
+pairs AS (
+    SELECT DISTINCT f.customer_unique_id, f.is_repeat, i.seller_id
+    FROM firsts f JOIN order_items i ON i.order_id = f.order_id
+),
+groups AS (
+    SELECT seller_id, count(*) AS num_customers, sum(is_repeat)::BIGINT AS repeat_customers
+    FROM pairs GROUP BY seller_id
+)
+SELECT g.seller_id, s.seller_state, g.num_customers, g.repeat_customers,
+    {_RATE_SQL} / 100.0 AS repeat_rate_pct
+FROM groups g LEFT JOIN sellers s ON s.seller_id = g.seller_id
+ORDER BY num_customers DESC, seller_id"""
+
 PAYMENT_TYPE_REPEAT_RATE_SQL = f"""WITH {FIRST_ORDERS_CTES_SQL},
 groups AS (
     SELECT v.payment_types, count(*) AS num_customers,

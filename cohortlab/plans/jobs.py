@@ -287,6 +287,13 @@ def category_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
     return first_orders.category_repeat_rate(categories)
 
 
+def seller_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
+    first_sellers = first_orders.first_order_sellers(
+        _valid(spark, folder), read_table(spark, folder, "order_items")
+    )
+    return first_orders.seller_repeat_rate(first_sellers, read_table(spark, folder, "sellers"))
+
+
 def payment_type_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
     payments = first_orders.first_order_payment_types(_valid(spark, folder))
     return first_orders.payment_type_repeat_rate(payments)
