@@ -1,5 +1,5 @@
 """What a person's first order says about a second purchase: products, sellers, payment,
-delivery.
+review text and delivery.
 
 Each person's first valid order is picked by an aggregate (``min_by`` over the
 purchase-order key), which combines partially, so no person's history is gathered in
@@ -26,6 +26,11 @@ LATE = "late"
 NOT_DELIVERED = "not delivered"
 UNKNOWN = "unknown"
 
+# Review classes of a first order, by whether any of its reviews has a written message.
+COMMENTED = "commented"
+RATED_ONLY = "rated only"
+NO_REVIEW = "no review"
+
 
 def first_orders(valid: DataFrame) -> DataFrame:
     """Each person's first valid order id with a 0/1 repeat flag."""
@@ -127,6 +132,34 @@ def seller_repeat_rate(first_sellers: DataFrame, sellers: DataFrame) -> DataFram
     )
 
 
+def first_order_review_text(valid: DataFrame, order_reviews: DataFrame) -> DataFrame:
+    """Each person's first valid order classed by the text of its reviews.
+
+    ``commented`` when a review of the order has a message with a visible character,
+    ``rated only`` when it has reviews but no such message, and ``no review``
+    otherwise. Reviews are reduced to one flag per order (combining map-side) before
+    the join, so the free text never crosses the network.
+    """
+    firsts = first_orders(valid)
+    visible = F.when(F.col("review_comment_message").rlike(r"\S"), 1).otherwise(0)
+    texts = order_reviews.select("order_id", visible.alias("visible")).groupBy("order_id").agg(
+        F.max("visible").alias("has_text")
+    )
+    classed = (
+        F.when(F.col("has_text").isNull(), NO_REVIEW)
+        .when(F.col("has_text") == 1, COMMENTED)
+        .otherwise(RATED_ONLY)
+    )
+    return firsts.join(texts, "order_id", "left").select(
+        PERSON, "order_id", "is_repeat", classed.alias("review_comment")
+    )
+
+
+def review_text_repeat_rate(review_texts: DataFrame) -> DataFrame:
+    """Repeat-purchase rate of persons by whether their first order's review has text."""
+    return _repeat_rates(review_texts, "review_comment").orderBy("review_comment")
+
+
 def first_order_delivery(valid: DataFrame, shop_orders: DataFrame) -> DataFrame:
     """Each person's first valid order classed by its delivery against the estimate.
 
@@ -247,6 +280,26 @@ groups AS (
 SELECT *, {_RATE_SQL} / 100.0 AS repeat_rate_pct
 FROM groups ORDER BY num_customers DESC, payment_types NULLS LAST"""
 
+REVIEW_TEXT_REPEAT_RATE_SQL = f"""WITH {FIRST_ORDERS_CTES_SQL},
+texts AS (
+    SELECT order_id,
+        max(CASE WHEN regexp_matches(review_comment_message, '\\S') THEN 1 ELSE 0 END) AS has_text
+    FROM order_reviews GROUP BY order_id
+),
+classed AS (
+    SELECT f.is_repeat,
+        CASE WHEN t.order_id IS NULL THEN 'no review'
+             WHEN t.has_text = 1 THEN 'commented'
+             ELSE 'rated only' END AS review_comment
+    FROM firsts f LEFT JOIN texts t ON t.order_id = f.order_id
+),
+groups AS (
+    SELECT review_comment, count(*) AS num_customers,
+        sum(is_repeat)::BIGINT AS repeat_customers
+    FROM classed GROUP BY review_comment
+)
+SELECT *, {_RATE_SQL} / 100.0 AS repeat_rate_pct FROM groups ORDER BY review_comment"""
+
 DELIVERY_REPEAT_RATE_SQL = f"""WITH {FIRST_ORDERS_CTES_SQL},
 times AS (
     SELECT DISTINCT order_id, order_delivered_customer_date AS d,

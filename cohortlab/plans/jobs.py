@@ -307,6 +307,13 @@ def seller_state_revenue(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def review_text_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
+    texts = first_orders.first_order_review_text(
+        _valid(spark, folder), read_table(spark, folder, "order_reviews")
+    )
+    return first_orders.review_text_repeat_rate(texts)
+
+
 def delivery_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
     deliveries = first_orders.first_order_delivery(
         _valid(spark, folder), read_table(spark, folder, "shop_orders")
