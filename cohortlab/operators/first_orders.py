@@ -1,5 +1,5 @@
 """What a person's first order says about a second purchase: products, sellers, payment,
-review text and delivery.
+freight, review text and delivery.
 
 Each person's first valid order is picked by an aggregate (``min_by`` over the
 purchase-order key), which combines partially, so no person's history is gathered in
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.functions.arithmetic import HALF_EVEN, percent
+from cohortlab.functions.arithmetic import HALF_EVEN, cents, percent
 from cohortlab.functions.ordering import purchase_order_key
 from cohortlab.functions.timestamps import parse_day_month_year
 from cohortlab.operators.customers import PERSON, TS
@@ -31,6 +31,9 @@ COMMENTED = "commented"
 RATED_ONLY = "rated only"
 NO_REVIEW = "no review"
 
+# Edges, in percent, of the freight-share bands of a first order.
+FREIGHT_SHARE_EDGES: tuple[int, ...] = (10, 20, 30)
+
 
 def first_orders(valid: DataFrame) -> DataFrame:
     """Each person's first valid order id with a 0/1 repeat flag."""
@@ -160,6 +163,63 @@ def review_text_repeat_rate(review_texts: DataFrame) -> DataFrame:
     return _repeat_rates(review_texts, "review_comment").orderBy("review_comment")
 
 
+def _freight_bands(edges: tuple[int, ...]) -> list[str]:
+    labels = [f"under {edges[0]}%"]
+    labels += [f"{lo}% to {hi}%" for lo, hi in zip(edges, edges[1:])]
+    return labels + [f"{edges[-1]}% and over"]
+
+
+def first_order_freight_share(
+    valid: DataFrame, order_items: DataFrame, edges: tuple[int, ...] = FREIGHT_SHARE_EDGES
+) -> DataFrame:
+    """Each person's first valid order with the band of freight in its item revenue.
+
+    The share is freight over price plus freight, both over the items where both are
+    present, and is compared against the band edges in whole cents, so a share on
+    an edge falls exactly into the higher band. An order without such items, or
+    with zero revenue, is ``unknown``. ``band_rank`` numbers the bands in order.
+    """
+    firsts = first_orders(valid)
+    both = F.col("price").isNotNull() & F.col("freight_value").isNotNull()
+    items = order_items.select("order_id", "order_item_id", "price", "freight_value").dropDuplicates(
+        ["order_id", "order_item_id"]
+    )
+    per_order = items.groupBy("order_id").agg(
+        F.sum(F.when(both, cents(F.col("freight_value")))).alias("freight_cents"),
+        F.sum(F.when(both, cents(F.col("price") + F.col("freight_value")))).alias("revenue_cents"),
+    )
+    labels = _freight_bands(edges)
+    freight, total = F.col("freight_cents") * 100, F.col("revenue_cents")
+    band = F.when(total.isNull() | (total == 0), F.lit(UNKNOWN))
+    rank = F.when(total.isNull() | (total == 0), F.lit(len(labels) + 1))
+    for i, edge in enumerate(edges):
+        band = band.when(freight < total * edge, labels[i])
+        rank = rank.when(freight < total * edge, i + 1)
+    band, rank = band.otherwise(labels[-1]), rank.otherwise(len(labels))
+    return firsts.join(per_order, "order_id", "left").select(
+        PERSON, "order_id", "is_repeat", band.alias("freight_share_band"), rank.alias("band_rank")
+    )
+
+
+def freight_share_repeat_rate(shares: DataFrame) -> DataFrame:
+    """Repeat-purchase rate of persons per freight-share band of their first order."""
+    rates = shares.groupBy("freight_share_band", "band_rank").agg(
+        F.count(F.lit(1)).alias("num_customers"),
+        F.sum("is_repeat").cast("long").alias("repeat_customers"),
+    )
+    return (
+        rates.orderBy("band_rank")
+        .select(
+            "freight_share_band",
+            "num_customers",
+            "repeat_customers",
+            percent(F.col("repeat_customers"), F.col("num_customers"), 2, HALF_EVEN).alias(
+                "repeat_rate_pct"
+            ),
+        )
+    )
+
+
 def first_order_delivery(valid: DataFrame, shop_orders: DataFrame) -> DataFrame:
     """Each person's first valid order classed by its delivery against the estimate.
 
@@ -300,6 +360,34 @@ groups AS (
 )
 SELECT *, {_RATE_SQL} / 100.0 AS repeat_rate_pct FROM groups ORDER BY review_comment"""
 
+FREIGHT_SHARE_REPEAT_RATE_SQL = f"""WITH {FIRST_ORDERS_CTES_SQL},
+per_order AS (
+    SELECT order_id,
+        sum(CASE WHEN price IS NOT NULL AND freight_value IS NOT NULL
+                 THEN (freight_value * 100)::BIGINT END) AS f,
+        sum(CASE WHEN price IS NOT NULL AND freight_value IS NOT NULL
+                 THEN ((price + freight_value) * 100)::BIGINT END) AS t
+    FROM (SELECT DISTINCT order_id, order_item_id, price, freight_value FROM order_items)
+    GROUP BY order_id
+),
+banded AS (
+    SELECT f.is_repeat,
+        CASE WHEN p.t IS NULL OR p.t = 0 THEN 5
+             WHEN 100 * p.f < 10 * p.t THEN 1
+             WHEN 100 * p.f < 20 * p.t THEN 2
+             WHEN 100 * p.f < 30 * p.t THEN 3
+             ELSE 4 END AS band_rank
+    FROM firsts f LEFT JOIN per_order p ON p.order_id = f.order_id
+),
+groups AS (
+    SELECT band_rank, count(*) AS num_customers, sum(is_repeat)::BIGINT AS repeat_customers
+    FROM banded GROUP BY band_rank
+)
+SELECT CASE band_rank WHEN 1 THEN 'under 10%' WHEN 2 THEN '10% to 20%' WHEN 3 THEN '20% to 30%'
+                      WHEN 4 THEN '30% and over' ELSE 'unknown' END AS freight_share_band,
+    num_customers, repeat_customers, {_RATE_SQL} / 100.0 AS repeat_rate_pct
+FROM groups ORDER BY band_rank"""
+
 DELIVERY_REPEAT_RATE_SQL = f"""WITH {FIRST_ORDERS_CTES_SQL},
 times AS (
     SELECT DISTINCT order_id, order_delivered_customer_date AS d,

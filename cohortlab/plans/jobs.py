@@ -314,6 +314,13 @@ def review_text_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
     return first_orders.review_text_repeat_rate(texts)
 
 
+def freight_share_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
+    shares = first_orders.first_order_freight_share(
+        _valid(spark, folder), read_table(spark, folder, "order_items")
+    )
+    return first_orders.freight_share_repeat_rate(shares)
+
+
 def delivery_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
     deliveries = first_orders.first_order_delivery(
         _valid(spark, folder), read_table(spark, folder, "shop_orders")
