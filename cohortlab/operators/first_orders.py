@@ -1,5 +1,5 @@
-"""What a person's first order says about a second purchase: products, sellers, payment,
-freight, review text and delivery.
+"""What a person's first order says about a second purchase: products, sellers, payment
+types and instalments, freight, review text and delivery.
 
 Each person's first valid order is picked by an aggregate (``min_by`` over the
 purchase-order key), which combines partially, so no person's history is gathered in
@@ -81,6 +81,28 @@ def payment_type_repeat_rate(payments: DataFrame) -> DataFrame:
     )
 
 
+def first_order_installments(valid: DataFrame) -> DataFrame:
+    """Each person's repeat flag with the most instalments of their first valid order.
+
+    NULL when the first order has no payment rows.
+    """
+    key = purchase_order_key(F.col(TS), F.col("order_id"))
+    persons = valid.groupBy(PERSON).agg(
+        F.min_by("max_installments", key).alias("max_installments"),
+        F.count("order_id").alias("total_orders"),
+    )
+    return persons.select(
+        PERSON, "max_installments", (F.col("total_orders") > 1).cast("int").alias("is_repeat")
+    )
+
+
+def installments_repeat_rate(installments: DataFrame) -> DataFrame:
+    """Repeat-purchase rate of persons per instalment count of their first order."""
+    return _repeat_rates(installments, "max_installments").orderBy(
+        F.asc_nulls_last("max_installments")
+    )
+
+
 def first_order_categories(
     valid: DataFrame, order_items: DataFrame, products: DataFrame, translation: DataFrame
 ) -> DataFrame:
@@ -330,6 +352,16 @@ SELECT g.seller_id, s.seller_state, g.num_customers, g.repeat_customers,
 FROM groups g LEFT JOIN sellers s ON s.seller_id = g.seller_id
 ORDER BY num_customers DESC, seller_id"""
 
+INSTALLMENTS_REPEAT_RATE_SQL = f"""WITH {FIRST_ORDERS_CTES_SQL},
+groups AS (
+    SELECT v.max_installments, count(*) AS num_customers,
+        sum(f.is_repeat)::BIGINT AS repeat_customers
+    FROM firsts f JOIN valid v ON v.order_id = f.order_id
+    GROUP BY v.max_installments
+)
+SELECT *, {_RATE_SQL} / 100.0 AS repeat_rate_pct
+FROM groups ORDER BY max_installments NULLS LAST"""
+
 PAYMENT_TYPE_REPEAT_RATE_SQL = f"""WITH {FIRST_ORDERS_CTES_SQL},
 groups AS (
     SELECT v.payment_types, count(*) AS num_customers,

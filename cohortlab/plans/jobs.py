@@ -294,6 +294,11 @@ def seller_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
     return first_orders.seller_repeat_rate(first_sellers, read_table(spark, folder, "sellers"))
 
 
+def installments_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
+    installments = first_orders.first_order_installments(_valid(spark, folder))
+    return first_orders.installments_repeat_rate(installments)
+
+
 def payment_type_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
     payments = first_orders.first_order_payment_types(_valid(spark, folder))
     return first_orders.payment_type_repeat_rate(payments)
