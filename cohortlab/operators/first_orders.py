@@ -58,22 +58,27 @@ def _repeat_rates(persons: DataFrame, group: str) -> DataFrame:
     )
 
 
-def first_order_payment_types(valid: DataFrame) -> DataFrame:
-    """Each person's repeat flag with the payment type set of their first valid order.
-
-    ``payment_types`` is the order fact's sorted, comma-joined set; NULL when the
-    first order has no payment rows.
-    """
+def _first_order_value(valid: DataFrame, column: str) -> DataFrame:
+    """Each person's repeat flag with ``column`` of their first valid order."""
     key = purchase_order_key(F.col(TS), F.col("order_id"))
     persons = valid.groupBy(PERSON).agg(
-        F.min_by("payment_types", key).alias("payment_types"),
+        F.min_by(column, key).alias(column),
         F.count("order_id").alias("total_orders"),
     )
     return persons.select(
-        PERSON, "payment_types", (F.col("total_orders") > 1).cast("int").alias("is_repeat")
+        PERSON, column, (F.col("total_orders") > 1).cast("int").alias("is_repeat")
     )
 
 
+def first_order_payment_types(valid: DataFrame) -> DataFrame:
+    """Each person's repeat flag with the payment type set of their first valid order.
+
+    ``payment_types`` is the order fact's sorted, comma-joined set; NULL when the
+    first order has no payment rows.
+    """
+    return _first_order_value(valid, "payment_types")
+
+
 def payment_type_repeat_rate(payments: DataFrame) -> DataFrame:
     """Repeat-purchase rate of persons per payment type set of their first order."""
     return _repeat_rates(payments, "payment_types").orderBy(
@@ -86,14 +91,7 @@ def first_order_installments(valid: DataFrame) -> DataFrame:
 
     NULL when the first order has no payment rows.
     """
-    key = purchase_order_key(F.col(TS), F.col("order_id"))
-    persons = valid.groupBy(PERSON).agg(
-        F.min_by("max_installments", key).alias("max_installments"),
-        F.count("order_id").alias("total_orders"),
-    )
-    return persons.select(
-        PERSON, "max_installments", (F.col("total_orders") > 1).cast("int").alias("is_repeat")
-    )
+    return _first_order_value(valid, "max_installments")
 
 
 def installments_repeat_rate(installments: DataFrame) -> DataFrame:
