@@ -59,6 +59,46 @@ def monthly_revenue(valid: DataFrame) -> DataFrame:
     return _monthly(valid).orderBy("order_month")
 
 
+def category_monthly_revenue(
+    valid: DataFrame, order_items: DataFrame, products: DataFrame, translation: DataFrame
+) -> DataFrame:
+    """Per month and product category: orders, items and item revenue of the valid orders.
+
+    The category is its English name where a translation exists, else its local
+    name, and NULL for a product without a category or missing from ``products``.
+    Revenue counts the items whose price and freight are both present. An order
+    with items in several categories counts once in each. Products follow a skewed
+    popularity, so the join on ``product_id`` relies on AQE's skew-join split.
+    """
+    items = order_items.select(
+        "order_id", "order_item_id", "product_id", "price", "freight_value"
+    ).distinct()
+    months = valid.select("order_id", month_label(F.col(TS)).alias("order_month"))
+    named = (
+        items.join(months, "order_id")
+        .join(products.select("product_id", "product_category_name"), "product_id", "left")
+        .join(
+            translation.select("product_category_name", "product_category_name_english"),
+            "product_category_name",
+            "left",
+        )
+    )
+    both = F.col("price").isNotNull() & F.col("freight_value").isNotNull()
+    category = F.coalesce("product_category_name_english", "product_category_name")
+    sums = named.groupBy("order_month", category.alias("product_category")).agg(
+        F.count_distinct("order_id").alias("total_orders"),
+        F.count(F.lit(1)).alias("total_items"),
+        F.sum(F.when(both, cents(F.col("price") + F.col("freight_value")))).alias("cents"),
+    )
+    return sums.select(
+        "order_month",
+        "product_category",
+        "total_orders",
+        "total_items",
+        (F.col("cents") / F.lit(100)).cast("double").alias("total_revenue"),
+    ).orderBy("order_month", F.desc("total_revenue"), "product_category")
+
+
 def seller_state_revenue(valid: DataFrame, order_items: DataFrame, sellers: DataFrame) -> DataFrame:
     """Per month and seller state: orders, items and item revenue of the valid orders.
 
@@ -173,6 +213,25 @@ SELECT order_month, seller_state, count(DISTINCT order_id) AS total_orders,
     count(*) AS total_items, sum(c) / 100.0 AS total_revenue
 FROM joined GROUP BY ALL ORDER BY order_month, seller_state"""
 
+CATEGORY_MONTHLY_REVENUE_SQL = f"""WITH {MASTER_CTES_SQL},
+items AS (
+    SELECT DISTINCT order_id, order_item_id, product_id, price, freight_value FROM order_items
+),
+joined AS (
+    SELECT strftime(v.order_purchase_ts, '%Y-%m') AS order_month,
+        coalesce(t.product_category_name_english, p.product_category_name) AS product_category,
+        i.order_id,
+        CASE WHEN i.price IS NOT NULL AND i.freight_value IS NOT NULL
+             THEN ((i.price + i.freight_value) * 100)::BIGINT END AS c
+    FROM valid v
+    JOIN items i ON i.order_id = v.order_id
+    LEFT JOIN products p ON p.product_id = i.product_id
+    LEFT JOIN category_translation t ON t.product_category_name = p.product_category_name
+)
+SELECT order_month, product_category, count(DISTINCT order_id) AS total_orders,
+    count(*) AS total_items, sum(c) / 100.0 AS total_revenue
+FROM joined GROUP BY ALL"""
+
 MONTHLY_NEW_VS_REPEAT_REVENUE_SQL = f"""WITH {MASTER_CTES_SQL},
 numbered AS (
     SELECT order_purchase_ts, order_revenue,

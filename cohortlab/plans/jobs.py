@@ -304,6 +304,15 @@ def payment_type_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
     return first_orders.payment_type_repeat_rate(payments)
 
 
+def category_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue.category_monthly_revenue(
+        _valid(spark, folder),
+        read_table(spark, folder, "order_items"),
+        read_table(spark, folder, "products"),
+        read_table(spark, folder, "category_translation"),
+    )
+
+
 def seller_state_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.seller_state_revenue(
         _valid(spark, folder),
