@@ -240,18 +240,16 @@ def freight_share_repeat_rate(shares: DataFrame) -> DataFrame:
     )
 
 
-def first_order_delivery(valid: DataFrame, shop_orders: DataFrame) -> DataFrame:
-    """Each person's first valid order classed by its delivery against the estimate.
+def order_deliveries(shop_orders: DataFrame) -> DataFrame:
+    """Each distinct order's delivery class against its estimate, and days late.
 
     ``late`` when the customer received it on a later calendar day than estimated,
     ``on time`` otherwise, ``not delivered`` when no delivery date is recorded, and
     ``unknown`` when either date cannot be read.
     """
-    firsts = first_orders(valid)
     times = distinct_orders(
         shop_orders, "order_delivered_customer_date", "order_estimated_delivery_date"
     )
-    joined = firsts.join(times, "order_id", "left")
     delivered_text = F.col("order_delivered_customer_date")
     delivered = F.to_date(parse_day_month_year(delivered_text))
     estimated = F.to_date(parse_day_month_year(F.col("order_estimated_delivery_date")))
@@ -262,15 +260,18 @@ def first_order_delivery(valid: DataFrame, shop_orders: DataFrame) -> DataFrame:
         .otherwise(ON_TIME)
     )
     days_late = F.when(delivered > estimated, F.datediff(delivered, estimated))
-    return joined.select(
-        PERSON,
-        "order_id",
-        "is_repeat",
-        status.alias("delivery_status"),
-        days_late.alias("days_late"),
+    return times.select(
+        "order_id", status.alias("delivery_status"), days_late.alias("days_late")
     )
 
 
+def first_order_delivery(valid: DataFrame, shop_orders: DataFrame) -> DataFrame:
+    """Each person's first valid order classed by its delivery (``order_deliveries``)."""
+    firsts = first_orders(valid)
+    joined = firsts.join(order_deliveries(shop_orders), "order_id", "left")
+    return joined.select(PERSON, "order_id", "is_repeat", "delivery_status", "days_late")
+
+
 def delivery_repeat_rate(deliveries: DataFrame) -> DataFrame:
     """Repeat-purchase rate of persons per delivery class of their first order."""
     return _repeat_rates(deliveries, "delivery_status").orderBy("delivery_status")
@@ -285,8 +286,8 @@ _HALF_EVEN_SQL = (
     "THEN {n} // {d} + 1 ELSE {n} // {d} END)"
 )
 
-# Positional DD-MM-YYYY[ HH:MM] text to a date; @T@ stands for the column.
-_DATE_SQL = """CAST(CASE
+# Positional DD-MM-YYYY[ HH:MM] text to a date in DuckDB SQL; @T@ stands for the column.
+DATE_SQL = """CAST(CASE
     WHEN length(@T@) = 10
         AND regexp_full_match(substr(@T@, 1, 2), '[0-9]{2}')
         AND regexp_full_match(substr(@T@, 4, 2), '[0-9]{2}')
@@ -425,8 +426,8 @@ times AS (
     FROM shop_orders
 ),
 dated AS (
-    SELECT f.is_repeat, t.d, {_DATE_SQL.replace("@T@", "t.d")} AS dd,
-        {_DATE_SQL.replace("@T@", "t.e")} AS ed
+    SELECT f.is_repeat, t.d, {DATE_SQL.replace("@T@", "t.d")} AS dd,
+        {DATE_SQL.replace("@T@", "t.e")} AS ed
     FROM firsts f LEFT JOIN times t ON t.order_id = f.order_id
 ),
 classed AS (

@@ -24,6 +24,7 @@ from cohortlab.operators import (
     reviews,
     revenue,
     rfm,
+    sellers,
 )
 from cohortlab.plans.storage import materialize
 from cohortlab.sources.tables import read_order_tables, read_table
@@ -313,6 +314,15 @@ def category_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def seller_late_delivery_share(spark: SparkSession, folder: str) -> DataFrame:
+    return sellers.seller_late_delivery_share(
+        _valid(spark, folder),
+        read_table(spark, folder, "order_items"),
+        read_table(spark, folder, "shop_orders"),
+        read_table(spark, folder, "sellers"),
+    )
+
+
 def seller_state_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.seller_state_revenue(
         _valid(spark, folder),
