@@ -286,8 +286,8 @@ _HALF_EVEN_SQL = (
     "THEN {n} // {d} + 1 ELSE {n} // {d} END)"
 )
 
-# Positional DD-MM-YYYY[ HH:MM] text to a date in DuckDB SQL; @T@ stands for the column.
-DATE_SQL = """CAST(CASE
+# Positional DD-MM-YYYY[ HH:MM] text to a timestamp in DuckDB SQL; @T@ stands for the column.
+TIMESTAMP_SQL = """CASE
     WHEN length(@T@) = 10
         AND regexp_full_match(substr(@T@, 1, 2), '[0-9]{2}')
         AND regexp_full_match(substr(@T@, 4, 2), '[0-9]{2}')
@@ -303,7 +303,10 @@ DATE_SQL = """CAST(CASE
     THEN try_strptime(substr(@T@, 7, 4) || '-' || substr(@T@, 4, 2) || '-' || substr(@T@, 1, 2)
                       || ' ' || substr(@T@, 12, 2) || ':' || substr(@T@, 15, 2),
                       '%Y-%m-%d %H:%M')
-END AS DATE)"""
+END"""
+
+# The same text to a date.
+DATE_SQL = "CAST(" + TIMESTAMP_SQL + " AS DATE)"
 
 FIRST_ORDERS_CTES_SQL = f"""{MASTER_CTES_SQL},
 ranked AS (

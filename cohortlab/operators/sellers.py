@@ -1,4 +1,4 @@
-"""Seller reports: how reliably each seller delivers the valid orders it ships.
+"""Seller reports: how reliably each seller delivers, and hands over, the orders it ships.
 
 An order counts once for every seller with an item in it. The item rows are reduced
 to distinct (order, seller) pairs, which combines map-side, before they meet the
@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.arithmetic import HALF_EVEN, percent
+from cohortlab.functions.timestamps import parse_day_month_year
 from cohortlab.operators import first_orders
 from cohortlab.operators.first_orders import LATE, ON_TIME, order_deliveries
-from cohortlab.operators.master import MASTER_CTES_SQL
+from cohortlab.operators.master import MASTER_CTES_SQL, distinct_orders
 
 
 def seller_late_delivery_share(
@@ -48,6 +49,46 @@ def seller_late_delivery_share(
     )
 
 
+def seller_late_handover_share(
+    valid: DataFrame, order_items: DataFrame, shop_orders: DataFrame, sellers: DataFrame
+) -> DataFrame:
+    """Per seller: valid orders handed to the carrier, late hand-overs and their share.
+
+    A seller's deadline in an order is the earliest shipping limit of its items
+    there. The hand-over is late when the carrier received the order after that
+    deadline, to the minute. Orders with no carrier date, or with a date or deadline
+    that cannot be read, are not counted. Sellers are listed by late share, highest
+    first.
+    """
+    carrier = distinct_orders(shop_orders, "order_delivered_carrier_date").join(
+        valid.select("order_id"), "order_id", "left_semi"
+    )
+    handed = carrier.select(
+        "order_id", parse_day_month_year(F.col("order_delivered_carrier_date")).alias("carrier_ts")
+    ).where(F.col("carrier_ts").isNotNull())
+    items = order_items.select("order_id", "order_item_id", "seller_id", "shipping_limit_date").distinct()
+    deadlines = items.groupBy("order_id", "seller_id").agg(
+        F.min(parse_day_month_year(F.col("shipping_limit_date"))).alias("deadline")
+    )
+    pairs = deadlines.where(F.col("deadline").isNotNull()).join(handed, "order_id")
+    counts = pairs.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("handed_over_orders"),
+        F.count(F.when(F.col("carrier_ts") > F.col("deadline"), 1)).alias("late_handovers"),
+    )
+    share = percent(F.col("late_handovers"), F.col("handed_over_orders"), 2, HALF_EVEN)
+    return (
+        counts.join(sellers.select("seller_id", "seller_state"), "seller_id", "left")
+        .select(
+            "seller_id",
+            "seller_state",
+            "handed_over_orders",
+            "late_handovers",
+            share.alias("late_handover_pct"),
+        )
+        .orderBy(F.desc("late_handover_pct"), F.desc("handed_over_orders"), "seller_id")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 # ---------------------------------------------------------------------------
@@ -89,3 +130,28 @@ SELECT c.seller_id, s.seller_state, c.total_orders, c.delivered_orders, c.late_o
          THEN {_HALF_EVEN_SQL.format(n="(10000 * late_orders)", d="delivered_orders")} / 100.0
     END AS late_share_pct
 FROM counts c LEFT JOIN sellers s ON s.seller_id = c.seller_id"""
+
+_TS_SQL = first_orders.TIMESTAMP_SQL
+
+SELLER_LATE_HANDOVER_SHARE_SQL = f"""WITH {MASTER_CTES_SQL},
+handed AS (
+    SELECT order_id, {_TS_SQL.replace("@T@", "c")} AS carrier_ts
+    FROM (SELECT DISTINCT order_id, order_delivered_carrier_date AS c FROM shop_orders)
+    WHERE order_id IN (SELECT order_id FROM valid)
+),
+deadlines AS (
+    SELECT order_id, seller_id, min({_TS_SQL.replace("@T@", "shipping_limit_date")}) AS deadline
+    FROM (SELECT DISTINCT order_id, order_item_id, seller_id, shipping_limit_date FROM order_items)
+    GROUP BY order_id, seller_id
+),
+counts AS (
+    SELECT d.seller_id, count(*) AS handed_over_orders,
+        count(*) FILTER (WHERE h.carrier_ts > d.deadline) AS late_handovers
+    FROM deadlines d JOIN handed h ON h.order_id = d.order_id
+    WHERE d.deadline IS NOT NULL AND h.carrier_ts IS NOT NULL
+    GROUP BY d.seller_id
+)
+SELECT c.seller_id, s.seller_state, c.handed_over_orders, c.late_handovers,
+    {_HALF_EVEN_SQL.format(n="(10000 * late_handovers)", d="handed_over_orders")} / 100.0
+        AS late_handover_pct
+FROM counts c LEFT JOIN sellers s ON s.seller_id = c.seller_id"""

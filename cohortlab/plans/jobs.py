@@ -323,6 +323,15 @@ def seller_late_delivery_share(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def seller_late_handover_share(spark: SparkSession, folder: str) -> DataFrame:
+    return sellers.seller_late_handover_share(
+        _valid(spark, folder),
+        read_table(spark, folder, "order_items"),
+        read_table(spark, folder, "shop_orders"),
+        read_table(spark, folder, "sellers"),
+    )
+
+
 def seller_state_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.seller_state_revenue(
         _valid(spark, folder),
