@@ -1,43 +1,20 @@
 """Materialising intermediate results and writing stored tables.
 
-``materialize`` cuts the lineage of a result that several later jobs read (for
-example the per-person RFM table, read once per quantile and again for scoring):
-it is written with ``checkpoint()`` to the cluster's shared checkpoint folder
-(``spark.checkpoint.dir``), so a lost executor never forces the upstream
-consolidation to be recomputed. Without a configured folder the result is cached
-on memory and disk instead, which recomputes from lineage after a loss.
+``materialize`` cuts the lineage of a result that several later jobs read. The rows
+are written once as a Parquet table below the cluster's shared checkpoint folder
+(``spark.checkpoint.dir``), so a lost executor never forces the upstream work to be
+repeated, every reader sees the same rows, and later reads fetch only the columns
+they use.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 
-def checkpoint_folder(df: DataFrame) -> str | None:
-    """The shared checkpoint folder configured on the session, if any."""
-    spark = df.sparkSession
-    folder = spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir()
-    return None
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and return a DataFrame that reads the stored result."""
-    if checkpoint_folder(df):
-        return df.checkpoint(eager=True)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    cached.count()
-    return cached
-
-
 def output_root(spark) -> str:
     """Base folder for job outputs when the caller names none.
 
@@ -50,12 +27,19 @@ def output_root(spark) -> str:
     return f"{base.rstrip('/')}/cohortlab"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and return a DataFrame that reads the stored rows."""
+    path = f"{output_root(df.sparkSession)}/stored/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def default_destination(spark, folder: str, name: str) -> str:
     """A stable output location for job ``name`` run over the tables in ``folder``.
 
     Reruns over the same input replace the same output.
     """
-    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()
     return f"{output_root(spark)}/{tag}/{name}"
 
 
