@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from cohortlab.plans.storage import materialize
 
-#: A word: code points other than ASCII controls, punctuation and capitals.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: What separates words: ASCII characters other than letters and digits.
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Index terms of a phrase, and words kept on either side of a posting.
 TERMS_PER_PHRASE = 2
 #: Up to this many index terms are broadcast to the scan; more are joined by a shuffle.
@@ -30,8 +30,12 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 def words_of(text: Column) -> Column:
     """The words of ``text`` in order, with A-Z in lower case; none for null."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), _UPPER, _UPPER.lower())
-    return F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0))
+    text = F.coalesce(text, F.lit(""))
+    # ``lower`` is faster than ``translate`` but changes other letters too.
+    lowered = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(
+        F.translate(text, _UPPER, _UPPER.lower())
+    )
+    return F.array_remove(F.split(lowered, BETWEEN_WORDS), "")
 
 
 def text_key(text: Column) -> Column:
@@ -173,14 +177,14 @@ def contamination(
         .groupBy("doc").agg(F.array_sort(F.collect_set(F.col("item").cast("string"))).alias("ids"))
     )
     found = materialize(hit.join(named, "doc"))
-    lowered = F.coalesce(F.translate(text_col, _UPPER, _UPPER.lower()), F.lit(""))
+    words = F.array_remove(F.split(F.coalesce(text_col, F.lit("")), BETWEEN_WORDS), "")
     n_words, n_hit = F.col("_n_words"), F.coalesce("n_hit", F.lit(0))
     ids = F.coalesce("ids", F.array().cast("array<string>"))
     return (
         docs.select(
             *(F.col(name).alias(f"_keep_{name}") for name in keep),
             text_key(F.col(text_col)).alias("doc"),
-            F.regexp_count(lowered, F.lit(WORD)).cast("long").alias("_n_words"),
+            F.size(words).cast("long").alias("_n_words"),
         )
         .join(found, "doc", "left")
         .select(
