@@ -24,10 +24,10 @@ def cents(money: Column) -> Column:
 def rounded_quotient(num: Column, den: Column, mode: str = HALF_EVEN) -> Column:
     """``round(num / den)`` to a whole number, exactly, for ``num >= 0`` and ``den > 0``.
 
-    Both columns hold whole numbers below 2**52. NULL when ``den`` is 0 or NULL.
+    Both columns are whole numbers (``long``, or ``decimal`` without decimals). NULL when ``den`` is 0 or NULL.
     """
     rem = F.pmod(num, den)
-    quot = ((num - rem) / den).cast("long")
+    quot = F.call_function("div", num, den)
     twice = rem * 2
     if mode == HALF_EVEN:
         up = (twice > den) | ((twice == den) & (F.pmod(quot, F.lit(2)) == 1))
@@ -43,7 +43,8 @@ def rounded_ratio(
 ) -> Column:
     """``round(scale * num / den, decimals)`` as a double, computed exactly."""
     unit = 10**decimals
-    whole = rounded_quotient(num.cast("long") * (scale * unit), den.cast("long"), mode)
+    scaled = num.cast("decimal(28,0)") * F.lit(scale * unit).cast("decimal(9,0)")
+    whole = rounded_quotient(scaled, den.cast("decimal(28,0)"), mode)
     return (whole / F.lit(unit)).cast("double")
 
 

@@ -50,7 +50,7 @@ def parse_day_month_year(text: Column) -> Column:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole elapsed seconds from ``start`` to ``end`` (both ``timestamp_ntz``)."""
-    return F.timestamp_diff("SECOND", start, end)
+    return (end - start).cast("interval second").cast("long")
 
 
 def days_between(start: Column, end: Column) -> Column:

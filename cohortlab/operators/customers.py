@@ -99,7 +99,7 @@ def customer_order_sequence(valid: DataFrame) -> DataFrame:
         "order_id",
         PERSON,
         TS,
-        "order_sequence",
+        F.col("order_sequence").cast("int").alias("order_sequence"),
         F.when(F.col("order_sequence") > 1, gap).cast("double").alias("days_since_previous"),
     )
 

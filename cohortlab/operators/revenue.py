@@ -151,19 +151,29 @@ def revenue_trend(monthly: DataFrame, exclude_months: Iterable[str] = ()) -> Dat
 def monthly_new_vs_repeat_revenue(valid: DataFrame) -> DataFrame:
     """Each month's orders and revenue split into persons' first and repeat orders.
 
-    A person's first order is found with an aggregate (partially combined, so
-    skew-safe); joining it back to the orders is an equi-join on the person that
-    adaptive execution splits if one person is very large.
+    One aggregate gives each person's first order, another each month's totals; repeat
+    orders are the difference, so orders never meet persons in a join.
     """
     key = purchase_order_key(F.col(TS), F.col("order_id"))
-    firsts = valid.groupBy(PERSON).agg(F.min(key).getField("order_id").alias("first_order_id"))
-    orders = valid.select("order_id", PERSON, TS, "order_revenue").join(firsts, PERSON)
-    first = F.col("order_id") == F.col("first_order_id")
-    months = orders.groupBy(month_label(F.col(TS)).alias("order_month")).agg(
-        F.count(F.when(first, True)).alias("first_orders"),
-        F.count(F.when(~first, True)).alias("repeat_orders"),
-        F.sum(F.when(first, F.col("order_revenue"))).cast(MONEY_SUM).alias("first_revenue"),
-        F.sum(F.when(~first, F.col("order_revenue"))).cast(MONEY_SUM).alias("repeat_revenue"),
+    earliest = F.min_by(F.struct(TS, "order_revenue"), key).alias("first")
+
+    def monthly(orders: DataFrame, kind: str) -> DataFrame:
+        return orders.groupBy(month_label(F.col(TS)).alias("order_month")).agg(
+            F.count(F.lit(1)).alias(f"{kind}_orders"),
+            F.count("order_revenue").alias(f"{kind}_priced"),
+            F.sum("order_revenue").alias(f"{kind}_sum"),
+        )
+
+    firsts = monthly(valid.groupBy(PERSON).agg(earliest).select("first.*"), "first")
+    first_orders, first_priced = (F.coalesce(c, F.lit(0)) for c in ("first_orders", "first_priced"))
+    rest = F.col("all_sum") - F.coalesce("first_sum", F.lit(0))
+    together = monthly(valid, "all").withColumnRenamed("order_month", "month")
+    months = together.join(firsts, F.col("month").eqNullSafe(F.col("order_month")), "left").select(
+        F.col("month").alias("order_month"),
+        first_orders.alias("first_orders"),
+        (F.col("all_orders") - first_orders).alias("repeat_orders"),
+        F.col("first_sum").cast(MONEY_SUM).alias("first_revenue"),
+        F.when(F.col("all_priced") > first_priced, rest).cast(MONEY_SUM).alias("repeat_revenue"),
     )
     both = F.coalesce(cents(F.col("first_revenue")), F.lit(0)) + F.coalesce(
         cents(F.col("repeat_revenue")), F.lit(0)

@@ -80,7 +80,7 @@ def rfm_metrics(valid: DataFrame) -> DataFrame:
 def metric_edges(metrics: DataFrame, columns: list[str], q: int = 4) -> dict[str, list]:
     """Exact quantile edges of metrics, each in its whole-number unit (seconds, cents)."""
     units = {name: F.col(METRIC_UNITS.get(name, (name, 1))[0]) for name in columns}
-    return exact_quantile_edges(metrics, units, F.col(PERSON), q)
+    return exact_quantile_edges(metrics, units, q)
 
 
 def _scored_rows(metrics: DataFrame) -> DataFrame:
@@ -247,7 +247,8 @@ def win_back_candidates(segments: DataFrame, segment: str = HIGH_VALUE_LAPSED) -
         PERSON, "recency_days", "monetary"
     )
     key = F.struct((-cents(F.col("monetary"))).alias("spend"), F.col(PERSON).alias("id"))
-    return sequence_numbers(members, key, seq_col="value_rank")
+    ranked = sequence_numbers(members, key, seq_col="value_rank")
+    return ranked.withColumn("value_rank", F.col("value_rank").cast("int"))
 
 
 # ---------------------------------------------------------------------------

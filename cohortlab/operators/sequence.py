@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlab.plans.storage import materialize
+
 _SLICE = "_slice"
 _KEY = "_order_key"
 _LOCAL = "_local_seq"
@@ -46,7 +48,9 @@ def sequence_numbers(
     local_part = [_SLICE] + ([group] if group else [])
     local = Window.partitionBy(*local_part).orderBy(_KEY)
 
-    ranged = keyed.repartitionByRange(*sort_cols).withColumn(_SLICE, F.spark_partition_id())
+    ranged = materialize(
+        keyed.repartitionByRange(*sort_cols).withColumn(_SLICE, F.spark_partition_id())
+    )
     ranged = ranged.withColumn(_LOCAL, F.row_number().over(local))
     for name in carry:
         ranged = ranged.withColumn(f"_prev_{name}", F.lag(name).over(local))
@@ -79,7 +83,7 @@ def sequence_numbers(
     summary = summary.select(*local_part, *offsets)
 
     out = ranged.join(F.broadcast(summary), local_part, "left")
-    out = out.withColumn(seq_col, (F.col(_LOCAL) + F.coalesce("_offset", F.lit(0))).cast("int"))
+    out = out.withColumn(seq_col, F.col(_LOCAL) + F.coalesce("_offset", F.lit(0)))
     for name in carry:
         out = out.withColumn(
             f"prev_{name}",
@@ -93,68 +97,59 @@ def sequence_numbers(
     return out.drop(*helpers)
 
 
-# Up to this many distinct values, Spark's exact ``percentile`` aggregate is used: it
-# keeps one (value, count) map per task and merges the maps in one task, so its
-# memory follows the number of distinct values, not of rows. Beyond it the values
-# are ranked by a range-partitioned sort instead.
-PERCENTILE_MAX_DISTINCT = 1_000_000
-
-
 def exact_quantile_edges(
-    df: DataFrame,
-    values: dict[str, Column],
-    tie: Column,
-    q: int,
-    max_distinct: int = PERCENTILE_MAX_DISTINCT,
+    df: DataFrame, values: dict[str, Column], q: int
 ) -> dict[str, list[float | None]]:
     """The ``q - 1`` exact quantile edges at ``k / q`` of each named value column.
 
     Edges interpolate linearly between order statistics, as pandas does: for sorted
     ``v[0..n-1]`` the edge at ``p`` is ``v[i] + f * (v[i+1] - v[i])`` with
-    ``i = floor((n - 1) * p)``. Values should be whole numbers (seconds, cents) so
-    that comparisons against the edges are exact. NULLs are ignored; a column with
-    no value gets None edges.
-
-    One pass counts rows and (approximately) distinct values per column. Columns
-    within ``max_distinct`` distinct values get their edges from one ``percentile``
-    aggregate; the others are ranked by ``sequence_numbers`` over a distributed sort
-    (``tie`` makes the order unique), so no task holds more than a slice. Only the
-    edges reach the driver. ``df`` is read several times: pass a materialised frame.
+    ``i = floor((n - 1) * p)``. Values are whole numbers (seconds, cents), so that
+    comparisons against the edges are exact. NULLs are ignored; a column with no value
+    gets None edges.
+
+    Rows are counted per distinct value, and the counts are range-partitioned and stored.
+    One total per slice tells which slices hold the wanted positions, and only those are
+    numbered. The slice totals and the edges are all that reaches the driver.
     """
-    stats_cols = []
-    for name, col in values.items():
-        stats_cols.append(F.count(col).alias(f"n_{name}"))
-        stats_cols.append(F.approx_count_distinct(col, 0.05).alias(f"d_{name}"))
-    stats = df.agg(*stats_cols).first()
-    probs = [k / q for k in range(1, q)]
+    named = [F.struct(F.lit(n).alias("name"), c.cast("long").alias("v")) for n, c in values.items()]
+    counts = materialize(
+        df.select(F.inline(F.array(*named)))
+        .where(F.col("v").isNotNull())
+        .groupBy("name", "v")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .repartitionByRange("name", "v")
+        .withColumn(_SLICE, F.spark_partition_id())
+    )
+    slices: dict[str, list[tuple[int, int]]] = {name: [] for name in values}
+    for row in counts.groupBy("name", _SLICE).agg(F.sum("n").alias("n")).collect():
+        slices[row["name"]].append((row[_SLICE], row["n"]))
+    totals = {name: sum(n for _, n in held) for name, held in slices.items()}
+    positions = {
+        name: [divmod((total - 1) * k, q) for k in range(1, q)] for name, total in totals.items() if total
+    }
+    wanted = []  # (name, slice, rows before the slice, position)
+    for name, places in positions.items():
+        needed = {i for i, _ in places} | {min(i + 1, totals[name] - 1) for i, _ in places}
+        before = 0
+        for number, n in sorted(slices[name]):
+            wanted += [(name, number, before, i) for i in needed if before <= i < before + n]
+            before += n
+    if not wanted:
+        return {name: [None] * (q - 1) for name in values}
+    asked = df.sparkSession.createDataFrame(wanted, f"name string, {_SLICE} int, before long, position long")
+    upto = F.sum("n").over(Window.partitionBy("name", _SLICE).orderBy("v"))
+    found = (
+        counts.join(F.broadcast(asked.select("name", _SLICE).distinct()), ["name", _SLICE], "left_semi")
+        .withColumn("upto", upto)
+        .join(F.broadcast(asked), ["name", _SLICE])  # two rows for each edge, at most
+        .where("before + upto > position AND before + upto - n <= position")
+    )
+    at = {(row["name"], row["position"]): row["v"] for row in found.collect()}
     edges: dict[str, list[float | None]] = {}
-    small = [
-        name
-        for name in values
-        if stats[f"n_{name}"] > 0 and stats[f"d_{name}"] <= max_distinct
-    ]
-    if small:
-        row = df.agg(
-            *[F.percentile(values[name], probs).alias(name) for name in small]
-        ).first()
-        edges.update({name: list(row[name]) for name in small})
-    for name, col in values.items():
-        if stats[f"n_{name}"] == 0:
-            edges[name] = [None] * (q - 1)
-        elif name not in edges:
-            edges[name] = _sorted_edges(df, col, tie, q, stats[f"n_{name}"])
+    for name, total in totals.items():
+        edges[name] = [None] * (q - 1) if not total else [
+            at[name, i] + (at[name, min(i + 1, total - 1)] - at[name, i]) * rest / q
+            for i, rest in positions[name]
+        ]
     return edges
-
-
-def _sorted_edges(df: DataFrame, value: Column, tie: Column, q: int, n: int) -> list[float]:
-    """Exact edges from the order statistics found by a distributed rank."""
-    rows = df.select(value.alias("_v"), tie.alias("_tie")).where(F.col("_v").isNotNull())
-    positions = [divmod((n - 1) * k, q) for k in range(1, q)]
-    ranks = sorted({i + 1 for i, _ in positions} | {min(i + 2, n) for i, _ in positions})
-    ranked = sequence_numbers(rows, F.struct("_v", "_tie"), seq_col="_rank")
-    picked = dict(ranked.where(F.col("_rank").isin(ranks)).select("_rank", "_v").collect())
-    out = []
-    for i, rem in positions:
-        low, high = picked[i + 1], picked[min(i + 2, n)]
-        out.append(low + (high - low) * rem / q)
-    return out

@@ -9,7 +9,6 @@ dashboard, as CSV folders that are read back with declared types.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,33 +32,13 @@ from cohortlab.sources.tables import RAW_TABLES, SCHEMAS, OrderTables, read_orde
 # -- the stored order fact -------------------------------------------------------
 
 
-def _table_name(path: str) -> str:
-    return "cohortlab_" + re.sub(r"[^0-9A-Za-z]+", "_", path).strip("_")[-80:]
-
-
-def store_master(tables: OrderTables, path: str, buckets: int | None = None) -> DataFrame:
+def store_master(tables: OrderTables, path: str) -> DataFrame:
     """Write the order fact to ``path`` (replacing it) and return the stored table.
 
-    The table is bucketed by person, so per-person reports over it need no shuffle
-    of the order rows. It is registered in the session catalog under a name derived
-    from the path, which is what lets Spark see the bucketing on read. The rows are
-    hash-partitioned on the person into exactly the bucket count first (the same
-    hash bucketing uses), so each write task writes one bucket file rather than one
-    file per bucket it happens to hold.
+    Rows stay where the last join left them, by ``order_id``, so a person with very many
+    orders does not end in one task or file.
     """
-    spark = tables.shop_orders.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    name = _table_name(path)
-    (
-        master.orders_master(tables)
-        .repartition(n, PERSON)
-        .write.mode("overwrite")
-        .bucketBy(n, PERSON)
-        .sortBy(PERSON)
-        .option("path", path)
-        .saveAsTable(name)
-    )
-    return spark.table(name)
+    return write_table(master.orders_master(tables), path)
 
 
 def build_orders_master(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:

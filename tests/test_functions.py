@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
 from cohortlab.functions.arithmetic import HALF_EVEN, HALF_UP, money_mean, percent, rounded_quotient
-from cohortlab.functions.timestamps import parse_day_month_year
+from cohortlab.functions.timestamps import parse_day_month_year, seconds_between
 
 PARSED = dt.datetime(2021, 3, 5, 8, 15)
 MIDNIGHT = dt.datetime(2021, 3, 5, 0, 0)
@@ -63,3 +64,20 @@ def test_money_mean_and_percent(spark):
     assert row.mean == 139.85
     assert row.share == 33.33
     assert row.none is None
+
+
+def test_rounded_ratio_is_exact_for_large_sums(spark):
+    pairs = [(3 * 10**16 + k, 2 * 10**9 + 7 * k) for k in range(1, 400)]
+    df = spark.createDataFrame(pairs, "num long, den long")
+    got = df.select(rounded_quotient(F.col("num"), F.col("den"), HALF_EVEN)).collect()
+    assert [row[0] for row in got] == [round(Fraction(num, den)) for num, den in pairs]
+
+
+def test_elapsed_seconds_ignore_the_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        times = [F.lit(f"2017-10-15 0{h}:30:00").cast("timestamp_ntz") for h in (0, 1)]
+        assert spark.range(1).select(seconds_between(*times)).first()[0] == 3600
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cohortlab.operators.sequence import exact_quantile_edges, sequence_numbers
@@ -52,28 +53,39 @@ def test_global_rank_is_a_permutation(spark):
     assert got == list(enumerate(sorted(r[0] for r in rows), start=1))
 
 
-def test_exact_edges_both_paths(spark):
+def test_ranks_of_many_slices_have_no_gap(spark):
+    """A third of three million rows share a group; each partition count cuts anew."""
+    n = 3_000_000
+    numbers = spark.range(n).select(
+        ((F.col("id") * 7_368_787) % n).alias("v"), F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 50).alias("g")
+    )
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in (16, 200):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            ranked = sequence_numbers(numbers, F.col("v"), seq_col="rank")
+            assert ranked.where("rank != v + 1").count() == 0
+            grouped = sequence_numbers(numbers, F.col("v"), group="g", seq_col="rank")
+            ends = grouped.groupBy("g").agg(
+                F.count("*").alias("n"), F.max("rank").alias("top"), F.count_distinct("rank").alias("ranks")
+            )
+            assert ends.where("n != top OR n != ranks").count() == 0
+            edges = exact_quantile_edges(numbers, {"v": F.col("v")}, 4)["v"]
+            assert edges == [749999.75, 1499999.5, 2249999.25]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_exact_edges_with_ties_and_nulls(spark):
     values = [random.Random(9).randrange(10_000) for _ in range(2001)] + [7] * 500
-    df = spark.createDataFrame([(f"p{i}", v) for i, v in enumerate(values)], "p string, v long")
+    df = spark.createDataFrame([(v, None) for v in [*values, None]], "v long, w long")
     expected = list(np.quantile(np.array(values, dtype=float), [0.25, 0.5, 0.75]))
-    fast = exact_quantile_edges(df, {"v": F.col("v")}, F.col("p"), 4)["v"]
-    ranked = exact_quantile_edges(df, {"v": F.col("v")}, F.col("p"), 4, max_distinct=0)["v"]
-    assert fast == expected
-    assert ranked == expected
-
-
-def test_repeated_edges(spark):
-    df = spark.createDataFrame(
-        [(f"p{i}", v) for i, v in enumerate([1, 2, 2, 2, 7, 10])], "p string, v long"
-    )
-    for limit in (10, 0):
-        assert exact_quantile_edges(df, {"v": F.col("v")}, F.col("p"), 4, limit)["v"] == [
-            2.0,
-            2.0,
-            5.75,
-        ]
+    edges = exact_quantile_edges(df, {"v": F.col("v"), "w": F.col("w")}, 4)
+    assert edges == {"v": expected, "w": [None] * 3}
 
 
-def test_no_values(spark):
-    df = spark.createDataFrame([("p", None)], "p string, v long")
-    assert exact_quantile_edges(df, {"v": F.col("v")}, F.col("p"), 4)["v"] == [None] * 3
+def test_exact_edges_of_few_values(spark):
+    for values in ([5], [1, 2], [3, 3, 9]):
+        df = spark.createDataFrame([(v,) for v in values], "v long")
+        expected = list(np.quantile(np.array(values, dtype=float), [0.25, 0.5, 0.75]))
+        assert exact_quantile_edges(df, {"v": F.col("v")}, 4)["v"] == pytest.approx(expected)
