@@ -36,8 +36,11 @@ _LONGEST_PIECE = 256
 
 def _codes(text: bytes) -> tuple[bytes, np.ndarray]:
     """Four letters for each piece of ``text``, and where each piece ends."""
-    padded = np.frombuffer(b"\0\0\0" + text, dtype=np.uint8).astype(np.uint32)
-    four = padded[3:] | padded[2:-1] << 8 | padded[1:-2] << 16 | padded[:-3] << 24
+    padded = np.frombuffer(b"\n\n\n" + text, dtype=np.uint8).astype(np.uint32)
+    inside = padded != 10  # a code depends on nothing before its paragraph
+    second = inside[2:-1] & inside[1:-2]
+    four = padded[3:] | padded[2:-1] * inside[2:-1] << 8 | padded[1:-2] * second << 16
+    four |= padded[:-3] * (second & inside[:-3]) << 24
     hashed = four * _CUT
     last = (hashed >> _CUT_SHIFT) == 0
     last[:_START_BYTES] = (hashed[:_START_BYTES] >> _START_SHIFT) == 0

@@ -247,7 +247,8 @@ def near_duplicates(
         .select("node", "component", "id", "text_key", side.alias("side"), "blocks")
     )
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    wanted = placed.withColumnsRenamed({"id": "_id", "text_key": "_key"})
+    # These rows grow with the corpus, so they are merged with the texts at every size.
+    wanted = placed.withColumnsRenamed({"id": "_id", "text_key": "_key"}).hint("merge")
     cells = (
         texts.join(
             wanted, F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))

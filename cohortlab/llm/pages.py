@@ -19,7 +19,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.llm.decontamination import text_key
 from cohortlab.plans.storage import materialize
 
 #: A subtree on so many different pages of a host belongs to the site's template.
@@ -190,14 +189,16 @@ def main_text(html: str | None, template: Collection[int] = ()) -> str:
 
 
 def _may_be_template(subtree: Subtree) -> bool:
-    return not (subtree.in_main or subtree.holds_main or subtree.tag in PROSE)
+    """Regions of a page; list items, table cells and inline elements go with theirs."""
+    part = subtree.tag in PROSE or subtree.tag in OPEN_ENDED or subtree.tag in INLINE
+    return not (subtree.in_main or subtree.holds_main or part)
 
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, digests = [], []
-        for row, html in enumerate(batch.column(2)):
-            found = {s.digest for s in parse(html.as_py() or "")[1] if _may_be_template(s)}
+        for row, html in enumerate(batch.column(2).to_pylist()):
+            found = {s.digest for s in parse(html or "")[1] if _may_be_template(s)}
             rows += [row] * len(found)
             digests += found
         yield pa.RecordBatch.from_arrays(
@@ -222,10 +223,11 @@ def main_texts(
     host = F.lower(F.regexp_extract(F.coalesce(url_col, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     keyed = pages.select(
         *(F.col(name).alias(f"_{k}") for k, name in enumerate(keep)),
-        host.alias("host"), text_key(F.col(html_col)).alias("page"), F.col(html_col).alias("html"),
-    )
+        F.xxhash64(host).alias("host"), F.xxhash64(host, html_col).alias("page"),
+        F.col(html_col).alias("html"),
+    )  # if two pages ever share a number, each is merely offered the other's template too
     subtrees = materialize(
-        keyed.select("host", "page", "html").mapInArrow(_subtrees, "host string, page binary, subtree long")
+        keyed.select("host", "page", "html").mapInArrow(_subtrees, "host long, page long, subtree long")
     )
     distinct = subtrees.distinct()
     template = (
@@ -234,7 +236,7 @@ def main_texts(
     )
     by_page = (
         distinct.join(template, ["host", "subtree"])
-        .groupBy("host", "page").agg(F.collect_list("subtree").alias("template"))
+        .groupBy("page").agg(F.collect_list("subtree").alias("template"))
     )
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,7 +252,7 @@ def main_texts(
 
     kinds = ", ".join(f"`{name}` {pages.schema[name].dataType.simpleString()}" for name in keep)
     return (
-        keyed.join(by_page, ["host", "page"], "left")
+        keyed.join(by_page, "page", "left")
         .select(*(f"_{k}" for k in range(len(keep))), "html", "template")
         .mapInArrow(extract, f"{kinds}, text string, n_chars long")
     )
