@@ -22,12 +22,14 @@ def cents(money: Column) -> Column:
 
 
 def rounded_quotient(num: Column, den: Column, mode: str = HALF_EVEN) -> Column:
-    """``round(num / den)`` to a whole number, exactly, for ``num >= 0`` and ``den > 0``.
+    """``round(num / den)`` to a whole number, exactly, for ``den > 0``.
+
+    ``HALF_UP`` rounds away from zero only for ``num >= 0``; ``HALF_EVEN`` takes any ``num``.
 
     Both columns are whole numbers (``long``, or ``decimal`` without decimals). NULL when ``den`` is 0 or NULL.
     """
     rem = F.pmod(num, den)
-    quot = F.call_function("div", num, den)
+    quot = F.call_function("div", num - rem, den)
     twice = rem * 2
     if mode == HALF_EVEN:
         up = (twice > den) | ((twice == den) & (F.pmod(quot, F.lit(2)) == 1))

@@ -19,7 +19,7 @@ from cohortlab.functions.arithmetic import HALF_EVEN, money_mean, percent, round
 from cohortlab.functions.ordering import purchase_order_key
 from cohortlab.functions.timestamps import month_index, month_start
 from cohortlab.operators.customers import PERSON, TS
-from cohortlab.operators.master import MASTER_CTES_SQL, MONEY_SUM
+from cohortlab.operators.master import MONEY_SUM
 
 # Offsets shown by the wide reports unless the caller asks for others.
 DEFAULT_OFFSETS: tuple[int, ...] = tuple(range(13))
@@ -207,7 +207,7 @@ def new_vs_returning_monthly(activity: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Reference SQL (DuckDB) over ``valid``, the valid orders, and the raw tables.
 # ---------------------------------------------------------------------------
 
 _HALF_EVEN_SQL = (
@@ -215,8 +215,7 @@ _HALF_EVEN_SQL = (
     "THEN {n} // {d} + 1 ELSE {n} // {d} END)"
 )
 
-ACTIVITY_CTES_SQL = f"""{MASTER_CTES_SQL},
-activity AS (
+ACTIVITY_CTES_SQL = """activity AS (
     SELECT customer_unique_id, cohort_month, order_month,
         ((year(order_month) * 12 + month(order_month))
          - (year(cohort_month) * 12 + month(cohort_month)))::INTEGER AS month_number
@@ -280,8 +279,7 @@ shares AS (SELECT *, 10000 * num_customers AS n,
 SELECT month_number, num_customers, {_HALF_EVEN_SQL.format(n="n", d="d")} / 100.0 AS retention_pct
 FROM shares"""
 
-COHORT_REVENUE_SQL = f"""WITH {MASTER_CTES_SQL},
-orders AS (
+COHORT_REVENUE_SQL = f"""WITH orders AS (
     SELECT order_id, order_revenue, order_month,
         min(order_month) OVER (PARTITION BY customer_unique_id) AS cohort_month,
         customer_unique_id

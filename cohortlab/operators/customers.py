@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from cohortlab.functions.arithmetic import HALF_EVEN, HALF_UP, percent
 from cohortlab.functions.ordering import purchase_order_key
 from cohortlab.functions.timestamps import SECONDS_PER_DAY, seconds_between
-from cohortlab.operators.master import MASTER_CTES_SQL
 from cohortlab.operators.sequence import sequence_numbers
 
 PERSON = "customer_unique_id"
@@ -149,11 +148,10 @@ def repeat_rate_by_state(valid: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Reference SQL (DuckDB) over ``valid``, the valid orders, and the raw tables.
 # ---------------------------------------------------------------------------
 
-CUSTOMER_ORDERS_SQL = f"""WITH {MASTER_CTES_SQL}
-SELECT customer_unique_id, min(order_purchase_ts) AS first_order_date,
+CUSTOMER_ORDERS_SQL = """SELECT customer_unique_id, min(order_purchase_ts) AS first_order_date,
        count(DISTINCT order_id) AS num_orders
 FROM valid GROUP BY customer_unique_id"""
 
@@ -167,8 +165,7 @@ FROM (
     GROUP BY customer_type
 )"""
 
-REPEAT_SPLIT_SQL = f"""WITH {MASTER_CTES_SQL},
-persons AS (SELECT customer_unique_id, count(DISTINCT order_id) AS num_orders
+REPEAT_SPLIT_SQL = f"""WITH persons AS (SELECT customer_unique_id, count(DISTINCT order_id) AS num_orders
             FROM valid GROUP BY customer_unique_id)
 {_SPLIT_SELECT_SQL}"""
 
@@ -176,10 +173,9 @@ REPEAT_SHARE_SQL = (
     f"SELECT customer_type, pct_of_customers FROM ({REPEAT_SPLIT_SQL})"
 )
 
-ANALYSIS_ANCHOR_SQL = f"WITH {MASTER_CTES_SQL} SELECT max(order_purchase_ts) AS max_date FROM valid"
+ANALYSIS_ANCHOR_SQL = "SELECT max(order_purchase_ts) AS max_date FROM valid"
 
-MATURE_CUSTOMERS_SQL = f"""WITH {MASTER_CTES_SQL},
-persons AS (SELECT customer_unique_id, min(order_purchase_ts) AS first_order_date,
+MATURE_CUSTOMERS_SQL = """WITH persons AS (SELECT customer_unique_id, min(order_purchase_ts) AS first_order_date,
                    count(DISTINCT order_id) AS num_orders
             FROM valid GROUP BY customer_unique_id)
 SELECT * FROM persons
@@ -187,8 +183,7 @@ WHERE first_order_date IS NOT NULL
   AND date_diff('second', first_order_date, (SELECT max(order_purchase_ts) FROM valid))
       >= 180 * 86400"""
 
-MATURE_REPEAT_SPLIT_SQL = f"""WITH {MASTER_CTES_SQL},
-persons AS (
+MATURE_REPEAT_SPLIT_SQL = f"""WITH persons AS (
     SELECT * FROM (SELECT customer_unique_id, min(order_purchase_ts) AS first_order_date,
                           count(DISTINCT order_id) AS num_orders
                    FROM valid GROUP BY customer_unique_id)
@@ -197,8 +192,7 @@ persons AS (
           >= 180 * 86400)
 {_SPLIT_SELECT_SQL}"""
 
-CUSTOMER_ORDER_SEQUENCE_SQL = f"""WITH {MASTER_CTES_SQL},
-numbered AS (
+CUSTOMER_ORDER_SEQUENCE_SQL = """WITH numbered AS (
     SELECT order_id, customer_unique_id, order_purchase_ts,
         row_number() OVER w AS order_sequence,
         lag(order_purchase_ts) OVER w AS prev_ts
@@ -211,8 +205,7 @@ SELECT order_id, customer_unique_id, order_purchase_ts, order_sequence::INTEGER
          THEN date_diff('second', prev_ts, order_purchase_ts) / 86400.0 END AS days_since_previous
 FROM numbered"""
 
-TIME_TO_SECOND_ORDER_SQL = f"""WITH {MASTER_CTES_SQL},
-numbered AS (
+TIME_TO_SECOND_ORDER_SQL = """WITH numbered AS (
     SELECT order_purchase_ts,
         row_number() OVER w AS order_sequence,
         lag(order_purchase_ts) OVER w AS prev_ts
@@ -237,8 +230,7 @@ SELECT days_bucket, num_customers,
           THEN n // d + 1 ELSE n // d END) / 100.0 AS pct_of_repeat
 FROM shares"""
 
-REPEAT_RATE_BY_STATE_SQL = f"""WITH {MASTER_CTES_SQL},
-ranked AS (
+REPEAT_RATE_BY_STATE_SQL = """WITH ranked AS (
     SELECT customer_unique_id, customer_state,
         row_number() OVER (PARTITION BY customer_unique_id
                            ORDER BY order_purchase_ts ASC NULLS FIRST, order_id) AS rn,

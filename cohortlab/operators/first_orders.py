@@ -18,7 +18,7 @@ from cohortlab.functions.arithmetic import HALF_EVEN, cents, percent
 from cohortlab.functions.ordering import purchase_order_key
 from cohortlab.functions.timestamps import parse_day_month_year
 from cohortlab.operators.customers import PERSON, TS
-from cohortlab.operators.master import MASTER_CTES_SQL, distinct_orders
+from cohortlab.operators.master import distinct_orders
 
 # Delivery classes of a first order, by its customer delivery date against the estimate.
 ON_TIME = "on time"
@@ -278,7 +278,7 @@ def delivery_repeat_rate(deliveries: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Reference SQL (DuckDB) over ``valid``, the valid orders, and the raw tables.
 # ---------------------------------------------------------------------------
 
 _HALF_EVEN_SQL = (
@@ -308,8 +308,7 @@ END"""
 # The same text to a date.
 DATE_SQL = "CAST(" + TIMESTAMP_SQL + " AS DATE)"
 
-FIRST_ORDERS_CTES_SQL = f"""{MASTER_CTES_SQL},
-ranked AS (
+FIRST_ORDERS_CTES_SQL = """ranked AS (
     SELECT customer_unique_id, order_id,
         row_number() OVER (PARTITION BY customer_unique_id
                            ORDER BY order_purchase_ts ASC NULLS FIRST, order_id) AS rn,

@@ -16,7 +16,7 @@ from cohortlab.functions.arithmetic import HALF_EVEN, HALF_UP, cents, money_mean
 from cohortlab.functions.ordering import purchase_order_key
 from cohortlab.functions.timestamps import month_label
 from cohortlab.operators.customers import PERSON, TS
-from cohortlab.operators.master import MASTER_CTES_SQL, MONEY_SUM
+from cohortlab.operators.master import MONEY_SUM
 
 MONTHLY_COLUMNS = (
     "order_month",
@@ -184,7 +184,7 @@ def monthly_new_vs_repeat_revenue(valid: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Reference SQL (DuckDB) over ``valid``, the valid orders, and the raw tables.
 # ---------------------------------------------------------------------------
 
 _MONTHLY_BODY_SQL = """
@@ -200,17 +200,16 @@ FROM (
     FROM valid GROUP BY ALL
 )"""
 
-MONTHLY_REVENUE_SQL = f"WITH {MASTER_CTES_SQL} {_MONTHLY_BODY_SQL.format(keys='')}"
+MONTHLY_REVENUE_SQL = f"{_MONTHLY_BODY_SQL.format(keys='')}"
 MONTHLY_REVENUE_BY_STATE_SQL = (
-    f"WITH {MASTER_CTES_SQL} {_MONTHLY_BODY_SQL.format(keys='customer_state,')}"
+    f"{_MONTHLY_BODY_SQL.format(keys='customer_state,')}"
 )
 REVENUE_TREND_SQL = (
-    f"WITH {MASTER_CTES_SQL}, monthly AS ({_MONTHLY_BODY_SQL.format(keys='')}) "
+    f"WITH monthly AS ({_MONTHLY_BODY_SQL.format(keys='')}) "
     "SELECT order_month, total_revenue FROM monthly"
 )
 
-SELLER_STATE_REVENUE_SQL = f"""WITH {MASTER_CTES_SQL},
-items AS (SELECT DISTINCT order_id, order_item_id, seller_id, price, freight_value FROM order_items),
+SELLER_STATE_REVENUE_SQL = """WITH items AS (SELECT DISTINCT order_id, order_item_id, seller_id, price, freight_value FROM order_items),
 joined AS (
     SELECT strftime(v.order_purchase_ts, '%Y-%m') AS order_month, s.seller_state, i.order_id,
         CASE WHEN i.price IS NOT NULL AND i.freight_value IS NOT NULL
@@ -223,8 +222,7 @@ SELECT order_month, seller_state, count(DISTINCT order_id) AS total_orders,
     count(*) AS total_items, sum(c) / 100.0 AS total_revenue
 FROM joined GROUP BY ALL ORDER BY order_month, seller_state"""
 
-CATEGORY_MONTHLY_REVENUE_SQL = f"""WITH {MASTER_CTES_SQL},
-items AS (
+CATEGORY_MONTHLY_REVENUE_SQL = """WITH items AS (
     SELECT DISTINCT order_id, order_item_id, product_id, price, freight_value FROM order_items
 ),
 joined AS (
@@ -242,8 +240,7 @@ SELECT order_month, product_category, count(DISTINCT order_id) AS total_orders,
     count(*) AS total_items, sum(c) / 100.0 AS total_revenue
 FROM joined GROUP BY ALL"""
 
-MONTHLY_NEW_VS_REPEAT_REVENUE_SQL = f"""WITH {MASTER_CTES_SQL},
-numbered AS (
+MONTHLY_NEW_VS_REPEAT_REVENUE_SQL = """WITH numbered AS (
     SELECT order_purchase_ts, order_revenue,
         row_number() OVER (PARTITION BY customer_unique_id
                            ORDER BY order_purchase_ts ASC NULLS FIRST, order_id) AS seq

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from cohortlab.functions.arithmetic import HALF_EVEN, percent, rounded_ratio
 from cohortlab.functions.ordering import purchase_order_key
 from cohortlab.operators.customers import PERSON, TS
-from cohortlab.operators.master import MASTER_CTES_SQL
 
 
 def first_order_reviews(valid: DataFrame) -> DataFrame:
@@ -65,7 +64,7 @@ def review_repeat_rates(rates: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Reference SQL (DuckDB) over ``valid``, the valid orders, and the raw tables.
 # ---------------------------------------------------------------------------
 
 _HALF_EVEN_SQL = (
@@ -73,8 +72,7 @@ _HALF_EVEN_SQL = (
     "THEN {n} // {d} + 1 ELSE {n} // {d} END)"
 )
 
-FIRSTS_CTES_SQL = f"""{MASTER_CTES_SQL},
-ranked AS (
+FIRSTS_CTES_SQL = """ranked AS (
     SELECT customer_unique_id, review_score,
         row_number() OVER (PARTITION BY customer_unique_id
                            ORDER BY order_purchase_ts ASC NULLS FIRST, order_id) AS rn,

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.arithmetic import HALF_EVEN, cents, money_mean, percent, rounded_ratio
 from cohortlab.functions.timestamps import SECONDS_PER_DAY, seconds_between
 from cohortlab.operators.customers import PERSON, TS, anchor_value, latest_order_state
-from cohortlab.operators.master import MASTER_CTES_SQL, MONEY_SUM
+from cohortlab.operators.master import MONEY_SUM
 from cohortlab.operators.sequence import exact_quantile_edges, sequence_numbers
 from cohortlab.plans.storage import materialize
 
@@ -252,7 +252,7 @@ def win_back_candidates(segments: DataFrame, segment: str = HIGH_VALUE_LAPSED) -
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB). Bins use ceil(4 * percent_rank), which equals the
+# Reference SQL (DuckDB) over ``valid``, the valid orders, and the raw tables. Bins use ceil(4 * percent_rank), which equals the
 # interpolated-edge rule on exact values, as an independent check.
 # ---------------------------------------------------------------------------
 
@@ -267,7 +267,7 @@ metrics AS (
     HAVING sum(order_revenue) IS NOT NULL
 )"""
 
-PERSON_METRICS_CTES_SQL = f"{MASTER_CTES_SQL},{_METRICS_TEMPLATE_SQL.format(source='valid')}"
+PERSON_METRICS_CTES_SQL = f"{_METRICS_TEMPLATE_SQL.format(source='valid')}"
 
 RFM_METRICS_SQL = f"""WITH {PERSON_METRICS_CTES_SQL}
 SELECT customer_unique_id, recency_seconds / 86400.0 AS recency_days, frequency, monetary
@@ -376,8 +376,7 @@ SELECT customer_unique_id, recency_days, monetary,
 FROM segments WHERE segment = 'High-Value Lapsed (At Risk)'"""
 
 # Segments as they stood half a year (180 days) before the latest valid purchase.
-_AS_OF_CTES_SQL = f"""{MASTER_CTES_SQL},
-valid_as_of AS (
+_AS_OF_CTES_SQL = f"""valid_as_of AS (
     SELECT * FROM valid
     WHERE order_purchase_ts IS NOT NULL
       AND order_purchase_ts <= (SELECT max(order_purchase_ts) FROM valid) - INTERVAL 180 DAY

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.functions.arithmetic import HALF_EVEN, percent
-from cohortlab.functions.timestamps import parse_day_month_year
+from cohortlab.functions.arithmetic import HALF_EVEN, percent, rounded_ratio
+from cohortlab.functions.timestamps import SECONDS_PER_DAY, parse_day_month_year, seconds_between
 from cohortlab.operators import first_orders
+from cohortlab.operators.customers import TS
 from cohortlab.operators.first_orders import LATE, ON_TIME, order_deliveries
-from cohortlab.operators.master import MASTER_CTES_SQL, distinct_orders
+from cohortlab.operators.master import distinct_orders
 
 
 def seller_late_delivery_share(
@@ -89,8 +90,38 @@ def seller_late_handover_share(
     )
 
 
+def seller_response_time(valid: DataFrame, order_items: DataFrame, shop_orders: DataFrame) -> DataFrame:
+    """Per seller: mean and median days from purchase to the carrier hand-over.
+
+    Orders without a readable purchase or hand-over time are not counted. A hand-over
+    before the purchase counts with negative days. Both figures are exact, rounded half to
+    even to one decimal. The median counts orders per distinct waiting time, which are whole
+    minutes, so a seller with very many orders needs no more memory than the minutes waited.
+    """
+    handed = distinct_orders(shop_orders, "order_delivered_carrier_date").select(
+        "order_id", parse_day_month_year(F.col("order_delivered_carrier_date")).alias("handed")
+    )
+    waits = valid.join(handed, "order_id").select(
+        "order_id", seconds_between(F.col(TS), F.col("handed")).alias("seconds")
+    )
+    pairs = order_items.select("order_id", "seller_id").distinct().join(
+        waits.where(F.col("seconds").isNotNull()), "order_id"
+    )
+    sums = pairs.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("num_orders"),
+        F.sum("seconds").alias("seconds"),
+        (2 * F.percentile("seconds", F.lit(0.5))).cast("long").alias("twice_median"),
+    )
+    return sums.select(
+        "seller_id",
+        "num_orders",
+        rounded_ratio(F.col("seconds"), F.col("num_orders") * SECONDS_PER_DAY, 1, HALF_EVEN).alias("mean_days"),
+        rounded_ratio(F.col("twice_median"), F.lit(2 * SECONDS_PER_DAY), 1, HALF_EVEN).alias("median_days"),
+    )
+
+
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Reference SQL (DuckDB) over ``valid``, the valid orders, and the raw tables.
 # ---------------------------------------------------------------------------
 
 _HALF_EVEN_SQL = (
@@ -100,8 +131,7 @@ _HALF_EVEN_SQL = (
 
 _DATE_SQL = first_orders.DATE_SQL
 
-SELLER_LATE_DELIVERY_SHARE_SQL = f"""WITH {MASTER_CTES_SQL},
-times AS (
+SELLER_LATE_DELIVERY_SHARE_SQL = f"""WITH times AS (
     SELECT DISTINCT order_id, order_delivered_customer_date AS d,
         order_estimated_delivery_date AS e
     FROM shop_orders
@@ -133,8 +163,7 @@ FROM counts c LEFT JOIN sellers s ON s.seller_id = c.seller_id"""
 
 _TS_SQL = first_orders.TIMESTAMP_SQL
 
-SELLER_LATE_HANDOVER_SHARE_SQL = f"""WITH {MASTER_CTES_SQL},
-handed AS (
+SELLER_LATE_HANDOVER_SHARE_SQL = f"""WITH handed AS (
     SELECT order_id, {_TS_SQL.replace("@T@", "c")} AS carrier_ts
     FROM (SELECT DISTINCT order_id, order_delivered_carrier_date AS c FROM shop_orders)
     WHERE order_id IN (SELECT order_id FROM valid)

@@ -1,8 +1,7 @@
 """Batch runs that store their results: the order fact, checks, exports, dashboards.
 
 The order fact is the one large intermediate every report reads. ``store_master``
-writes it once, bucketed and sorted by person: the per-person aggregates of every
-later report then read co-located buckets and skip their shuffle of the order rows.
+writes it once, and every later report reads only the columns it needs from there.
 Reports are written as Parquet tables (small ones as single files) and, for the
 dashboard, as CSV folders that are read back with declared types.
 """
@@ -10,6 +9,7 @@ dashboard, as CSV folders that are read back with declared types.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,6 +86,19 @@ def load_tables(spark: SparkSession, folder: str, dest: str | None = None) -> Da
     return load_raw_tables(spark, default_manifest(folder), target)
 
 
+def load_and_profile(spark: SparkSession, manifest: Mapping[str, str], dest: str) -> DataFrame:
+    """Load the files a manifest lists into stored tables; one row per stored column.
+
+    Tables without declared schema are loaded as text. A missing file gives no rows.
+    """
+    report = load_raw_tables(spark, manifest, dest)
+    loaded = [row.table_name for row in report.where("status = 'loaded'").collect()]
+    profiles = [
+        quality.column_profile(spark.read.parquet(f"{dest.rstrip('/')}/{name}"), name) for name in loaded
+    ]
+    return reduce(DataFrame.union, profiles, spark.createDataFrame([], quality.PROFILE_COLUMNS))
+
+
 # -- reports ---------------------------------------------------------------------
 
 # Declared column types of the exported CSV reports, used to read them back.
@@ -366,7 +379,7 @@ DASHBOARD_REFRESH_SQL = _count_sql(
 REFRESH_ALL_REPORTS_SQL = _count_sql(
     "output",
     {
-        "orders_master": master.ORDERS_MASTER_SQL,
+        "orders_master": "SELECT * FROM orders_master",
         "monthly_revenue": revenue.MONTHLY_REVENUE_SQL,
         "repeat_split": customers.REPEAT_SPLIT_SQL,
         "mature_repeat_split": customers.MATURE_REPEAT_SPLIT_SQL,

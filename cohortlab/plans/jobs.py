@@ -19,8 +19,12 @@ from cohortlab.operators import (
     cohorts,
     customers,
     first_orders,
+    forecast,
     master,
     models,
+    offers,
+    returning,
+    review_words,
     reviews,
     revenue,
     rfm,
@@ -393,3 +397,35 @@ def rfm_kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeat_purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
     return models.repeat_purchase_propensity(_valid(spark, folder))
+
+
+def customer_value_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.customer_value_forecast(_valid(spark, folder))
+
+
+# -- why buyers leave, and winning them back ---------------------------------------
+
+
+def return_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return returning.return_curve(_valid(spark, folder))
+
+
+def churn_driver_tests(spark: SparkSession, folder: str) -> DataFrame:
+    return returning.churn_driver_tests(_valid(spark, folder), read_table(spark, folder, "shop_orders"))
+
+
+def review_word_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return review_words.review_word_scores(read_table(spark, folder, "order_reviews"))
+
+
+def seller_response_time(spark: SparkSession, folder: str) -> DataFrame:
+    return sellers.seller_response_time(
+        _valid(spark, folder), read_table(spark, folder, "order_items"), read_table(spark, folder, "shop_orders")
+    )
+
+
+def win_back_offers(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    valid = materialize(_valid(spark, folder))
+    candidates = rfm.win_back_candidates(rfm.rfm_segments(valid))
+    items, products = (read_table(spark, folder, name) for name in ("order_items", "products"))
+    return offers.win_back_offers(candidates, valid, items, products, k)

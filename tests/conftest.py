@@ -12,7 +12,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from cohortlab.sources.tables import RAW_TABLES, table_path
+from cohortlab.operators.master import orders_master
+from cohortlab.sources.tables import RAW_TABLES, read_order_tables, table_path
 
 
 def data_root() -> str:
@@ -51,13 +52,31 @@ def scratch_dir():
     return tempfile.mkdtemp(prefix="cohortlab-run-")
 
 
-def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """Run DuckDB SQL with each raw table of ``folder`` registered as a view."""
+_FACTS: dict[str, str] = {}
+
+
+def stored_fact(spark, folder: str) -> str:
+    """The order fact of ``folder``, stored once for the SQL of the reports to read."""
+    if folder not in _FACTS:
+        path = os.path.join(tempfile.mkdtemp(prefix="cohortlab-fact-"), "orders_master")
+        orders_master(read_order_tables(spark, folder)).write.parquet(path)
+        _FACTS[folder] = path
+    return _FACTS[folder]
+
+
+def duck_rows(spark, folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+    """Run DuckDB SQL over the raw tables of ``folder``, ``orders_master`` and ``valid``."""
     con = duckdb.connect()
     for name in RAW_TABLES:
         path = table_path(folder, name)
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    fact = stored_fact(spark, folder)
+    con.execute(f"CREATE VIEW orders_master AS SELECT * FROM read_parquet('{fact}/*.parquet')")
+    con.execute(
+        "CREATE VIEW valid AS SELECT * FROM orders_master "
+        "WHERE order_status NOT IN ('canceled', 'unavailable')"
+    )
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     return names, cur.fetchall()
@@ -91,7 +110,7 @@ def normalized(rows) -> list[tuple]:
 
 def assert_same_rows(df, folder: str, sql: str) -> None:
     """The Spark result equals the DuckDB SQL's result, as multisets of rows."""
-    names, expected = duck_rows(folder, sql)
+    names, expected = duck_rows(df.sparkSession, folder, sql)
     assert df.columns == names, f"columns differ: {df.columns} vs {names}"
     got = normalized(df.collect())
     want = normalized(expected)
