@@ -169,6 +169,17 @@ def test_forecast_tells_regular_buyers_from_lapsed_ones(spark):
     assert all(0 <= forecasts[f"lapsed{k}"] < 30 for k in range(40))
 
 
+def test_forecasts_add_up_to_a_likely_total(spark):
+    valid = [o for o in jobs.valid_orders(spark, scale_folder("sf0.01")).collect() if o.order_purchase_ts]
+    since = max(o.order_purchase_ts for o in valid) - dt.timedelta(days=180)
+    known = {o.customer_unique_id for o in valid if o.order_purchase_ts <= since}
+    again = [o for o in valid if o.order_purchase_ts > since and o.customer_unique_id in known]
+    spent = sum(float(o.order_revenue or 0) for o in again) / len(known)
+    forecasts = dict(map(tuple, jobs.customer_value_forecast(spark, scale_folder("sf0.01")).collect()))
+    assert set(forecasts) == {o.customer_unique_id for o in valid}
+    assert spent / 2 < sum(forecasts.values()) / len(forecasts) < spent * 2
+
+
 def test_forecast_without_later_spending(spark):
     rows = [("one", dt.datetime(2022, 1, 1), None), ("two", None, Decimal(5))]
     assert [tuple(r) for r in customer_value_forecast(spark.createDataFrame(rows, FACT)).collect()] == [("one", 0.0)]
