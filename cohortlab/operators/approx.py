@@ -38,10 +38,10 @@ def approx_monthly_unique_customers(valid: DataFrame) -> DataFrame:
 
 
 def approx_cohort_sizes(valid: DataFrame) -> DataFrame:
-    """Estimated new persons per acquisition month.
+    """New persons per acquisition month.
 
-    A person's cohort needs their first month, one partial aggregate per person;
-    the persons of each cohort are then counted with a sketch.
+    A person's cohort needs their first month, one partial aggregate per person. That
+    leaves one row per person, and counting rows is exact and cheaper than a sketch.
     """
     firsts = (
         valid.where(F.col(TS).isNotNull())
@@ -49,7 +49,7 @@ def approx_cohort_sizes(valid: DataFrame) -> DataFrame:
         .agg(F.min(month_start(F.col(TS))).alias("cohort_month"))
     )
     return firsts.groupBy("cohort_month").agg(
-        _distinct_estimate(PERSON).alias("approx_cohort_size")
+        F.count(F.lit(1)).cast("double").alias("approx_cohort_size")
     )
 
 

@@ -148,21 +148,35 @@ def retention_heatmap(long: DataFrame) -> DataFrame:
 
 
 def cohort_revenue(valid: DataFrame) -> DataFrame:
-    """Orders and exact revenue of each cohort at each offset, and revenue per member."""
-    parsed = valid.where(F.col(TS).isNotNull()).select(
-        "order_id", PERSON, month_start(F.col(TS)).alias("order_month"), "order_revenue"
+    """Orders and exact revenue of each cohort at each offset, and revenue per member.
+
+    Orders are summed per person and month, and a person's months are gathered into one
+    row that gives their cohort, so no join is needed. Every member is active at offset 0,
+    so the persons counted there are the cohort's size.
+    """
+    month = month_start(F.col(TS)).alias("order_month")
+    monthly = (
+        valid.where(F.col(TS).isNotNull())
+        .groupBy(PERSON, month)
+        .agg(F.count("order_id").alias("orders"), F.sum("order_revenue").alias("spent"))
     )
-    cohorts = parsed.groupBy(PERSON).agg(F.min("order_month").alias("cohort_month"))
-    orders = parsed.join(cohorts, PERSON).withColumn(
-        "month_number", _offset(F.col("order_month"), F.col("cohort_month"))
+    persons = monthly.groupBy(PERSON).agg(
+        F.min("order_month").alias("cohort_month"),
+        F.collect_list(F.struct("order_month", "orders", "spent")).alias("months"),
     )
-    cells = orders.groupBy("cohort_month", "month_number").agg(
-        F.count("order_id").alias("num_orders"),
-        F.sum("order_revenue").cast(MONEY_SUM).alias("revenue"),
+    cells = (
+        persons.select("cohort_month", F.inline("months"))
+        .groupBy("cohort_month", _offset(F.col("order_month"), F.col("cohort_month")).alias("month_number"))
+        .agg(
+            F.sum("orders").alias("num_orders"),
+            F.sum("spent").cast(MONEY_SUM).alias("revenue"),
+            F.count(F.lit(1)).alias("persons"),
+        )
     )
-    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    members = F.max(F.when(F.col("month_number") == 0, F.col("persons")))
+    size = members.over(Window.partitionBy("cohort_month"))  # as many rows as months
     revenue_cents = (F.col("revenue") * 100).cast("long")
-    return cells.join(sizes, "cohort_month").select(
+    return cells.withColumn("cohort_size", size).select(
         "cohort_month",
         "month_number",
         "num_orders",

@@ -41,6 +41,11 @@ def _monthly(valid: DataFrame, *keys: str) -> DataFrame:
         F.sum("revenue_cents").alias("cents"),
         F.count("revenue_cents").alias("with_revenue"),
     )
+    return monthly_figures(sums, *keys)
+
+
+def monthly_figures(sums: DataFrame, *keys: str) -> DataFrame:
+    """The report's columns from each month's orders, buyers, ``cents`` and orders ``with_revenue``."""
     return sums.select(
         "order_month",
         *keys,

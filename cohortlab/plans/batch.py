@@ -136,15 +136,15 @@ def export_report_frames(valid: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def export_reports_from(valid: DataFrame, dest: str) -> DataFrame:
+def write_exports(reports: Mapping[str, DataFrame], dest: str) -> DataFrame:
     """Write the seven reports as CSV folders under ``dest``; report their row counts.
 
     Counts are taken by reading each written folder back, so they describe what a
     consumer of the export sees.
     """
-    spark = valid.sparkSession
+    spark = next(iter(reports.values())).sparkSession
     sizes = []
-    for name, frame in export_report_frames(valid).items():
+    for name, frame in reports.items():
         path = f"{dest.rstrip('/')}/{name}"
         write_report_csv(frame, path, single_file=name not in PARALLEL_REPORTS)
         back = read_report_csv(spark, path, StructType.fromDDL(REPORT_SCHEMAS[name]))
@@ -160,7 +160,7 @@ def _stored_valid(spark: SparkSession, folder: str, dest: str) -> DataFrame:
 def export_reports(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
     """Export the seven reports of the tables under ``folder`` as CSV folders."""
     base = dest or default_destination(spark, folder, "export")
-    return export_reports_from(_stored_valid(spark, folder, base), f"{base}/reports")
+    return write_exports(export_report_frames(_stored_valid(spark, folder, base)), f"{base}/reports")
 
 
 def read_reports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -195,7 +195,7 @@ def refresh_dashboard(spark: SparkSession, export_folder: str, dest: str) -> Dat
 def dashboard_refresh(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
     """Export the reports of ``folder``, then rebuild the five charts from the export."""
     base = dest or default_destination(spark, folder, "dashboard")
-    export_reports_from(_stored_valid(spark, folder, base), f"{base}/reports")
+    write_exports(export_report_frames(_stored_valid(spark, folder, base)), f"{base}/reports")
     return refresh_dashboard(spark, f"{base}/reports", f"{base}/charts")
 
 
@@ -302,11 +302,12 @@ def refresh_all(spark: SparkSession, manifest: Mapping[str, str], dest: str) ->
     )
     stored = store_master(tables, f"{base}/orders_master")
     sizes = [("orders_master", stored.count())]
-    valid = master.valid_orders(stored)
-    for name, frame in _report_frames(valid).items():
-        out = write_table(frame, f"{base}/reports/{name}", single_file=name not in LARGE_OUTPUTS)
-        sizes.append((name, out.count()))
-    export_reports_from(valid, f"{base}/export")
+    reports = {}
+    for name, frame in _report_frames(master.valid_orders(stored)).items():
+        path = f"{base}/reports/{name}"
+        reports[name] = write_table(frame, path, single_file=name not in LARGE_OUTPUTS)
+        sizes.append((name, reports[name].count()))
+    write_exports({name: reports[name] for name in REPORT_SCHEMAS}, f"{base}/export")
     return spark.createDataFrame(sizes, "output string, num_rows bigint")
 
 

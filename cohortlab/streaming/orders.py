@@ -2,12 +2,12 @@
 
 Orders arrive as Parquet files in a landing folder and are read in file order. The
 same order may be delivered more than once and late orders can belong to any past
-month, so no event-time watermark is used to drop rows: every job first removes
-repeated deliveries with ``dropDuplicates`` on its key, whose state lives in the
-checkpointed state store (partitioned by key across the cluster), and then either
-appends to a file sink (exactly-once through the sink's log) or runs a
-``foreachBatch`` step whose writes are idempotent per batch: each batch replaces
-only the partitions it owns, so a replay after a failure rewrites the same files.
+month, so no event-time watermark is used to drop rows. Repeated deliveries are removed
+with ``dropDuplicates`` and reports are streaming aggregates; the state of both is
+partitioned by key across the cluster and checkpointed. A batch therefore costs what
+its own orders cost: no job reads earlier orders again, and each writes only what the
+batch changed. Writes replace whole partitions, so a replay after a failure gives the
+same files.
 
 Static inputs (customers, item rollups) are read once when the query starts; the
 reports they feed equal the batch reports over the whole tables once the stream has
@@ -16,18 +16,12 @@ consumed every file.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from cohortlab.functions.arithmetic import cents
 from cohortlab.functions.timestamps import parse_day_month_year
 from cohortlab.operators import revenue
 from cohortlab.operators.customers import PERSON, TS
@@ -36,12 +30,11 @@ from cohortlab.operators.quality import quarantine_reason
 from cohortlab.plans.storage import materialize
 from cohortlab.sources.tables import SCHEMAS
 
-# The per-person state function runs in Python workers; ship this module's functions
-# by value so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Buckets of the per-person stores; a batch rewrites only the buckets it touches.
-PERSON_BUCKETS = 64
+QUARANTINE = "batch_id bigint, order_id string, reason string"
+SALES = "month_key int, total_orders bigint, cents bigint, with_revenue bigint"
+BUYERS = "month_key int, unique_customers bigint"
+PERSON_FIGURES = f"batch_id bigint, {PERSON} string, first_order_date timestamp_ntz, num_orders bigint"
+COHORT_CELLS = "batch_id bigint, cohort_index int, month_number int, num_customers bigint"
 
 
 def order_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -70,12 +63,18 @@ def _replace_partitions(df: DataFrame, path: str, *partitions: str) -> None:
     )
 
 
-def _valid(status: F.Column) -> F.Column:
-    return status.isNotNull() & ~status.isin(*EXCLUDED_STATUSES)
+def _read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``; empty before a batch has written any row."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
 
 
-def _bucket(person: F.Column) -> F.Column:
-    return F.pmod(F.xxhash64(person), F.lit(PERSON_BUCKETS)).cast("int")
+def _valid(status: F.Column) -> F.Column:
+    return status.isNotNull() & ~status.isin(*EXCLUDED_STATUSES)
 
 
 def _month_number(ts: F.Column) -> F.Column:
@@ -83,16 +82,6 @@ def _month_number(ts: F.Column) -> F.Column:
     return F.coalesce(F.year(ts) * 12 + F.month(ts) - 1, F.lit(-1)).cast("int")
 
 
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None before its first batch was written."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return None
-
-
 # -- de-duplicated orders ----------------------------------------------------------
 
 
@@ -142,23 +131,21 @@ def stream_quarantine_orders(
     return _run(checked.writeStream.foreachBatch(write_batch), checkpoint)
 
 
+def read_quarantine(spark: SparkSession, quarantine_sink: str) -> DataFrame:
+    """The quarantined orders and their reasons; none if every order was clean."""
+    return _read_stored(spark, quarantine_sink, QUARANTINE).select("order_id", "reason")
+
+
 # -- monthly revenue -----------------------------------------------------------------
 
 
-def _valid_order_rows(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
-    """Streamed distinct orders as valid order-fact rows (person, time, revenue)."""
-    people = customers.select("customer_id", PERSON, "customer_state")
+def _valid_orders(orders: DataFrame, people: DataFrame) -> DataFrame:
+    """Streamed orders that count, with their person and parsed time."""
+    parsed = parse_day_month_year(F.col("order_purchase_timestamp"))
     return (
         orders.where(_valid(F.col("order_status")))
         .join(people, "customer_id")
-        .join(items.select("order_id", "order_revenue"), "order_id", "left")
-        .select(
-            "order_id",
-            PERSON,
-            "customer_state",
-            parse_day_month_year(F.col("order_purchase_timestamp")).alias(TS),
-            "order_revenue",
-        )
+        .select("order_id", PERSON, parsed.alias(TS))
     )
 
 
@@ -167,44 +154,60 @@ def stream_monthly_revenue(
     landing: str,
     customers: DataFrame,
     order_items: DataFrame,
-    store: str,
     result: str,
     checkpoint: str,
-) -> StreamingQuery:
-    """Keep the monthly revenue report at ``result`` current as orders stream in.
+) -> list[StreamingQuery]:
+    """Keep the monthly revenue figures below ``result`` current as orders stream in.
 
-    Each batch stores its new valid orders under ``store`` (partitioned by month and
-    batch), then recomputes only the months it touched from the stored orders of
-    those months and replaces those month partitions of ``result``.
+    One query totals the distinct orders of each month, another counts the distinct
+    buyers; each batch replaces the months it changed. The second runs after the first,
+    so after a stop between them a month's buyers catch up with the next run.
     """
-    items = materialize(item_rollup(order_items))
-    people = materialize(customers.select("customer_id", PERSON, "customer_state"))
-    rows = _valid_order_rows(
-        order_stream(spark, landing).dropDuplicates(["order_id"]), people, items
-    ).withColumn("month_key", _month_number(F.col(TS)))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        new = batch.withColumn("batch_id", F.lit(batch_id)).persist()
-        _replace_partitions(new, store, "month_key", "batch_id")
-        touched = [r[0] for r in new.select("month_key").distinct().collect()]
-        new.unpersist()
-        if not touched:
-            return
-        months = spark.read.parquet(store).where(F.col("month_key").isin(touched))
-        report = revenue.monthly_revenue(months.drop("month_key", "batch_id"))
-        label = F.col("order_month")
-        key = F.coalesce(
-            F.substring(label, 1, 4).cast("int") * 12 + F.substring(label, 6, 2).cast("int") - 1,
-            F.lit(-1),
+    items = materialize(item_rollup(order_items)).select("order_id", "order_revenue")
+    people = materialize(customers.select("customer_id", PERSON))
+    month = _month_number(F.col(TS)).alias("month_key")
+    revenue_cents = cents(F.col("order_revenue"))
+    sales = (
+        _valid_orders(order_stream(spark, landing).dropDuplicates(["order_id"]), people)
+        .join(items, "order_id", "left")
+        .groupBy(month)
+        .agg(
+            F.count("order_id").alias("total_orders"),
+            F.sum(revenue_cents).alias("cents"),
+            F.count(revenue_cents).alias("with_revenue"),
         )
-        _replace_partitions(report.withColumn("month_key", key), result, "month_key")
+    )
+    buyers = (
+        _valid_orders(order_stream(spark, landing), people)
+        .select(month, PERSON)
+        .dropDuplicates()
+        .groupBy("month_key")
+        .agg(F.count(PERSON).alias("unique_customers"))
+    )
+
+    def keep(totals: DataFrame, name: str) -> StreamingQuery:
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            _replace_partitions(batch, f"{result}/{name}", "month_key")
 
-    return _run(rows.writeStream.foreachBatch(write_batch), checkpoint)
+        writer = totals.writeStream.outputMode("update").foreachBatch(write_batch)
+        return _run(writer, f"{checkpoint}/{name}")
+
+    return [keep(sales, "sales"), keep(buyers, "buyers")]
 
 
 def read_monthly_result(spark: SparkSession, result: str) -> DataFrame:
     """The streamed monthly revenue report in the batch report's columns."""
-    return spark.read.parquet(result).select(*revenue.MONTHLY_COLUMNS)
+    sales = _read_stored(spark, f"{result}/sales", SALES)
+    buyers = _read_stored(spark, f"{result}/buyers", BUYERS)
+    key = F.col("month_key")
+    label = F.format_string("%04d-%02d", F.floor(key / 12), key % 12 + 1)
+    months = sales.join(buyers, "month_key", "left").withColumns(
+        {
+            "order_month": F.when(key >= 0, label),
+            "unique_customers": F.coalesce("unique_customers", F.lit(0)),
+        }
+    )
+    return revenue.monthly_figures(months)
 
 
 # -- per-person first purchase and order count -----------------------------------------
@@ -215,58 +218,36 @@ def stream_customer_orders(
 ) -> StreamingQuery:
     """Maintain each person's first purchase time and valid order count at ``result``.
 
-    The per-person figures are a streaming aggregation (state per person); each
-    batch upserts the persons it changed by rewriting their person buckets.
+    The figures are a streaming aggregation with one state per person. Each batch adds
+    the new figures of the persons it changed, in a partition of its own; the newest
+    ones count. The table never has more rows than orders have arrived.
     """
     people = materialize(customers.select("customer_id", PERSON))
     per_person = (
-        order_stream(spark, landing)
-        .dropDuplicates(["order_id"])
-        .where(_valid(F.col("order_status")))
-        .join(people, "customer_id")
-        .withColumn(TS, parse_day_month_year(F.col("order_purchase_timestamp")))
+        _valid_orders(order_stream(spark, landing).dropDuplicates(["order_id"]), people)
         .groupBy(PERSON)
         .agg(F.min(TS).alias("first_order_date"), F.count("order_id").alias("num_orders"))
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.withColumn("bucket", _bucket(F.col(PERSON)))
-        buckets = [r[0] for r in changed.select("bucket").distinct().collect()]
-        if not buckets:
-            return
-        stored = _read_if_present(spark, result)
-        merged = changed
-        if stored is not None:
-            current = stored.where(F.col("bucket").isin(buckets))
-            kept = current.join(changed.select(PERSON), PERSON, "left_anti")
-            merged = kept.unionByName(changed)
-        _replace_partitions(materialize(merged), result, "bucket")
+        _replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), result, "batch_id")
 
     writer = per_person.writeStream.outputMode("update").foreachBatch(write_batch)
     return _run(writer, checkpoint)
 
 
 def read_customer_orders_result(spark: SparkSession, result: str) -> DataFrame:
-    return spark.read.parquet(result).select(PERSON, "first_order_date", "num_orders")
+    """The newest figures of each person: first times only fall and counts only grow."""
+    return (
+        _read_stored(spark, result, PERSON_FIGURES)
+        .groupBy(PERSON)
+        .agg(F.min("first_order_date").alias("first_order_date"), F.max("num_orders").alias("num_orders"))
+    )
 
 
 # -- cohort counts ------------------------------------------------------------------
 
 
-def _months_update(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Per person: add this batch's active months to the stored set; emit old and new."""
-    old = list(state.get[0]) if state.exists else []
-    months = set(old)
-    for batch in batches:
-        months.update(int(m) for m in batch["month_index"])
-    new = sorted(months)
-    if new != old:
-        state.update((new,))
-        yield pd.DataFrame({PERSON: [key[0]], "old_months": [old], "new_months": [new]})
-
-
 def _contributions(months: F.Column, sign: int) -> F.Column:
     """(cohort, offset, +-1) entries of one person's active-month set."""
     first = F.array_min(months)
@@ -283,29 +264,30 @@ def stream_cohort_counts(
 ) -> StreamingQuery:
     """Maintain cohort counts as orders stream in; version ``N`` is written per batch.
 
-    Active (person, month) pairs are de-duplicated in state; a per-person state keeps
-    the set of active months (bounded by the months of history) and reports each
-    change as (old set, new set), so a late order that moves a person to an earlier
-    cohort retracts all their old cells. Batch ``N`` writes counts ``N-1`` plus its
-    changes under ``history/batch_id=N``; a replay rewrites the same version.
+    Active (person, month) pairs are de-duplicated in state and gathered per person, each
+    with the time of the batch that brought it (a set bounded by the months of history).
+    The pairs of other batches are the person's months before it, so a late order
+    that moves a person to an earlier cohort retracts all their old cells. Batch ``N``
+    writes the counts before it plus its changes under ``history/batch_id=N``; a replay
+    keeps the batch's time and rewrites the same version.
     """
     people = materialize(customers.select("customer_id", PERSON))
-    ts = parse_day_month_year(F.col("order_purchase_timestamp"))
+    now = F.current_timestamp()  # one time for the whole batch
     pairs = (
-        order_stream(spark, landing)
-        .where(_valid(F.col("order_status")))
-        .join(people, "customer_id")
-        .withColumn(TS, ts)
+        _valid_orders(order_stream(spark, landing), people)
         .where(F.col(TS).isNotNull())
-        .select(PERSON, (F.year(TS) * 12 + F.month(TS) - 1).alias("month_index"))
-        .dropDuplicates([PERSON, "month_index"])
+        .select(PERSON, _month_number(F.col(TS)).alias("month"))
+        .dropDuplicates()
+        .withColumn("since", now)
     )
-    changes = pairs.groupBy(PERSON).applyInPandasWithState(
-        _months_update,
-        outputStructType=f"{PERSON} string, old_months array<int>, new_months array<int>",
-        stateStructType="months array<int>",
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    changes = (
+        pairs.groupBy(PERSON)
+        .agg(F.collect_set(F.struct("month", "since")).alias("active"))
+        .withColumn("now", now)
+        .select(
+            F.filter("active", lambda pair: pair["since"] != F.col("now"))["month"].alias("old_months"),
+            F.col("active.month").alias("new_months"),
+        )
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -318,18 +300,13 @@ def stream_cohort_counts(
             ).alias("e")
         ).select("e.*")
         delta = entries.groupBy("cohort_index", "month_number").agg(F.sum("n").alias("n"))
-        versions = _read_if_present(spark, history)
-        latest = None
-        if versions is not None:
-            latest = versions.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-        combined = delta
-        if latest is not None:
-            previous = versions.where(F.col("batch_id") == latest).select(
-                "cohort_index", "month_number", F.col("num_customers").alias("n")
-            )
-            combined = previous.unionByName(delta)
+        earlier = _read_stored(spark, history, COHORT_CELLS).where(F.col("batch_id") < batch_id)
+        latest = earlier.agg(F.max("batch_id")).first()[0]
+        previous = earlier.where(F.col("batch_id") == F.lit(latest)).select(
+            "cohort_index", "month_number", F.col("num_customers").alias("n")
+        )
         counts = (
-            combined
+            previous.unionByName(delta)
             .groupBy("cohort_index", "month_number")
             .agg(F.sum("n").alias("num_customers"))
             .where(F.col("num_customers") != 0)
@@ -342,7 +319,7 @@ def stream_cohort_counts(
 
 def read_cohort_counts_result(spark: SparkSession, history: str) -> DataFrame:
     """The latest version of the streamed cohort counts, as ``cohort_counts`` rows."""
-    versions = spark.read.parquet(history)
+    versions = _read_stored(spark, history, COHORT_CELLS)
     latest = versions.agg(F.max("batch_id")).scalar()
     current = versions.where(F.col("batch_id") == latest)
     cohort = F.make_date(
