@@ -213,13 +213,41 @@ def rfm_segments_as_of(valid: DataFrame, as_of: Column) -> DataFrame:
 
 
 def segment_migration(valid: DataFrame, from_ts: Column, to_ts: Column) -> DataFrame:
-    """Persons per (segment at ``from_ts``, segment at ``to_ts``); NULL means new since."""
-    before = rfm_segments_as_of(valid, from_ts).select(
-        PERSON, F.col("segment").alias("from_segment")
-    )
-    after = rfm_segments_as_of(valid, to_ts).select(PERSON, F.col("segment").alias("to_segment"))
+    """Persons per (segment at ``from_ts``, segment at ``to_ts``); NULL means new since.
+
+    One aggregate gives each person's figures at both times, so the orders are read once
+    and the two segmentations need no join.
+    """
+    moments = {"from": from_ts, "to": to_ts}
+    flagged = valid.withColumns({f"in_{at}": F.col(TS) <= as_of for at, as_of in moments.items()})
+    figures = [
+        figure
+        for at in moments
+        for figure in (
+            F.max(F.when(F.col(f"in_{at}"), F.col(TS))).alias(f"{at}_last"),
+            F.count(F.when(F.col(f"in_{at}"), F.col("order_id"))).alias(f"{at}_orders"),
+            cents(F.sum(F.when(F.col(f"in_{at}"), F.col("order_revenue"))).cast(MONEY_SUM)).alias(f"{at}_spend"),
+        )
+    ]
+    persons = materialize(flagged.groupBy(PERSON).agg(*figures))
+    values = {}
+    for at in moments:
+        anchor = persons.agg(F.max(f"{at}_last")).scalar()
+        recency = seconds_between(F.col(f"{at}_last"), anchor).cast("long")
+        values[f"{at}_recency"] = F.when(F.col(f"{at}_spend").isNotNull(), recency)
+        values[f"{at}_spend"] = F.col(f"{at}_spend")
+    edges = exact_quantile_edges(persons, values, 4)
+
+    def segment(at: str) -> Column:
+        recency, spend = (values[f"{at}_{name}"].cast("double") for name in ("recency", "spend"))
+        r_score = F.lit(5) - quantile_bin(recency, edges[f"{at}_recency"])
+        m_score = quantile_bin(spend, edges[f"{at}_spend"])
+        label = segment_label(F.col(f"{at}_orders") > 1, r_score, m_score)
+        return F.when(F.col(f"{at}_spend").isNotNull(), label).alias(f"{at}_segment")
+
     return (
-        after.join(before, PERSON, "left")
+        persons.select(segment("from"), segment("to"))
+        .where(F.col("to_segment").isNotNull())
         .groupBy("from_segment", "to_segment")
         .agg(F.count(F.lit(1)).alias("num_customers"))
     )

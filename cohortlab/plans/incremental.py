@@ -1,7 +1,8 @@
 """Incremental maintenance: merge order batches into a stored master, restate reports.
 
-The stored master is partitioned into ``MASTER_BUCKETS`` hash buckets of
-``order_id``. Merging a batch builds master rows for the batch's orders only (their
+The stored master is partitioned into hash buckets of ``order_id``, as many as its size
+asks for when it is first stored, so a bucket has about the same size in a small and in a
+large table. Merging a batch builds master rows for the batch's orders only (their
 rollups come from the batch's own items, payments and reviews), then rewrites just
 the buckets those orders fall in: each touched bucket is read, stripped of the
 replaced orders, extended with the new rows, materialised and written back with a
@@ -19,26 +20,25 @@ from cohortlab.operators.customers import TS
 from cohortlab.plans.storage import materialize
 from cohortlab.sources.tables import OrderTables
 
-MASTER_BUCKETS = 64
+# Each bucket's path also names the number of buckets, so a merge finds the layout in use.
+LAYOUT = ("buckets", "bucket")
 
 
-def _bucket(order_id: Column) -> Column:
-    return F.pmod(F.xxhash64(order_id), F.lit(MASTER_BUCKETS)).cast("int")
+def _in_buckets(rows: DataFrame, buckets: int) -> DataFrame:
+    bucket = F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
+    return rows.withColumns({"buckets": F.lit(buckets), "bucket": bucket})
 
 
-def _write_buckets(rows: DataFrame, path: str) -> None:
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
-
+def store_bucketed_master(
+    tables: OrderTables, path: str, orders_per_bucket: int = 500_000
+) -> DataFrame:
+    """Build the master from ``tables`` and store it at ``path`` in order-id buckets.
 
-def store_bucketed_master(tables: OrderTables, path: str) -> DataFrame:
-    """Build the master from ``tables`` and store it at ``path`` in order-id buckets."""
-    rows = master.orders_master(tables).withColumn("bucket", _bucket(F.col("order_id")))
-    rows.write.mode("overwrite").partitionBy("bucket").parquet(path)
+    Store it anew when merges have made it many times larger.
+    """
+    rows = materialize(master.orders_master(tables))
+    buckets = 1 + rows.count() // orders_per_bucket
+    _in_buckets(rows, buckets).write.mode("overwrite").partitionBy(*LAYOUT).parquet(path)
     return read_master(tables.shop_orders.sparkSession, path)
 
 
@@ -47,24 +47,29 @@ def read_master(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*master.MASTER_COLUMNS)
 
 
-def merge_orders(batch: OrderTables, path: str) -> DataFrame:
-    """Merge ``batch`` into the stored master at ``path``; return the touched old rows.
+def merge_orders(batch: OrderTables, path: str) -> tuple[DataFrame, DataFrame]:
+    """Merge ``batch`` into the stored master at ``path``; return the old and the new rows.
 
     An order in the batch replaces its stored row; new orders are added; orders
-    absent from the batch stay. The returned frame holds the stored rows that were
-    replaced, as they were before the merge (materialised).
+    absent from the batch stay. The first returned frame holds the stored rows that were
+    replaced, as they were before the merge, the second the batch's own rows (both
+    materialised).
     """
-    spark = batch.shop_orders.sparkSession
-    new_rows = materialize(
-        master.orders_master(batch).withColumn("bucket", _bucket(F.col("order_id")))
-    )
+    master_table = batch.shop_orders.sparkSession.read.parquet(path)
+    buckets = master_table.select("buckets").first()[0]
+    new_rows = materialize(_in_buckets(master.orders_master(batch), buckets))
     touched = [r[0] for r in new_rows.select("bucket").distinct().collect()]
-    stored = spark.read.parquet(path).where(F.col("bucket").isin(touched))
+    stored = master_table.where(F.col("bucket").isin(touched))
     replaced = materialize(stored.join(new_rows.select("order_id"), "order_id", "left_semi"))
     kept = stored.join(new_rows.select("order_id"), "order_id", "left_anti")
     merged = materialize(kept.unionByName(new_rows))
-    _write_buckets(merged, path)
-    return replaced.select(*master.MASTER_COLUMNS)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*LAYOUT)
+        .parquet(path)
+    )
+    return replaced.select(*master.MASTER_COLUMNS), new_rows.select(*master.MASTER_COLUMNS)
 
 
 def upsert_orders_master(batch: OrderTables, path: str) -> DataFrame:
@@ -88,18 +93,11 @@ def restate_monthly_revenue(
     it equals a full recomputation.
     """
     spark = batch.shop_orders.sparkSession
-    old_rows = merge_orders(batch, master_path)
-    new_orders = batch.shop_orders.select("order_id").distinct()
-    after = read_master(spark, master_path)
-    touched_now = after.join(new_orders, "order_id", "left_semi")
-    months = (
-        old_rows.select(month_label(F.col(TS)).alias("order_month"))
-        .unionByName(touched_now.select(month_label(F.col(TS)).alias("order_month")))
-        .distinct()
-    )
+    old_rows, new_rows = merge_orders(batch, master_path)
+    months = old_rows.unionByName(new_rows).select(month_label(F.col(TS)).alias("order_month")).distinct()
     affected = materialize(months.withColumnRenamed("order_month", "affected_month"))
     month_of = month_label(F.col(TS))
-    in_affected = after.join(
+    in_affected = read_master(spark, master_path).join(
         affected, _same(month_of, F.col("affected_month")), "left_semi"
     )
     fresh = materialize(revenue.monthly_revenue(master.valid_orders(in_affected)))

@@ -189,7 +189,7 @@ def segment_migration(
     from_ts: dt.datetime | None = None,
     to_ts: dt.datetime | None = None,
 ) -> DataFrame:
-    # Both segmentations and the anchor read the valid orders: store them once so
+    # The anchor and the persons' figures read the valid orders: store them once so
     # the order fact is not rebuilt from the raw tables for each of them.
     valid = materialize(_valid(spark, folder))
     start = (
