@@ -37,8 +37,8 @@ PERSON_FIGURES = f"batch_id bigint, {PERSON} string, first_order_date timestamp_
 COHORT_CELLS = "batch_id bigint, cohort_index int, month_number int, num_customers bigint"
 
 
-def order_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the order files of ``landing`` in arrival order."""
+def order_stream(spark: SparkSession, landing: str, files_per_batch: int = 1000) -> DataFrame:
+    """Stream the order files of ``landing`` in arrival order; a backlog is taken in parts."""
     return (
         spark.readStream.schema(SCHEMAS["shop_orders"])
         .option("maxFilesPerTrigger", files_per_batch)

@@ -72,7 +72,9 @@ def test_approx_rfm_summary_covers_everyone(spark, folder):
     population = sum(exact.values())
     assert sum(approx.values()) == population
     for segment in exact.keys() | approx.keys():
-        assert abs(approx.get(segment, 0) - exact.get(segment, 0)) <= 0.05 * population
+        assert abs(approx.get(segment, 0) - exact.get(segment, 0)) <= 0.03 * population
+    repeat = ("Loyal Active", "Loyal Lapsed")
+    assert sum(approx.get(name, 0) for name in repeat) == sum(exact.get(name, 0) for name in repeat)
 
 
 def test_approx_median_order_value_sits_at_its_rank(spark, folder, valid):
