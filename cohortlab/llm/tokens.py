@@ -144,10 +144,11 @@ class TokenEncoder:
         sizes = pc.binary_length(texts).to_numpy()
         start, held = 0, 0
         for row, size in enumerate(sizes):
-            if row > start and held + size > SLICE_BYTES:
+            alone = size > 4 * PART_CHARS
+            if row > start and (alone or held + size > SLICE_BYTES):
                 yield from self._slice(texts.slice(start, row - start), want_ids)
                 start, held = row, 0
-            if size > 4 * PART_CHARS:  # alone, in parts
+            if alone:  # in parts
                 parts = pa.array(list(safe_parts(texts[row].as_py())), pa.large_string())
                 found = list(self._run_parts(parts, want_ids))
                 yield np.concatenate(found) if want_ids else sum(found)

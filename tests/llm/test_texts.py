@@ -10,9 +10,10 @@ from collections import Counter, defaultdict
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from cohortlab.llm import chat, fingerprints, language, near_duplicates, packing, pages
-from cohortlab.llm import decontamination, secrets, sharding, token_counts
+from cohortlab.llm import decontamination, secrets, sharding, token_counts, tokens
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -60,6 +61,15 @@ def test_token_counts_equal_the_library(docs, tokenizer):
     assert got == want
 
 
+def test_a_long_text_between_short_ones_keeps_its_neighbours(tokenizer):
+    texts = [sentence(1, 9), None, sentence(2, 500_000), sentence(3, 9), sentence(4, 9)]
+    assert len(texts[2]) > 3_000_000
+    want = [encoded(tokenizer, text) for text in texts]
+    encoder = tokens.TokenEncoder(tokenizer)
+    assert [ids.tolist() for ids in encoder.ids(pa.array(texts))] == want
+    assert encoder.counts(pa.array(texts)).tolist() == [len(ids) for ids in want]
+
+
 def test_pieces_fill_sequences_without_gap(docs, tokenizer):
     packed = packing.pack_documents(docs, tokenizer, size=128).collect()
     sequences = defaultdict(list)
