@@ -4,7 +4,7 @@ Every site repeats its own menus, footers and adverts. One pass hashes the subtr
 element that lies outside the article; Spark counts on how many different pages of a host
 each subtree occurs, and those on many pages are deleted before the text is taken. What a
 page marks as a menu, form, advert and so on goes too, so hosts with few pages come out
-clean as well. Inside an article nothing is deleted for being repeated.
+clean as well; a mere word in a name never hides an article or its prose. Inside an article nothing is deleted for being repeated.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, field
+from enum import IntEnum
 from hashlib import blake2b
 from html import unescape
 
@@ -52,6 +53,22 @@ ASIDE_WORDS = frozenset(
     "masthead menu modal nav navbar navigation newsletter notice notices popup promo related "
     "search share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+#: Names made of these, and of words for layout, are given to what is no part of an article
+#: even where it has paragraphs or articles of its own.
+APART_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertisements comment comments disqus related sidebar "
+    "sponsor sponsored".split()
+)
+LAYOUT_WORDS = frozenset("area articles body box container content inner item list posts section wrap wrapper".split())
+
+
+class Aside(IntEnum):
+    """How surely an element is no main text."""
+
+    NO = 0
+    HINT = 1  # a word in a name, as in "no-sidebar" or "related-work"; content outweighs it
+    NAME = 2  # a whole name, as in "comments" or "related-posts"
+    TAG = 3
 
 
 @dataclass
@@ -60,9 +77,10 @@ class _Element:
     attributes: str
     start: int  # its first piece of text
     in_main: bool
-    aside: bool
+    aside: Aside
     parts: list[bytes] = field(default_factory=list)
     holds_main: bool = False
+    holds_prose: bool = False
 
 
 @dataclass
@@ -74,27 +92,35 @@ class Subtree:
     end: int
     digest: int
     in_main: bool
-    holds_main: bool
-    aside: bool
+    holds_main: bool  # or is it
+    holds_prose: bool  # or is it
+    aside: Aside
 
 
-def _is_aside(tag: str, attributes: str, in_main: bool) -> bool:
+def _aside(tag: str, attributes: str, in_main: bool) -> Aside:
     if tag in ASIDE_TAGS or (tag == "header" and not in_main):
-        return True
+        return Aside.TAG
+    found = Aside.NO
     if tag in ("html", "body") or not attributes:
-        return False
-    return any(
-        word in ASIDE_WORDS
-        for match in _ATTRIBUTE.finditer(attributes)
-        for word in re.split(r"[^a-z]+", (match[2] or match[3] or match[4] or "").lower())
-    )
+        return found
+    for match in _ATTRIBUTE.finditer(attributes):
+        for name in (match[2] or match[3] or match[4] or "").lower().split():
+            words = [word for word in re.split(r"[^a-z]+", name) if word]
+            if ASIDE_WORDS.isdisjoint(words):
+                continue
+            found = max(found, Aside.HINT)
+            # Within an article, an id often repeats the heading of its section.
+            heading = in_main and match[1].lower() == "id"
+            if words[0] in APART_WORDS and APART_WORDS | LAYOUT_WORDS >= {*words} and not heading:
+                found = Aside.NAME
+    return found
 
 
 def parse(html: str) -> tuple[list[str | None], list[Subtree]]:
     """The pieces of text of a page in order (None: a new block) and its elements."""
     pieces: list[str | None] = []
     closed: list[Subtree] = []
-    stack = [_Element("", "", 0, in_main=False, aside=False)]
+    stack = [_Element("", "", 0, in_main=False, aside=Aside.NO)]
 
     def add_text(text: str) -> None:
         if text:
@@ -110,10 +136,12 @@ def parse(html: str) -> tuple[list[str | None], list[Subtree]]:
         holds_main = element.holds_main or element.tag in MAIN
         stack[-1].parts.append(digest)
         stack[-1].holds_main |= holds_main
+        holds_prose = element.holds_prose or element.tag in PROSE
+        stack[-1].holds_prose |= holds_prose
         closed.append(
             Subtree(
                 element.tag, element.start, len(pieces), int.from_bytes(digest, "little", signed=True),
-                element.in_main, holds_main, element.aside,
+                element.in_main, holds_main, holds_prose, element.aside,
             )
         )
 
@@ -147,7 +175,7 @@ def parse(html: str) -> tuple[list[str | None], list[Subtree]]:
         if tag not in INLINE:
             pieces.append(None)
         in_main = stack[-1].in_main or tag in MAIN
-        aside = _is_aside(tag, attributes, in_main)
+        aside = _aside(tag, attributes, in_main)
         stack.append(_Element(tag, attributes, len(pieces), in_main, aside))
         if tag in RAW and not attributes.endswith("/"):
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, place)
@@ -169,13 +197,33 @@ def main_text(html: str | None, template: Collection[int] = ()) -> str:
     one blank.
     """
     pieces, subtrees = parse(html or "")
-    scopes = [s for s in subtrees if s.tag in MAIN and not s.aside]
-    shown = [not scopes] * len(pieces)
-    for scope in scopes:
-        shown[scope.start : scope.end] = [True] * (scope.end - scope.start)
+    text, scoped = _shown_text(pieces, subtrees, template, Aside.NAME)
+    if not scoped and any(s.tag in MAIN for s in subtrees):
+        # Every article is set apart by a name; one of them may be the page's own all the same.
+        text = max(text, _shown_text(pieces, subtrees, template, Aside.TAG)[0], key=len)
+    return text
+
+
+def _shown_text(
+    pieces: list[str | None], subtrees: list[Subtree], template: Collection[int], least: Aside
+) -> tuple[str, bool]:
+    """The text without what is aside, and whether an article is left.
+
+    What is aside by less than ``least`` stays if it is or holds an article, or if it has
+    headings or paragraphs within one.
+    """
+    shown = [True] * len(pieces)
     for subtree in subtrees:
-        if subtree.aside or (subtree.digest in template and _may_be_template(subtree)):
+        content = subtree.holds_main or (subtree.in_main and subtree.holds_prose)
+        aside = subtree.aside >= least or (subtree.aside and not content)
+        if aside or (subtree.digest in template and _may_be_template(subtree)):
             shown[subtree.start : subtree.end] = [False] * (subtree.end - subtree.start)
+    scopes = [s for s in subtrees if s.tag in MAIN and shown[s.end - 1]]  # its own last piece
+    if scopes:
+        inside = [False] * len(pieces)
+        for scope in scopes:
+            inside[scope.start : scope.end] = shown[scope.start : scope.end]
+        shown = inside
     blocks, block = [], []
     for piece, kept in zip([*pieces, None], [*shown, True]):
         if piece is not None:
@@ -185,7 +233,7 @@ def main_text(html: str | None, template: Collection[int] = ()) -> str:
             if line := " ".join("".join(block).split()):
                 blocks.append(line)
             block = []
-    return "\n".join(blocks)
+    return "\n".join(blocks), bool(scopes)
 
 
 def _may_be_template(subtree: Subtree) -> bool:

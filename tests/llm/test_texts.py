@@ -265,6 +265,24 @@ def test_main_text_of_pages(spark):
     assert texts[3] == "Text 3" and texts[99] == "Site 2 of ours\nText 3" and texts[98] == ""
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        '<div class="no-sidebar"><article>{}</article></div>',
+        '<div class="sidebar"><article>{}</article></div>(c)',
+        '<main id="search"><article class="post comments-open"><div>{}</div></article></main>',
+        '<article class="comments">{}</article>',
+        '<article><section id="related-work">{}</section></article>',
+        '<article><section id="comments">{}</section><div class="share">Share</div></article>',
+        '<article>{}</article><div class="related-posts"><article>Next</article></div>',
+        '<main>{}<div id="comments" class="comments-area"><article class="comment"><p>Me too</p></article></div></main>',
+    ],
+)
+def test_names_do_not_hide_the_article(html):
+    prose = '<h2 id="search-results">Results</h2><p class="notice">Some were found.</p>'
+    assert pages.main_text(f"<body><nav>Menu</nav>{html.format(prose)}</body>") == "Results\nSome were found."
+
+
 def test_conversations_round_trip(spark, tokenizer):
     """Made-up turns; some texts contain the template's own markers."""
     said = ["hello", "<|end|>", "<\\|x|\\>", "<|>", None, "é\n|>", "</s>[INST] ok [/INST]"]
