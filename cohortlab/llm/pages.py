@@ -1,10 +1,13 @@
 """Main text of web pages, without the templates of their sites.
 
 Every site repeats its own menus, footers and adverts. One pass hashes the subtree of each
-element that lies outside the article; Spark counts on how many different pages of a host
-each subtree occurs, and those on many pages are deleted before the text is taken. What a
-page marks as a menu, form, advert and so on goes too, so hosts with few pages come out
-clean as well; a mere word in a name never hides an article or its prose. Inside an article nothing is deleted for being repeated.
+element; Spark counts on how many different pages of a host each subtree occurs, and those
+on many pages are deleted before the text is taken. Inside an article, only what has no
+headings or paragraphs can go for being repeated (share boxes, notices), and copies of an
+article count once, so that it is not taken for a template itself.
+
+What a page marks as a menu, form, advert and so on goes too, so hosts with few pages come
+out clean as well. A mere word in a name never hides an article or its prose.
 """
 
 from __future__ import annotations
@@ -239,19 +242,35 @@ def _shown_text(
 def _may_be_template(subtree: Subtree) -> bool:
     """Regions of a page; list items, table cells and inline elements go with theirs."""
     part = subtree.tag in PROSE or subtree.tag in OPEN_ENDED or subtree.tag in INLINE
-    return not (subtree.in_main or subtree.holds_main or part)
+    return not (subtree.holds_main or part or (subtree.in_main and subtree.holds_prose))
+
+
+def _template_candidates(html: str, page: int) -> set[tuple[int, int]]:
+    """(digest, place) of each subtree that may be template; its place is the page, or the
+    digest of the outermost article around it."""
+    found, article = set(), None
+    for subtree in reversed(parse(html)[1]):  # parents come before their children
+        if subtree.tag in MAIN and (article is None or subtree.start < article.start):
+            article = subtree
+        if _may_be_template(subtree):
+            found.add((subtree.digest, article.digest if subtree.in_main else page))
+    return found
 
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows, digests = [], []
-        for row, html in enumerate(batch.column(2).to_pylist()):
-            found = {s.digest for s in parse(html or "")[1] if _may_be_template(s)}
-            rows += [row] * len(found)
-            digests += found
+        rows, digests, places = [], [], []
+        for row, (page, html) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())):
+            for digest, place in _template_candidates(html or "", page):
+                rows.append(row)
+                digests.append(digest)
+                places.append(place)
         yield pa.RecordBatch.from_arrays(
-            [*(c.take(pa.array(rows, pa.int64())) for c in batch.columns[:2]), pa.array(digests, pa.int64())],
-            names=["host", "page", "subtree"],
+            [
+                *(c.take(pa.array(rows, pa.int64())) for c in batch.columns[:2]),
+                pa.array(digests, pa.int64()), pa.array(places, pa.int64()),
+            ],
+            names=["host", "page", "subtree", "place"],
         )
 
 
@@ -264,7 +283,7 @@ def main_texts(
 ) -> DataFrame:
     """The ``keep`` columns, ``text`` and ``n_chars`` (code points) for each row of ``pages``.
 
-    Pages with equal html count once towards a template. Null or empty html gives an empty
+    Pages with equal html, and equal articles, count once towards a template. Null or empty html gives an empty
     text; pages without a readable host share one. Repeated rows are kept, and columns not
     named are ignored.
     """
@@ -275,16 +294,16 @@ def main_texts(
         F.col(html_col).alias("html"),
     )  # if two pages ever share a number, each is merely offered the other's template too
     subtrees = materialize(
-        keyed.select("host", "page", "html").mapInArrow(_subtrees, "host long, page long, subtree long")
+        keyed.select("host", "page", "html").mapInArrow(_subtrees, "host long, page long, subtree long, place long")
     )
     distinct = subtrees.distinct()
     template = (
-        distinct.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n"))
+        distinct.groupBy("host", "subtree").agg(F.count_distinct("place").alias("n"))
         .where(F.col("n") >= template_pages).drop("n")
     )
     by_page = (
         distinct.join(template, ["host", "subtree"])
-        .groupBy("page").agg(F.collect_list("subtree").alias("template"))
+        .groupBy("page").agg(F.collect_set("subtree").alias("template"))
     )
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

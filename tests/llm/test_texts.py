@@ -283,6 +283,18 @@ def test_names_do_not_hide_the_article(html):
     assert pages.main_text(f"<body><nav>Menu</nav>{html.format(prose)}</body>") == "Results\nSome were found."
 
 
+def test_repeated_boxes_leave_the_article(spark):
+    """Only their count tells the box; a much copied article keeps its own parts."""
+    box = "<div>Tell <i>your</i> friends</div>"
+    html = "<body><div>Visit {0}</div><main><p>Always so.</p><div>Text {1}</div>{2}</main></body>"
+    rows = [(k, "http://a.example/x", html.format(k, k, box)) for k in range(12)]
+    rows += [(100 + k, "http://b.example/x", html.format(k, "copied", box)) for k in range(12)]
+    found = pages.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    texts = {row.page_id: row.text for row in found}
+    assert all(texts[k] == f"Always so.\nText {k}" for k in range(12))
+    assert all(texts[100 + k] == "Always so.\nText copied\nTell your friends" for k in range(12))
+
+
 def test_conversations_round_trip(spark, tokenizer):
     """Made-up turns; some texts contain the template's own markers."""
     said = ["hello", "<|end|>", "<\\|x|\\>", "<|>", None, "é\n|>", "</s>[INST] ok [/INST]"]
