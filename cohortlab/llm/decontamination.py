@@ -5,6 +5,8 @@ phrase, counted over all documents, are its index terms. One scan of the documen
 the positions of those terms (the postings), each with the words around it. A phrase is
 looked up by shifting the posting lists of its terms by their place in the phrase and
 intersecting them; what is left is compared word by word with the stored surroundings.
+Where a phrase does not stand but most of its words do, close to their places, it is a near
+match: an edited passage keeps at least one index term of some phrase, and its surroundings.
 Common words are never looked up, so lists stay short and the texts are not read again.
 """
 
@@ -22,6 +24,9 @@ from cohortlab.plans.storage import materialize
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Index terms of a phrase, and words kept on either side of a posting.
 TERMS_PER_PHRASE = 2
+#: A near match lacks at most one in so many words, and the others may be so many words off.
+WORDS_PER_MISSING = 4
+SLACK = 3
 #: Up to this many index terms are broadcast to the scan; more are joined by a shuffle.
 BROADCAST_TERMS = 1_000_000
 
@@ -66,6 +71,11 @@ def benchmark_phrases(items: DataFrame, id_col: str, text_col: str, size: int) -
     )
 
 
+def _few_missing(words: Column) -> Column:
+    """Whether ``words`` have most of the words of ``phrase``."""
+    return F.size(F.array_except("phrase", words)) * WORDS_PER_MISSING <= F.size("phrase")
+
+
 def _known_size(terms: DataFrame) -> DataFrame:
     return F.broadcast(terms) if terms.count() <= BROADCAST_TERMS else terms
 
@@ -89,7 +99,7 @@ def build_index(
         .groupBy("term")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    # A phrase with a word that no document has cannot occur, so such phrases drop out.
+    # A phrase with too many words that no document has cannot even nearly occur.
     rarest = Window.partitionBy("phrase").orderBy("n", "at")
     found = Window.partitionBy("phrase")
     terms = materialize(
@@ -97,9 +107,9 @@ def build_index(
         .select(
             "phrase", "at", "term",
             F.row_number().over(rarest).alias("rarity"),
-            F.count(F.lit(1)).over(found).alias("present"),
+            F.collect_set("term").over(found).alias("present"),
         )
-        .where((F.col("present") == F.size("phrase")) & (F.col("rarity") <= TERMS_PER_PHRASE))
+        .where(_few_missing(F.col("present")) & (F.col("rarity") <= TERMS_PER_PHRASE))
         .drop("present")
     )
     around = F.slice("words", F.greatest(F.col("pos") - size + 2, F.lit(1)), 2 * size - 1)
@@ -112,39 +122,44 @@ def build_index(
 
 
 def _shifted(index: PhraseIndex) -> DataFrame:
-    """Posting lists moved to where the phrase would start, and whether it stands there."""
+    """Posting lists moved to where the phrase would start, and whether it stands there,
+    exactly or nearly."""
     first = F.col("before") - F.col("at") + 1
+    whole = F.slice("around", F.greatest(first, F.lit(1)), F.size("phrase")) == F.col("phrase")
+    near = F.slice("around", F.greatest(first - SLACK, F.lit(1)), F.size("phrase") + 2 * SLACK)
     return (
         index.postings.join(index.terms, "term")
-        .where(F.col("pos") >= F.col("at"))
         .select(
             "phrase", "doc", "rarity",
             (F.col("pos") - F.col("at")).alias("start"),
-            (F.slice("around", first, F.size("phrase")) == F.col("phrase")).alias("exact"),
+            ((F.col("pos") >= F.col("at")) & whole).alias("exact"),
+            _few_missing(near).alias("near"),
         )
+        .where("near")  # as is every exact match
     )
 
 
-def phrase_matches(index: PhraseIndex) -> DataFrame:
-    """(phrase, doc, start) of every exact occurrence, ``start`` counted in words from 0."""
+def matches(index: PhraseIndex) -> DataFrame:
+    """(phrase, doc, start, exact) of every exact or near occurrence, ``start`` counted in
+    words from 0 (below, if a near match lacks words at the beginning of the text)."""
     terms = F.least(F.size("phrase"), F.lit(TERMS_PER_PHRASE))
     return (
         _shifted(index)
         .groupBy("phrase", "doc", "start")
         .agg(F.count_distinct("rarity").alias("terms"), F.bool_and("exact").alias("exact"))
-        .where((F.col("terms") == terms) & F.col("exact"))
-        .select("phrase", "doc", "start")
+        .select("phrase", "doc", "start", ((F.col("terms") == terms) & F.col("exact")).alias("exact"))
     )
 
 
-def proximity_matches(index: PhraseIndex, slack: int = 3) -> DataFrame:
-    """(phrase, doc, start) where a phrase's index terms stand up to ``slack`` words from
-    their distance in the phrase, while the phrase itself does not stand there."""
-    lists = _shifted(index).where(~F.col("exact")).distinct()
-    first = lists.where("rarity = 1").select("phrase", "doc", "start")
-    other = lists.where("rarity = 2").select("phrase", "doc", F.col("start").alias("other"))
-    near = F.abs(F.col("start") - F.col("other")) <= slack
-    return first.join(other, ["phrase", "doc"]).where(near).select("phrase", "doc", "start").distinct()
+def phrase_matches(index: PhraseIndex) -> DataFrame:
+    """(phrase, doc, start) of every exact occurrence."""
+    return matches(index).where("exact").drop("exact")
+
+
+def proximity_matches(index: PhraseIndex) -> DataFrame:
+    """(phrase, doc, start) where most words of a phrase stand close to their places, while
+    the phrase itself does not stand there."""
+    return matches(index).where("NOT exact").drop("exact")
 
 
 def contamination(
@@ -162,24 +177,29 @@ def contamination(
     One row per row of ``docs``: the ``keep`` columns, ``n_words``, ``n_hit`` (words inside any phrase that
     occurs), ``n_items`` and ``items_sha256`` (the items with such phrases: how many, and a
     digest of their sorted, comma-joined ids), and ``contaminated``: some words are hit, and
-    they make up at least one in ``share``. Null texts have no words; items without words
+    they make up at least one in ``share``. ``n_near_items`` counts the items of which only near
+    matches occur, as in edited passages; they do not contaminate. Null texts have no words; items without words
     match nothing; null item ids are not counted. Columns not named are ignored.
     """
     index = build_index(docs, items, text_col, item_id_col, item_text_col, size)
-    matches = materialize(phrase_matches(index))
+    occurring = materialize(matches(index))
     inside = F.sequence("start", F.col("start") + F.size("phrase") - 1)
     hit = (
-        matches.select("doc", F.explode(inside).alias("pos")).distinct()
+        occurring.where("exact").select("doc", F.explode(inside).alias("pos")).distinct()
         .groupBy("doc").agg(F.count(F.lit(1)).alias("n_hit"))
     )
+    item = F.col("item").cast("string")
     named = (
-        matches.select("doc", "phrase").distinct().join(index.phrases, "phrase")
-        .groupBy("doc").agg(F.array_sort(F.collect_set(F.col("item").cast("string"))).alias("ids"))
+        occurring.select("doc", "phrase", "exact").distinct().join(index.phrases, "phrase")
+        .groupBy("doc").agg(
+            F.array_sort(F.collect_set(F.when(F.col("exact"), item))).alias("ids"),
+            F.collect_set(F.when(~F.col("exact"), item)).alias("near_ids"),
+        )
     )
-    found = materialize(hit.join(named, "doc"))
+    found = materialize(named.join(hit, "doc", "left"))
     words = F.array_remove(F.split(F.coalesce(text_col, F.lit("")), BETWEEN_WORDS), "")
     n_words, n_hit = F.col("_n_words"), F.coalesce("n_hit", F.lit(0))
-    ids = F.coalesce("ids", F.array().cast("array<string>"))
+    ids, near_ids = (F.coalesce(name, F.array().cast("array<string>")) for name in ("ids", "near_ids"))
     return (
         docs.select(
             *(F.col(name).alias(f"_keep_{name}") for name in keep),
@@ -194,5 +214,6 @@ def contamination(
             F.size(ids).cast("long").alias("n_items"),
             F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"),
             ((n_hit > 0) & (share * n_hit >= n_words)).alias("contaminated"),
+            F.size(F.array_except(near_ids, ids)).cast("long").alias("n_near_items"),
         )
     )

@@ -124,16 +124,23 @@ def test_contamination_equals_brute_force(spark, docs, texts):
         ids = sorted(str(name) for name in found if name is not None)
         digest = sha256(",".join(ids).encode()).hexdigest()
         want[row.doc_id, len(words), len(hit), len(ids), digest, 0 < len(words) <= 20 * len(hit)] += 1
-    assert Counter(map(tuple, got.collect())) == want
+    assert Counter(tuple(row)[:6] for row in got.collect()) == want
 
 
 def test_near_phrases_are_found(spark):
-    """Index terms a little apart are near matches; the exact phrase is none."""
+    """Edited passages are near matches; the exact phrase is none, nor are scattered words."""
     item = "one two three four five six seven eight nine ten eleven twelve thirteen"
-    docs = spark.createDataFrame([(1, item), (2, item.replace("two", "two more"))], "doc_id long, text string")
-    index = decontamination.build_index(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
-    assert decontamination.phrase_matches(index).count() == 1
-    assert decontamination.proximity_matches(index).select("doc").distinct().count() <= 1
+    edited = [item.replace("two", "two more"), item.replace("six", "6"), item[4:], "so " + item.replace("one", "1")]
+    texts = [item, *edited, item.replace(" ", " and so on and on ")]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    for word in ("one", "unheard"):  # the second is in no document
+        items = spark.createDataFrame([(1, item.replace("one", word))], "item_id long, text string")
+        index = decontamination.build_index(docs, items)
+        assert decontamination.phrase_matches(index).count() == (word == "one")
+        found = {row.doc_id: row.n_near_items for row in decontamination.contamination(docs, items).collect()}
+        assert found == {0: int(word != "one"), 1: 1, 2: 1, 3: 1, 4: 1, 5: 0}
+        near = decontamination.proximity_matches(index).select("doc").distinct().count()
+        assert near == sum(found.values())
 
 
 def test_shards_are_even_and_gapless(docs):
