@@ -1,6 +1,6 @@
 """The operators applied to whole stored tables: functions of a session and a folder.
 
-The folder holds ``documents``, ``benchmark`` and ``pages`` as Parquet. Tokenizer files are
+The folder holds ``documents``, ``benchmark``, ``labels``, ``pages`` and ``embeddings`` as Parquet. Tokenizer files are
 found in the folder that the environment variable TOKENIZER_DIR names.
 """
 
@@ -11,8 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.llm.clustering import cluster_vectors
 from cohortlab.llm.decontamination import contamination
+from cohortlab.llm.filter_audit import audit_filters
 from cohortlab.llm.language import identify, train
+from cohortlab.llm.mixing import mix_sources
 from cohortlab.llm.near_duplicates import near_duplicates
 from cohortlab.llm.packing import pack_documents
 from cohortlab.llm.pages import main_texts
@@ -74,3 +77,23 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences of 1024 tokens."""
     return pack_documents(_read(spark, folder, "documents"), tokenizer_file(), size=1024)
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings in 8 clusters, after 10 rounds of k-means."""
+    return cluster_vectors(_read(spark, folder, "embeddings"), clusters=8, rounds=10)
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of all sources, weighing 5, 2, 1 in turn, takes of every document.
+
+    Documents labelled as good are drawn before others, and those labelled as bad after them.
+    """
+    weight = F.when(F.col("quality") == 1, 2.0).when(F.col("quality") == 0, 0.5).otherwise(1.0)
+    quality = _read(spark, folder, "labels").select("doc_id", weight.alias("weight"))
+    return mix_sources(_read(spark, folder, "documents"), quality)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove of each language, in every order of the filters."""
+    return audit_filters(_read(spark, folder, "documents"), _read(spark, folder, "labels"))
