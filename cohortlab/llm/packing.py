@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 from cohortlab.llm.tokens import TokenEncoder
 from cohortlab.plans.storage import materialize
 
+#: Pieces that a task gathers before it hands them on.
+PIECES_HELD = 2000
+
 
 def pack_histogram(histogram: Mapping[int, int], size: int) -> list[tuple[tuple[int, ...], int]]:
     """Patterns of lengths and how many packs follow each, by shortest-pack-first.
@@ -91,6 +94,17 @@ def pack_documents(
     """
     kind = docs.schema[id_col].dataType.simpleString()
 
+    def described(ids: pa.Array, rows: list[int], pieces: list[tuple], task: int) -> pa.RecordBatch:
+        values = np.array(pieces, dtype=np.int64).reshape(-1, 5)
+        return pa.RecordBatch.from_arrays(
+            [
+                ids.take(pa.array(rows, pa.int64())),
+                *(pa.array(values[:, k]) for k in range(5)),
+                pa.array(np.full(len(rows), task, dtype=np.int64)),
+            ],
+            names=[id_col, "start", "length", "ids_crc32", "doc_tokens", "nth", "task"],
+        )
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, task = TokenEncoder(tokenizer), TaskContext.get().partitionId()
         seen = np.zeros(size + 1, dtype=np.int64)
@@ -106,15 +120,10 @@ def pack_documents(
                         (start, len(piece), zlib.crc32(piece), len(ids), seen[len(piece)])
                     )
                     seen[len(piece)] += 1
-            values = np.array(pieces, dtype=np.int64).reshape(-1, 5)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0).take(pa.array(rows, pa.int64())),
-                    *(pa.array(values[:, k]) for k in range(5)),
-                    pa.array(np.full(len(rows), task, dtype=np.int64)),
-                ],
-                names=[id_col, "start", "length", "ids_crc32", "doc_tokens", "nth", "task"],
-            )
+                if len(pieces) >= PIECES_HELD:
+                    yield described(batch.column(0), rows, pieces, task)
+                    rows, pieces = [], []
+            yield described(batch.column(0), rows, pieces, task)
 
     pieces = materialize(
         docs.select(id_col, text_col).mapInArrow(

@@ -1,8 +1,8 @@
 """Encoding columns of text with a byte-level BPE vocabulary, a batch at a time.
 
 Running text repeats its words, so a batch is cut in front of its spaces by Arrow's
-own string kernels, each distinct word is encoded once and remembered, and the ids
-are put together by position. A byte-level BPE pre-tokenizer never joins text across a
+own string kernels, each distinct word is encoded once, those that come again are
+remembered, and the ids are put together by position. A byte-level BPE pre-tokenizer never joins text across a
 space that a non-space follows, so the result equals encoding the whole text. The few
 texts for which a cut in front of every space is not safe (runs of white space, special
 strings) go to the tokenizer library as they are.
@@ -21,11 +21,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text encoded at once, in bytes; bounds the memory of a task whatever the batch holds.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 1_500_000
 #: Texts longer than this many code points are cut at safe boundaries first.
 PART_CHARS = 500_000
-#: Distinct words remembered by a task before it starts afresh.
-REMEMBERED_WORDS = 600_000
+#: Memory for remembered words before a task starts afresh, and what each takes on top of
+#: its characters and ids.
+REMEMBERED_BYTES = 24_000_000
+WORD_OVERHEAD = 160
 
 #: The library's own split pattern of byte-level vocabularies.
 SPLIT_PATTERN = (
@@ -91,10 +93,18 @@ class TokenEncoder:
         strings = "".join("|" + re.escape(token) for token in sorted(special))
         self.unsafe = f"{_WHITE} {_WHITE}|{_CUT}{strings}"
         self.known: dict[str, bytes] = {}
+        self.held = 0  # bytes that the known words take
 
-    def _encode_word(self, word: str) -> bytes:
+    def _encode_word(self, word: str, times: int) -> bytes:
         ids = array("I", self.words.encode_ordinary(word)).tobytes()
-        self.known[word] = ids
+        if times > 1:
+            size = WORD_OVERHEAD + 4 * len(word) + len(ids)
+            if self.held + size > REMEMBERED_BYTES:
+                self.known.clear()
+                self.held = 0
+            if size <= REMEMBERED_BYTES:
+                self.known[word] = ids
+                self.held += size
         return ids
 
     def _encode_unsafe(self, text: str) -> np.ndarray:
@@ -112,12 +122,10 @@ class TokenEncoder:
         offsets = cut.offsets.to_numpy()
         words = cut.values.slice(offsets[0], offsets[-1] - offsets[0]).dictionary_encode()
         codes = words.indices.to_numpy()
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
         known = self.known
         ids = [
-            found if (found := known.get(word)) is not None else self._encode_word(word)
-            for word in words.dictionary.to_pylist()
+            found if (found := known.get(word)) is not None else self._encode_word(word, times)
+            for word, times in zip(words.dictionary.to_pylist(), np.bincount(codes).tolist())
         ]
         sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
         starts = np.cumsum(sizes) - sizes
