@@ -10,7 +10,7 @@ held-out calibration of the propensity model.
 from __future__ import annotations
 
 import pytest
-from conftest import scale_folder
+from comparisons import scale_folder
 from pyspark.sql import functions as F
 
 from cohortlab.functions.arithmetic import cents

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from conftest import normalized
+from comparisons import normalized
 from fixtures import edge_tables
 from pyspark.sql import functions as F
 

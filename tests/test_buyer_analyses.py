@@ -10,7 +10,7 @@ from fractions import Fraction
 from statistics import median
 
 import pytest
-from conftest import normalized, scale_folder
+from comparisons import normalized, scale_folder
 from test_order_fact import purchase_time, table_rows
 
 from cohortlab.operators.forecast import customer_value_forecast

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import scale_folder
+from comparisons import scale_folder
 
 from cohortlab.plans import jobs
 

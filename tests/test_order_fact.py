@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
-from conftest import normalized, scale_folder
+from comparisons import normalized, scale_folder
 
 from cohortlab.plans import jobs
 from cohortlab.sources.tables import table_path
