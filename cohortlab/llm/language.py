@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 #: What a text without letters is said to be.
 UNDETERMINED = "und"
@@ -177,7 +178,7 @@ def identify(
                 names=[*keep, "lang_pred", "score", "rejected"],
             )
 
-    kinds = ", ".join(f"`{name}` {docs.schema[name].dataType.simpleString()}" for name in keep)
+    found = [StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("rejected", BooleanType())]
     return docs.select(*keep, F.col(text_col).alias("_text")).mapInArrow(
-        predict, f"{kinds}, lang_pred string, score double, rejected boolean"
+        predict, StructType([*(docs.schema[name] for name in keep), *found])
     )

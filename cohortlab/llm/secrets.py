@@ -9,7 +9,7 @@ those meet the expression. A rule from which no trigram follows runs over every
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from re import _constants as kind
 from re import _parser as parser
@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from cohortlab.llm.decontamination import text_key
 from cohortlab.plans.storage import materialize
 
+#: Characters in the parts that a text is cut into to reach a place without counting from its start.
+PART_CHARS = 1000
+
 
 @dataclass(frozen=True)
 class SecretRule:
@@ -112,33 +115,54 @@ def candidates(docs: DataFrame, rules: Sequence[SecretRule], text_col: str = "te
     )
 
 
-def _spans(text: Column, rule: SecretRule, rank: int) -> Column:
-    """(start, rank, end, kind) of the rule's matches, in code points."""
-    found = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
-    checked = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group))
-    gaps = F.split(text, rule.pattern, -1)
-    steps = F.transform(
-        F.arrays_zip(found.alias("found"), F.slice(gaps, 1, F.size(found)).alias("gap")),
-        lambda x: F.struct(F.length(x["gap"]).alias("gap"), F.length(x["found"]).alias("size")),
-    )
-    ends = F.aggregate(
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of ``value``, which is computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element of ``values`` combined with all before it.
+
+    Every pass doubles how far back the elements reach, so a long array takes few passes.
+    """
+    steps = F.filter(F.array(*(F.lit(1 << k) for k in range(31))), lambda step: step < F.size(values))
+    return F.aggregate(
         steps,
-        F.array(F.lit(0)),
-        lambda ends, x: F.concat(ends, F.array(F.element_at(ends, -1) + x["gap"] + x["size"])),
-    )
-    spans = F.transform(
-        F.arrays_zip(
-            F.slice(ends, 2, F.size(found)).alias("end"), found.alias("found"), checked.alias("checked")
-        ),
-        lambda x: F.struct(
-            (x["end"] - F.length(x["found"])).alias("start"),
-            F.lit(rank).alias("rank"),
-            x["end"].alias("end"),
-            F.lit(rule.name).alias("kind"),
-            (F.length(x["checked"]) >= rule.least).alias("kept"),
+        values,
+        lambda done, step: F.transform(
+            done, lambda x, k: F.when(k >= step, combine(x, F.get(done, k - step))).otherwise(x)
         ),
     )
-    return F.filter(spans, lambda x: x["kept"])
+
+
+def _spans(text: Column, rule: SecretRule, rank: int) -> Column:
+    """(start, rank, end, kind) of the rule's matches, in code points."""
+    matches = F.struct(
+        F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)).alias("found"),
+        F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)).alias("checked"),
+        F.split(text, rule.pattern, -1).alias("gaps"),
+    )
+
+    def steps(m: Column) -> Column:
+        return F.transform(m["found"], lambda found, k: F.length(F.get(m["gaps"], k)) + F.length(found))
+
+    def described(m: Column, ends: Column) -> Column:
+        return F.transform(
+            ends,
+            lambda end, k: F.struct(
+                (end - F.length(F.get(m["found"], k))).alias("start"),
+                F.lit(rank).alias("rank"),
+                end.alias("end"),
+                F.lit(rule.name).alias("kind"),
+                (F.length(F.get(m["checked"], k)) >= rule.least).alias("kept"),
+            ),
+        )
+
+    def spans(m: Column) -> Column:
+        ends = _bound(steps(m), lambda sizes: _running(sizes, lambda x, before: x + before))
+        return _bound(ends, lambda ends: described(m, ends))
+
+    return F.filter(_bound(matches, spans), lambda x: x["kept"])
 
 
 def _joined(spans: Column) -> Column:
@@ -195,6 +219,20 @@ def secret_spans(
     )
 
 
+def _between(parts: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` to ``end`` of a text given in ``parts``; only those parts
+    are looked at."""
+    first = F.floor(start / PART_CHARS).cast("int")
+    held = F.slice(parts, first + 1, F.ceil(end / PART_CHARS).cast("int") - first)
+    return F.when(end > start, F.substring(F.array_join(held, ""), start - first * PART_CHARS + 1, end - start)).otherwise("")
+
+
+def _up_to(span: Column, k: Column, m: Column, mask: str) -> Column:
+    """The text since earlier spans and a mask, or nothing if ``span`` overlaps with them."""
+    done = F.when(k > 0, F.get(m["covered"], k - 1)).otherwise(0)
+    return F.when(span["start"] < done, "").otherwise(F.concat(_between(m["parts"], done, span["start"]), F.lit(mask)))
+
+
 def mask_secrets(
     docs: DataFrame,
     more_rules: Sequence[SecretRule] = MORE_RULES,
@@ -208,21 +246,13 @@ def mask_secrets(
     """
     rules = (*BASE_RULES, *more_rules)
     spans = F.array_sort(F.concat(*(f"_spans_{rule.name}" for rule in rules)))
-    text = F.col("_text")
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-
-    def replace(so_far: Column, span: Column) -> Column:
-        before = F.substring(text, so_far["at"] + 1, span["start"] - so_far["at"])
-        return F.struct(
-            F.greatest(so_far["at"], span["end"]).alias("at"),
-            F.when(span["start"] < so_far["at"], so_far["done"])
-            .otherwise(F.concat(so_far["done"], before, F.lit(mask)))
-            .alias("done"),
-        )
-
-    masked = F.aggregate(
-        "_spans", start, replace,
-        lambda end: F.concat(end["done"], F.substring(text, end["at"] + 1, F.length(text))),
+    covered = _running(F.transform("_spans", lambda x: x["end"]), F.greatest)
+    masked = _bound(
+        F.struct(covered.alias("covered"), F.regexp_extract_all("_text", F.lit(f"(?s).{{1,{PART_CHARS}}}"), F.lit(0)).alias("parts")),
+        lambda m: F.concat(
+            F.array_join(F.transform("_spans", lambda span, k: _up_to(span, k, m, mask)), ""),
+            _between(m["parts"], F.element_at(m["covered"], -1), F.length("_text")),
+        ),
     )
     rows = _found(docs, rules, docs.columns, text_col).withColumn("_spans", spans)
     kept = F.col(f"_keep_{text_col}")

@@ -97,14 +97,13 @@ class TokenEncoder:
 
     def _encode_word(self, word: str, times: int) -> bytes:
         ids = array("I", self.words.encode_ordinary(word)).tobytes()
-        if times > 1:
-            size = WORD_OVERHEAD + 4 * len(word) + len(ids)
+        size = WORD_OVERHEAD + 4 * len(word) + len(ids)
+        if times > 1 and size <= REMEMBERED_BYTES:
             if self.held + size > REMEMBERED_BYTES:
                 self.known.clear()
                 self.held = 0
-            if size <= REMEMBERED_BYTES:
-                self.known[word] = ids
-                self.held += size
+            self.known[word] = ids
+            self.held += size
         return ids
 
     def _encode_unsafe(self, text: str) -> np.ndarray:

@@ -70,6 +70,14 @@ def test_a_long_text_between_short_ones_keeps_its_neighbours(tokenizer):
     assert encoder.counts(pa.array(texts)).tolist() == [len(ids) for ids in want]
 
 
+def test_remembered_words_are_bounded(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 2000)
+    encoder = tokens.TokenEncoder(tokenizer)
+    text = " ".join(f"word{k} word{k}" for k in range(300)) + " " + "long" * 2000 + " " + "long" * 2000
+    assert next(encoder.ids(pa.array([text]))).tolist() == encoded(tokenizer, text)
+    assert 0 < len(encoder.known) < 20 and encoder.held <= 2000
+
+
 def test_pieces_fill_sequences_without_gap(docs, tokenizer):
     packed = packing.pack_documents(docs, tokenizer, size=128).collect()
     sequences = defaultdict(list)
@@ -175,21 +183,30 @@ FAKE_SECRETS = [
 
 
 def test_secret_spans_and_masks(spark):
-    rows = [*enumerate([*FAKE_SECRETS, "nothing here", "", None])]
+    many = " é ".join(f"{k:032x} token=abcdefgh{k}" for k in range(500))  # more than a part holds
+    rows = [*enumerate([*FAKE_SECRETS, "nothing here", "", None, many, FAKE_SECRETS[3] + FAKE_SECRETS[1]])]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     rules = [(r.name, re.compile(r.pattern, re.A), r.group, r.least) for r in (*secrets.BASE_RULES, *secrets.MORE_RULES)]
+    masked = {row.doc_id: row.text for row in secrets.mask_secrets(docs).collect()}
     for row in secrets.secret_spans(docs).collect():
+        text = dict(rows)[row.doc_id]
         found = sorted(
             (m.start(), rank, m.end(), name)
             for rank, (name, pattern, group, least) in enumerate(rules)
-            for m in pattern.finditer(dict(rows)[row.doc_id] or "")
+            for m in pattern.finditer(text or "")
             if len(m[group]) >= least
         )
         assert row.spans == ",".join(f"{name}:{start}:{end}" for start, _, end, name in found)
-    masked = {row.doc_id: row.text for row in secrets.mask_secrets(docs).collect()}
+        base = [span for span in found if span[1] < 3]
+        assert (row.n_assign, row.n_access, row.n_hex) == tuple(sum(span[1] == k for span in base) for k in range(3))
+        assert row.base_sha256 == sha256(",".join(f"{name}:{start}:{end}" for start, _, end, name in base).encode()).hexdigest()
+        want, done = "", 0
+        for start, _, end, _ in found:
+            if start >= done:
+                want += text[done:start] + "[secret]"
+            done = max(done, end)
+        assert masked[row.doc_id] == (want + text[done:] if found else text)
     assert masked[0] == '[secret]" and token=ab, token=secret: abcdefghij'
-    assert masked[1] == "é [secret] AKIA12 [secret]" and masked[3] == "[secret]"
-    assert [masked[k] for k in (4, 5, 6)] == ["nothing here", "", None]
 
 
 def test_trigram_queries():
