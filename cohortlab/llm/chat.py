@@ -160,12 +160,14 @@ def read_conversations(trees: DataFrame, tokenizer: str, id_col: str = "conv_id"
         for batch in batches:
             for tree in batch.to_pylist():
                 ids, rows = tree["input_ids"], []
+                # Each node is read once, however many conversations share it.
+                texts = [decode(ids[node["start"] : node["end"]]) for node in tree["nodes"]]
+                losses = [(node["loss"] or {"start": 0, "end": 0}) for node in tree["nodes"]]
+                learnable = [restore(decode(ids[loss["start"] : loss["end"]])) for loss in losses]
                 for conversation in tree["conversations"]:
-                    nodes = [tree["nodes"][k] for k in conversation["path"]]
-                    text = "".join(decode(ids[node["start"] : node["end"]]) for node in nodes)
+                    text = "".join(texts[k] for k in conversation["path"])
                     turns = [(restore(t[1]), restore(t[2])) for t in _TURN.finditer(text)]
-                    losses = (node["loss"] for node in nodes if node["loss"])
-                    learnt = "".join(restore(decode(ids[loss["start"] : loss["end"]])) for loss in losses)
+                    learnt = "".join(learnable[k] for k in conversation["path"])
                     said = "".join(f"{role}\n{words}\n" for role, words in turns)
                     rows.append(
                         (conversation["id"], len(turns), _digest(said), len(learnt), _digest(learnt), len(text))

@@ -2,9 +2,10 @@
 
 Every site repeats its own menus, footers and adverts. One pass hashes the subtree of each
 element; Spark counts on how many different pages of a host each subtree occurs, and those
-on many pages are deleted before the text is taken. Inside an article, only what has no
-headings or paragraphs can go for being repeated (share boxes, notices), and copies of an
-article count once, so that it is not taken for a template itself.
+on many pages are deleted before the text is taken. Inside an article, only what stands in most
+of the host's articles goes (share boxes, notices, with or without paragraphs); a list or table
+that some articles share is theirs. Copies of an article count once, so that it is not taken for
+a template itself.
 
 What a page marks as a menu, form, advert and so on goes too, so hosts with few pages come
 out clean as well. A mere word in a name never hides an article or its prose.
@@ -27,6 +28,8 @@ from cohortlab.plans.storage import materialize
 
 #: A subtree on so many different pages of a host belongs to the site's template.
 TEMPLATE_PAGES = 10
+#: Inside articles it must also stand in at least this share of the host's different articles.
+TEMPLATE_SHARE = 0.5
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*>
@@ -56,13 +59,13 @@ ASIDE_WORDS = frozenset(
     "masthead menu modal nav navbar navigation newsletter notice notices popup promo related "
     "search share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
-#: Names made of these, and of words for layout, are given to what is no part of an article
-#: even where it has paragraphs or articles of its own.
-APART_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertisements comment comments disqus related sidebar "
-    "sponsor sponsored".split()
+#: Names made of these, and of words for layout or readers, are given to what is no part of an
+#: article even where it has paragraphs or articles of its own.
+APART_WORDS = ASIDE_WORDS - frozenset("complementary contentinfo dialog footer form menu nav navbar navigation search".split())
+LAYOUT_WORDS = frozenset(
+    "area articles body box container content customer inner item list posts reader readers section user users "
+    "visitor wrap wrapper".split()
 )
-LAYOUT_WORDS = frozenset("area articles body box container content inner item list posts section wrap wrapper".split())
 
 
 class Aside(IntEnum):
@@ -112,9 +115,8 @@ def _aside(tag: str, attributes: str, in_main: bool) -> Aside:
             if ASIDE_WORDS.isdisjoint(words):
                 continue
             found = max(found, Aside.HINT)
-            # Within an article, an id often repeats the heading of its section.
-            heading = in_main and match[1].lower() == "id"
-            if words[0] in APART_WORDS and APART_WORDS | LAYOUT_WORDS >= {*words} and not heading:
+            # A paragraph or heading of an article may be called a notice and yet be part of it.
+            if APART_WORDS | LAYOUT_WORDS >= {*words} and not (in_main and tag in PROSE):
                 found = Aside.NAME
     return found
 
@@ -196,13 +198,13 @@ def parse(html: str) -> tuple[list[str | None], list[Subtree]]:
 def main_text(html: str | None, template: Collection[int] = ()) -> str:
     """The text of the article (or of the page, if it marks none), one line for each block.
 
-    ``template`` has the digests of subtrees to delete. White space within a block becomes
+    ``template`` has the keys of subtrees to delete. White space within a block becomes
     one blank.
     """
     pieces, subtrees = parse(html or "")
     text, scoped = _shown_text(pieces, subtrees, template, Aside.NAME)
-    if not scoped and any(s.tag in MAIN for s in subtrees):
-        # Every article is set apart by a name; one of them may be the page's own all the same.
+    if not (scoped and text) and any(s.tag in MAIN for s in subtrees):
+        # All articles, or all parts of one, are set apart by a name; they may be the page's own all the same.
         text = max(text, _shown_text(pieces, subtrees, template, Aside.TAG)[0], key=len)
     return text
 
@@ -219,7 +221,7 @@ def _shown_text(
     for subtree in subtrees:
         content = subtree.holds_main or (subtree.in_main and subtree.holds_prose)
         aside = subtree.aside >= least or (subtree.aside and not content)
-        if aside or (subtree.digest in template and _may_be_template(subtree)):
+        if aside or (_template_key(subtree) in template and _may_be_template(subtree)):
             shown[subtree.start : subtree.end] = [False] * (subtree.end - subtree.start)
     scopes = [s for s in subtrees if s.tag in MAIN and shown[s.end - 1]]  # its own last piece
     if scopes:
@@ -240,37 +242,45 @@ def _shown_text(
 
 
 def _may_be_template(subtree: Subtree) -> bool:
-    """Regions of a page; list items, table cells and inline elements go with theirs."""
+    """Regions of a page; paragraphs, list items, table cells and inline elements go with theirs."""
     part = subtree.tag in PROSE or subtree.tag in OPEN_ENDED or subtree.tag in INLINE
-    return not (subtree.holds_main or part or (subtree.in_main and subtree.holds_prose))
+    return not (subtree.holds_main or part)
 
 
-def _template_candidates(html: str, page: int) -> set[tuple[int, int]]:
-    """(digest, place) of each subtree that may be template; its place is the page, or the
-    digest of the outermost article around it."""
+def _template_key(subtree: Subtree) -> int:
+    """A subtree inside an article is counted apart from the same one elsewhere."""
+    return ~subtree.digest if subtree.in_main else subtree.digest
+
+
+def _template_candidates(html: str, page: int) -> set[tuple[int | None, int, bool]]:
+    """(key, place, inside) of each subtree that may be template: its place is the page, or the
+    digest of the outermost article that it is inside of. Each such article is listed with the
+    key None."""
     found, article = set(), None
     for subtree in reversed(parse(html)[1]):  # parents come before their children
         if subtree.tag in MAIN and (article is None or subtree.start < article.start):
             article = subtree
+            found.add((None, article.digest, True))
         if _may_be_template(subtree):
-            found.add((subtree.digest, article.digest if subtree.in_main else page))
+            place = article.digest if subtree.in_main else page
+            found.add((_template_key(subtree), place, subtree.in_main))
     return found
 
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows, digests, places = [], [], []
+        rows, found = [], []
         for row, (page, html) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())):
-            for digest, place in _template_candidates(html or "", page):
-                rows.append(row)
-                digests.append(digest)
-                places.append(place)
+            candidates = _template_candidates(html or "", page)
+            rows += [row] * len(candidates)
+            found += candidates
+        keys, places, inside = zip(*found) if found else ((), (), ())
         yield pa.RecordBatch.from_arrays(
             [
                 *(c.take(pa.array(rows, pa.int64())) for c in batch.columns[:2]),
-                pa.array(digests, pa.int64()), pa.array(places, pa.int64()),
+                pa.array(keys, pa.int64()), pa.array(places, pa.int64()), pa.array(inside, pa.bool_()),
             ],
-            names=["host", "page", "subtree", "place"],
+            names=["host", "page", "subtree", "place", "inside"],
         )
 
 
@@ -280,12 +290,14 @@ def main_texts(
     url_col: str = "url",
     html_col: str = "html",
     template_pages: int = TEMPLATE_PAGES,
+    template_share: float = TEMPLATE_SHARE,
 ) -> DataFrame:
     """The ``keep`` columns, ``text`` and ``n_chars`` (code points) for each row of ``pages``.
 
-    Pages with equal html, and equal articles, count once towards a template. Null or empty html gives an empty
-    text; pages without a readable host share one. Repeated rows are kept, and columns not
-    named are ignored.
+    A part of a site's pages that stands on ``template_pages`` of them is template; inside
+    articles it must also stand in the share ``template_share`` of the site's articles. Pages with
+    equal html, and equal articles, count once. Null or empty html gives an empty text; pages
+    without a readable host share one. Repeated rows are kept, and columns not named are ignored.
     """
     host = F.lower(F.regexp_extract(F.coalesce(url_col, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     keyed = pages.select(
@@ -294,12 +306,15 @@ def main_texts(
         F.col(html_col).alias("html"),
     )  # if two pages ever share a number, each is merely offered the other's template too
     subtrees = materialize(
-        keyed.select("host", "page", "html").mapInArrow(_subtrees, "host long, page long, subtree long, place long")
+        keyed.select("host", "page", "html").mapInArrow(_subtrees, "host long, page long, subtree long, place long, inside boolean")
     )
     distinct = subtrees.distinct()
+    places = distinct.groupBy("host", "subtree", "inside").agg(F.count_distinct("place").alias("n"))
+    articles = places.where("subtree IS NULL").select("host", F.col("n").alias("articles"))
     template = (
-        distinct.groupBy("host", "subtree").agg(F.count_distinct("place").alias("n"))
-        .where(F.col("n") >= template_pages).drop("n")
+        places.where("subtree IS NOT NULL").where(F.col("n") >= template_pages).join(articles, "host", "left")
+        .where(~F.col("inside") | (F.col("n") >= template_share * F.col("articles")))
+        .select("host", "subtree")
     )
     by_page = (
         distinct.join(template, ["host", "subtree"])

@@ -307,6 +307,37 @@ def test_names_do_not_hide_the_article(html):
     assert pages.main_text(f"<body><nav>Menu</nav>{html.format(prose)}</body>") == "Results\nSome were found."
 
 
+@pytest.mark.parametrize(
+    "box",
+    ['<section id="comments"><p>{}</p></section>', '<div class="user-comments"><h3>{}</h3><p>{}</p></div>']
+    + [f'<div class="{name}"><p>{{}}</p></div>' for name in ("cookie-notice", "promo", "banner", "newsletter", "widget box")],
+)
+def test_named_boxes_with_prose_leave_the_article(box):
+    html = f"<body><main><h1>Title</h1><p>Text.</p>{box.replace('{}', 'Not part of it.')}<p>More.</p></main></body>"
+    assert pages.main_text(html) == "Title\nText.\nMore."
+
+
+def test_pages_are_taken_apart_as_they_were_put_together(spark):
+    """Made-up sites: nameless boxes, menus and footers around and inside of known articles."""
+    picks = random.Random(12)
+    rows, want = [], {}
+    for k in range(120):
+        site = k % 3
+        box = f"<div><h3>Letters of {site}</h3><p>Write to us.</p></div>"
+        shared = [f"<ul><li>flour {n}<li>salt</ul>" for n in range(3)]  # each in a third of the articles
+        parts = [(f"<p>{{}} &lt;{k}&gt; <b>w{n}</b>\n x</p>", f"{{}} <{k}> w{n} x") for n in range(picks.randrange(1, 6))]
+        chosen = picks.randrange(3)
+        inside = [(shared[chosen], f"flour {chosen}\nsalt"), *((a.format("é"), b.format("é")) for a, b in parts)]
+        picks.shuffle(inside)
+        body = [html for html, _ in inside]
+        body.insert(picks.randrange(len(body) + 1), box)
+        html = f"<html><body><div><a>Home {site}</a></div><article>{''.join(body)}</article><div>(c) {site}</div></body></html>"
+        rows.append((k, f"https://site{site}.example/{k}", html))
+        want[k] = "\n".join(text for _, text in inside)
+    table = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)
+    assert {row.page_id: row.text for row in pages.main_texts(table).collect()} == want
+
+
 def test_repeated_boxes_leave_the_article(spark):
     """Only their count tells the box; a much copied article keeps its own parts."""
     box = "<div>Tell <i>your</i> friends</div>"
