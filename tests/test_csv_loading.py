@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+from itertools import product
+
+import pytest
+
 from cohortlab.plans.batch import load_and_profile
-from cohortlab.sources.files import load_raw_tables
+from cohortlab.sources.files import load_raw_tables, read_csv, read_input
 
 REVIEWS = (
     '﻿"order_id","review_score","review_id","review_comment_title"\r\n'
@@ -55,3 +60,33 @@ def test_profile_of_loaded_columns(spark, scratch_dir):
     assert found["price"] == (2, 2, "9.50", "10.00")
     assert found["order_id"] == (2, 2, "B", "b")
     assert found["seller_id"] == (2, 0, None, None)
+
+
+@pytest.mark.parametrize("end", ["\r\n", "\n"])
+def test_every_field_of_a_multiline_file_keeps_its_value(spark, scratch_dir, end):
+    """All pairs of awkward values, in the last column too, and each of them as the file's end."""
+    values = [None, "", "NA", " a ", "x\r\ny", "line\n", "a,b", 'say ""', "\u00e9\U0001f600", "z\r"]
+    for last in values:
+        rows = [*product(values, values), ("end", last)]
+        quoted = [",".join("" if v is None else '"' + v.replace('"', '""') + '"' for v in row) for row in rows]
+        path = write(f"{scratch_dir}/{values.index(last)}.csv", end.join(['"one","two"', *quoted, ""]))
+        assert sorted(map(tuple, read_csv(spark, path, multiline=True).collect()), key=str) == sorted(rows, key=str)
+
+
+@pytest.mark.parametrize("end", ["\r\n", "\n"])
+def test_unquoted_files(spark, scratch_dir, end):
+    lines = ["reason,cost,id,n", "late,1.5,007,-3", '"",20.25,7,', ",,,12", 'a b,-0.125,1e3,""', ""]
+    text = end.join(lines)
+    rows = read_csv(spark, write(f"{scratch_dir}/a.csv", text), multiline=True).collect()
+    assert [tuple(row) for row in rows] == [("late", "1.5", "007", "-3"), ("", "20.25", "7", None), (None, None, None, "12"), ("a b", "-0.125", "1e3", "")]
+    typed = read_input(spark, "returns", write(f"{scratch_dir}/b.csv", text.replace('""' + end, end)))
+    assert typed.dtypes == [("reason", "string"), ("cost", "decimal(21,3)"), ("id", "string"), ("n", "bigint")]
+    assert sorted((row.n, row.cost) for row in typed.where("n IS NOT NULL").collect()) == [(-3, Decimal("1.5")), (12, None)]
+
+
+def test_types_fit_all_values(spark, scratch_dir):
+    """A single odd value, however late it comes, keeps the column text."""
+    lines = ["a,b,c,d"] + [f"{k},{k}.5,{k}," for k in range(1, 3000)] + ["9" * 18 + ",1,00,", ""]
+    typed = read_input(spark, "returns", write(f"{scratch_dir}/a.csv", "\n".join(lines)))
+    assert typed.dtypes == [("a", "bigint"), ("b", "decimal(19,1)"), ("c", "string"), ("d", "string")]
+    assert typed.agg({"a": "max"}).first()[0] == int("9" * 18)
