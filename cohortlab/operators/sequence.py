@@ -12,7 +12,8 @@ holds a large share of the rows, that task holds them all. Instead:
    count, not the data) carries each continuing group's row offset and last
    values forward; it is small enough to broadcast by construction.
 
-The same operator gives a global rank (no group) and exact order statistics.
+The same operator gives a global rank (no group). Exact quantiles need no order at all; they
+are found by counting (``exact_quantile_edges``).
 """
 
 from __future__ import annotations
@@ -98,7 +99,7 @@ def sequence_numbers(
 
 
 def exact_quantile_edges(
-    df: DataFrame, values: dict[str, Column], q: int
+    df: DataFrame, values: dict[str, Column], q: int, bins: int = 20_000
 ) -> dict[str, list[float | None]]:
     """The ``q - 1`` exact quantile edges at ``k / q`` of each named value column.
 
@@ -108,48 +109,46 @@ def exact_quantile_edges(
     comparisons against the edges are exact. NULLs are ignored; a column with no value
     gets None edges.
 
-    Rows are counted per distinct value, and the counts are range-partitioned and stored.
-    One total per slice tells which slices hold the wanted positions, and only those are
-    numbered. The slice totals and the edges are all that reaches the driver.
+    Nothing is sorted. Rows are counted in at most ``bins`` equal parts of each column's range,
+    and only the parts that hold wanted positions are divided again, until a part is a
+    single value. That takes a pass for every factor of ``bins`` in the range, whatever the
+    number of rows. ``df`` is read in each pass and should be stored.
     """
-    named = [F.struct(F.lit(n).alias("name"), c.cast("long").alias("v")) for n, c in values.items()]
-    counts = materialize(
-        df.select(F.inline(F.array(*named)))
-        .where(F.col("v").isNotNull())
-        .groupBy("name", "v")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .repartitionByRange("name", "v")
-        .withColumn(_SLICE, F.spark_partition_id())
-    )
-    slices: dict[str, list[tuple[int, int]]] = {name: [] for name in values}
-    for row in counts.groupBy("name", _SLICE).agg(F.sum("n").alias("n")).collect():
-        slices[row["name"]].append((row[_SLICE], row["n"]))
-    totals = {name: sum(n for _, n in held) for name, held in slices.items()}
-    positions = {
-        name: [divmod((total - 1) * k, q) for k in range(1, q)] for name, total in totals.items() if total
-    }
-    wanted = []  # (name, slice, rows before the slice, position)
-    for name, places in positions.items():
-        needed = {i for i, _ in places} | {min(i + 1, totals[name] - 1) for i, _ in places}
-        before = 0
-        for number, n in sorted(slices[name]):
-            wanted += [(name, number, before, i) for i in needed if before <= i < before + n]
-            before += n
-    if not wanted:
-        return {name: [None] * (q - 1) for name in values}
-    asked = df.sparkSession.createDataFrame(wanted, f"name string, {_SLICE} int, before long, position long")
-    upto = F.sum("n").over(Window.partitionBy("name", _SLICE).orderBy("v"))
-    found = (
-        counts.join(F.broadcast(asked.select("name", _SLICE).distinct()), ["name", _SLICE], "left_semi")
-        .withColumn("upto", upto)
-        .join(F.broadcast(asked), ["name", _SLICE])  # two rows for each edge, at most
-        .where("before + upto > position AND before + upto - n <= position")
-    )
-    at = {(row["name"], row["position"]): row["v"] for row in found.collect()}
-    edges: dict[str, list[float | None]] = {}
-    for name, total in totals.items():
-        edges[name] = [None] * (q - 1) if not total else [
-            at[name, i] + (at[name, min(i + 1, total - 1)] - at[name, i]) * rest / q
-            for i, rest in positions[name]
+    columns = [F.col(f"_{k}") for k in range(len(values))]
+    rows = df.select(*(c.cast("long").alias(f"_{k}") for k, c in enumerate(values.values())))
+    ends = rows.agg(*(f(c) for c in columns for f in (F.count, F.min, F.max))).first()
+    totals = {name: ends[3 * k] for k, name in enumerate(values)}
+    wanted = {  # positions of each column, and the part of its range in which each one lies
+        (k, i): (ends[3 * k + 1], ends[3 * k + 2] - ends[3 * k + 1] + 1, 0)
+        for k, total in enumerate(totals.values()) if total
+        for cut in range(1, q)
+        for i in {(total - 1) * cut // q, min((total - 1) * cut // q + 1, total - 1)}
+    }  # (lowest value, number of values, rows before)
+    while parts := sorted({(k, *part) for (k, _), part in wanted.items() if part[1] > 1}):
+        widths = [-(-size // bins) for _, _, size, _ in parts]
+        found = [
+            F.when(
+                columns[k].between(low, low + size - 1),
+                F.struct(F.lit(n).alias("part"), F.call_function("div", columns[k] - low, F.lit(width)).alias("bin")),
+            )
+            for n, ((k, low, size, _), width) in enumerate(zip(parts, widths))
         ]
+        counted = rows.select(F.inline(F.array_compact(F.array(*found)))).groupBy("part", "bin").count()
+        held: dict[int, list[tuple[int, int]]] = {n: [] for n in range(len(parts))}
+        for part, number, count in counted.collect():
+            held[part].append((number, count))
+        for n, ((k, low, size, before), width) in enumerate(zip(parts, widths)):
+            inside = [key for key, part in wanted.items() if key[0] == k and part == (low, size, before)]
+            for number, count in sorted(held[n]):
+                for key in inside:
+                    if before <= key[1] < before + count:
+                        wanted[key] = (low + number * width, min(width, size - number * width), before)
+                before += count
+    edges: dict[str, list[float | None]] = {}
+    for k, (name, total) in enumerate(totals.items()):
+        edges[name] = [None] * (q - 1)
+        for cut in range(1, q if total else 1):
+            i, rest = divmod((total - 1) * cut, q)
+            low, high = wanted[k, i][0], wanted[k, min(i + 1, total - 1)][0]
+            edges[name][cut - 1] = low + (high - low) * rest / q
     return edges
