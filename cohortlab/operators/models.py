@@ -30,7 +30,10 @@ PAYMENT_KINDS = ("credit_card", "bank_slip", "voucher", "debit_card")
 
 
 def rfm_kmeans_clusters(valid: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 30) -> DataFrame:
-    """Each person with a parsed time and spend, assigned to one of ``k`` clusters."""
+    """Each person with a parsed time and spend, assigned to one of ``k`` clusters.
+
+    Persons who are all alike are one cluster; without persons there are no rows.
+    """
     metrics = person_metrics(valid).where(F.col("recency_days").isNotNull())
     features = materialize(
         metrics.select(
@@ -43,6 +46,8 @@ def rfm_kmeans_clusters(valid: DataFrame, k: int = 4, seed: int = 7, max_iter: i
             F.log1p(F.col("monetary").cast("double")).alias("log_monetary"),
         )
     )
+    if features.select("log_recency", "log_frequency", "log_monetary").distinct().limit(2).count() < 2:
+        return features.select(PERSON, "recency_days", "frequency", "monetary", F.lit(0).alias("cluster"))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(
@@ -134,10 +139,17 @@ def repeat_probability(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def repeat_purchase_propensity(valid: DataFrame, min_days: int = 180) -> DataFrame:
-    """Chance of a second purchase for every one-time buyer, learnt from mature persons."""
+    """Chance of a second purchase for every one-time buyer, learnt from mature persons.
+
+    If no person is mature, or all of them or none returned, there is nothing to learn from.
+    Everybody then gets the share of mature persons who returned, or NULL if nobody is mature.
+    """
     features = materialize(first_order_features(valid, min_days))
-    model = fit_propensity(features.where(F.col("mature")))
+    mature = features.where(F.col("mature"))
+    known = mature.agg(F.min("label").alias("least"), F.max("label").alias("most")).first()
     one_time = features.where(F.col("label") == 0)
-    return repeat_probability(model, one_time).select(
-        PERSON, "first_order_date", "repeat_probability"
-    )
+    if known["least"] == known["most"]:
+        scored = one_time.withColumn("repeat_probability", F.lit(known["least"]).cast("double"))
+    else:
+        scored = repeat_probability(fit_propensity(mature), one_time)
+    return scored.select(PERSON, "first_order_date", "repeat_probability")

@@ -156,29 +156,39 @@ def revenue_trend(monthly: DataFrame, exclude_months: Iterable[str] = ()) -> Dat
 def monthly_new_vs_repeat_revenue(valid: DataFrame) -> DataFrame:
     """Each month's orders and revenue split into persons' first and repeat orders.
 
-    One aggregate gives each person's first order, another each month's totals; repeat
-    orders are the difference, so orders never meet persons in a join.
+    Orders are summed per person and month, and a person's months are gathered into one row
+    that also tells the first order, so the orders are read once and meet nothing in a join.
     """
     key = purchase_order_key(F.col(TS), F.col("order_id"))
-    earliest = F.min_by(F.struct(TS, "order_revenue"), key).alias("first")
-
-    def monthly(orders: DataFrame, kind: str) -> DataFrame:
-        return orders.groupBy(month_label(F.col(TS)).alias("order_month")).agg(
-            F.count(F.lit(1)).alias(f"{kind}_orders"),
-            F.count("order_revenue").alias(f"{kind}_priced"),
-            F.sum("order_revenue").alias(f"{kind}_sum"),
+    monthly = valid.groupBy(PERSON, month_label(F.col(TS)).alias("order_month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count("order_revenue").alias("priced"),
+        F.sum("order_revenue").alias("spent"),
+        F.min(F.struct(key.alias("key"), "order_revenue")).alias("earliest"),
+    )
+    persons = monthly.groupBy(PERSON).agg(
+        F.min("earliest.key").alias("first"), F.collect_list(F.struct(*monthly.columns[1:])).alias("months")
+    )
+    began = F.col("earliest.key") == F.col("first")
+    revenue = F.col("earliest.order_revenue")
+    months = (
+        persons.select("first", F.inline("months"))
+        .groupBy("order_month")
+        .agg(
+            F.count_if(began).alias("first_orders"),
+            (F.sum("orders") - F.count_if(began)).alias("repeat_orders"),
+            F.sum(F.when(began, revenue)).alias("first_sum"),
+            F.sum("spent").alias("all_sum"),
+            (F.sum("priced") - F.count(F.when(began, revenue))).alias("repeat_priced"),
         )
-
-    firsts = monthly(valid.groupBy(PERSON).agg(earliest).select("first.*"), "first")
-    first_orders, first_priced = (F.coalesce(c, F.lit(0)) for c in ("first_orders", "first_priced"))
+    )
     rest = F.col("all_sum") - F.coalesce("first_sum", F.lit(0))
-    together = monthly(valid, "all").withColumnRenamed("order_month", "month")
-    months = together.join(firsts, F.col("month").eqNullSafe(F.col("order_month")), "left").select(
-        F.col("month").alias("order_month"),
-        first_orders.alias("first_orders"),
-        (F.col("all_orders") - first_orders).alias("repeat_orders"),
+    months = months.select(
+        "order_month",
+        "first_orders",
+        "repeat_orders",
         F.col("first_sum").cast(MONEY_SUM).alias("first_revenue"),
-        F.when(F.col("all_priced") > first_priced, rest).cast(MONEY_SUM).alias("repeat_revenue"),
+        F.when(F.col("repeat_priced") > 0, rest).cast(MONEY_SUM).alias("repeat_revenue"),
     )
     both = F.coalesce(cents(F.col("first_revenue")), F.lit(0)) + F.coalesce(
         cents(F.col("repeat_revenue")), F.lit(0)

@@ -3,14 +3,18 @@
 The stored master is partitioned into hash buckets of ``order_id``, as many as its size
 asks for when it is first stored, so a bucket has about the same size in a small and in a
 large table. Merging a batch builds master rows for the batch's orders only (their
-rollups come from the batch's own items, payments and reviews), then rewrites just
-the buckets those orders fall in: each touched bucket is read, stripped of the
-replaced orders, extended with the new rows, materialised and written back with a
-dynamic partition overwrite. Merging the same batch twice gives the same table.
+rollups come from the batch's own items, payments and reviews) and compares them with the
+stored ones. Only buckets with new or changed orders are rewritten: each is read, stripped of
+the replaced orders, extended with the new rows, materialised and written back with a
+dynamic partition overwrite. Merging the same batch twice changes nothing.
+
+The months that a merge affects are stored before it, and removed from that list when the
+report has been restated. So a run that stops in between is made good by the next one.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +24,12 @@ from cohortlab.operators.customers import TS
 from cohortlab.plans.storage import materialize
 from cohortlab.sources.tables import OrderTables
 
-# Each bucket's path also names the number of buckets, so a merge finds the layout in use.
+# Columns that say in which bucket, of how many, a row is stored.
 LAYOUT = ("buckets", "bucket")
+STORED_SCHEMA = f"{master.MASTER_SCHEMA}, buckets int, bucket int"
+REPORT_SCHEMA = (
+    "order_month string, total_orders bigint, unique_customers bigint, total_revenue double, avg_order_value double"
+)
 
 
 def _in_buckets(rows: DataFrame, buckets: int) -> DataFrame:
@@ -42,39 +50,57 @@ def store_bucketed_master(
     return read_master(tables.shop_orders.sparkSession, path)
 
 
+def _read_buckets(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(STORED_SCHEMA).parquet(path)
+
+
 def read_master(spark: SparkSession, path: str) -> DataFrame:
     """The stored master in its consolidated columns."""
-    return spark.read.parquet(path).select(*master.MASTER_COLUMNS)
+    return _read_buckets(spark, path).select(*master.MASTER_COLUMNS)
 
 
-def merge_orders(batch: OrderTables, path: str) -> tuple[DataFrame, DataFrame]:
-    """Merge ``batch`` into the stored master at ``path``; return the old and the new rows.
+def batch_changes(batch: OrderTables, path: str) -> DataFrame:
+    """(new, old) for each order of ``batch`` that the master at ``path`` lacks or has otherwise.
 
-    An order in the batch replaces its stored row; new orders are added; orders
-    absent from the batch stay. The first returned frame holds the stored rows that were
-    replaced, as they were before the merge, the second the batch's own rows (both
-    materialised).
+    Both are whole master rows; ``old`` is NULL for a new order.
     """
-    master_table = batch.shop_orders.sparkSession.read.parquet(path)
-    buckets = master_table.select("buckets").first()[0]
-    new_rows = materialize(_in_buckets(master.orders_master(batch), buckets))
-    touched = [r[0] for r in new_rows.select("bucket").distinct().collect()]
-    stored = master_table.where(F.col("bucket").isin(touched))
-    replaced = materialize(stored.join(new_rows.select("order_id"), "order_id", "left_semi"))
-    kept = stored.join(new_rows.select("order_id"), "order_id", "left_anti")
-    merged = materialize(kept.unionByName(new_rows))
+    stored = _read_buckets(batch.shop_orders.sparkSession, path)
+    layout = stored.select("buckets").first()  # a master without orders has one bucket
+    rows = materialize(_in_buckets(master.orders_master(batch), layout[0] if layout else 1))
+    touched = [row[0] for row in rows.select("bucket").distinct().collect()]
+    old = stored.where(F.col("bucket").isin(touched)).select(
+        F.col("order_id").alias("old_id"), F.struct(*master.MASTER_COLUMNS, *LAYOUT).alias("old")
+    )
+    return materialize(
+        rows.select("order_id", F.struct(*master.MASTER_COLUMNS, *LAYOUT).alias("new"))
+        .join(old, F.col("order_id") == F.col("old_id"), "left")
+        .where(~F.col("new").eqNullSafe(F.col("old")))
+        .select("new", "old")
+    )
+
+
+def apply_changes(changes: DataFrame, path: str) -> None:
+    """Rewrite the buckets of the master at ``path`` that ``changes`` falls in.
+
+    An order in ``changes`` replaces its stored row; new orders are added; others stay.
+    """
+    new = changes.select("new.*")
+    touched = [row[0] for row in new.select("bucket").distinct().collect()]
+    if not touched:
+        return
+    stored = _read_buckets(changes.sparkSession, path).where(F.col("bucket").isin(touched))
+    merged = materialize(stored.join(new.select("order_id"), "order_id", "left_anti").unionByName(new))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*LAYOUT)
         .parquet(path)
     )
-    return replaced.select(*master.MASTER_COLUMNS), new_rows.select(*master.MASTER_COLUMNS)
 
 
 def upsert_orders_master(batch: OrderTables, path: str) -> DataFrame:
     """Merge ``batch`` into the stored master and return the stored master."""
-    merge_orders(batch, path)
+    apply_changes(batch_changes(batch, path), path)
     return read_master(batch.shop_orders.sparkSession, path)
 
 
@@ -82,27 +108,47 @@ def _same(a: Column, b: Column) -> Column:
     return a.eqNullSafe(b)
 
 
+def _months_to_restate(spark: SparkSession, path: str) -> DataFrame:
+    """Months of merges that no restated report has taken up yet."""
+    try:
+        return spark.read.schema("order_month string").parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], "order_month string")
+
+
 def restate_monthly_revenue(
     batch: OrderTables, master_path: str, report_path: str
 ) -> DataFrame:
     """Merge ``batch``, recompute only the months it affects, keep the report whole.
 
-    Affected months are those of every batch order, before and after the merge.
+    Affected months are those of every new or changed order, before and after the merge,
+    those that a stopped run left behind, and those that the report lacks.
     Returns the recomputed rows whose values were added or changed (``changed`` =
     true) and rewrites the stored report (one row per month, a small table) so that
-    it equals a full recomputation.
+    it equals a full recomputation. The list of affected months is kept beside the report.
     """
     spark = batch.shop_orders.sparkSession
-    old_rows, new_rows = merge_orders(batch, master_path)
-    months = old_rows.unionByName(new_rows).select(month_label(F.col(TS)).alias("order_month")).distinct()
-    affected = materialize(months.withColumnRenamed("order_month", "affected_month"))
+    list_path = f"{report_path.rstrip('/')}_months_to_restate"
+    changes = batch_changes(batch, master_path)
+    times = F.explode(F.array(f"new.{TS}", F.when(F.col("old").isNotNull(), F.col(f"old.{TS}")).otherwise(F.col(f"new.{TS}"))))
+    months = changes.select(times.alias("at")).select(month_label(F.col("at")).alias("order_month"))
+    waiting = materialize(months.union(_months_to_restate(spark, list_path)).distinct())
+    waiting.write.mode("overwrite").parquet(list_path)
+    apply_changes(changes, master_path)
+
+    valid = master.valid_orders(read_master(spark, master_path))
     month_of = month_label(F.col(TS))
-    in_affected = read_master(spark, master_path).join(
-        affected, _same(month_of, F.col("affected_month")), "left_semi"
+    stored = spark.read.schema(REPORT_SCHEMA).parquet(report_path)
+    held = valid.select(month_of.alias("order_month")).distinct()
+    lacking = held.join(
+        stored.select(F.col("order_month").alias("_month")), _same(F.col("order_month"), F.col("_month")), "left_anti"
     )
-    fresh = materialize(revenue.monthly_revenue(master.valid_orders(in_affected)))
+    affected = materialize(waiting.union(lacking).distinct().withColumnRenamed("order_month", "affected_month"))
+    in_affected = valid.join(affected, _same(month_of, F.col("affected_month")), "left_semi")
+    fresh = materialize(revenue.monthly_revenue(in_affected))
 
-    stored = spark.read.parquet(report_path)
     previous = stored.select(*[F.col(c).alias(f"old_{c}") for c in revenue.MONTHLY_COLUMNS])
     differs = fresh.join(
         previous,
@@ -116,6 +162,7 @@ def restate_monthly_revenue(
     )
     report = materialize(untouched.unionByName(fresh))
     report.coalesce(1).write.mode("overwrite").parquet(report_path)
+    waiting.limit(0).write.mode("overwrite").parquet(list_path)
     return changed
 
 
