@@ -56,17 +56,7 @@ def sequence_numbers(
     for name in carry:
         ranged = ranged.withColumn(f"_prev_{name}", F.lag(name).over(local))
 
-    if group:
-        # Groups that may continue across a slice border: first and last of each slice.
-        borders = ranged.groupBy(_SLICE).agg(
-            F.min(group).alias("_first"), F.max(group).alias("_last")
-        )
-        border_groups = borders.select(
-            _SLICE, F.explode(F.array_distinct(F.array("_first", "_last"))).alias(group)
-        )
-        candidates = ranged.join(F.broadcast(border_groups), [_SLICE, group], "left_semi")
-    else:
-        candidates = ranged
+    candidates = _continuing(ranged, group) if group else ranged
 
     aggs = [F.count(F.lit(1)).alias("_rows")]
     if carry:
@@ -98,6 +88,34 @@ def sequence_numbers(
     return out.drop(*helpers)
 
 
+def _continuing(ranged: DataFrame, group: str) -> DataFrame:
+    """Rows of groups that may continue across a slice border: the first and last of each slice."""
+    borders = ranged.groupBy(_SLICE).agg(F.min(group).alias("_first"), F.max(group).alias("_last"))
+    border_groups = borders.select(
+        _SLICE, F.explode(F.array_distinct(F.array("_first", "_last"))).alias(group)
+    )
+    return ranged.join(F.broadcast(border_groups), [_SLICE, group], "left_semi")
+
+
+def running_sums(df: DataFrame, order_key: Column, group: str, names: Sequence[str]) -> DataFrame:
+    """Replace each column in ``names`` by its sum over the group's rows up to this one.
+
+    Rows run in ``order_key`` order within ``group``, neither of them NULL. Rows with equal keys
+    may come in any order. As with ``sequence_numbers``, a huge group spreads over many tasks.
+    """
+    ranged = materialize(
+        df.withColumn(_KEY, order_key).repartitionByRange(group, _KEY).withColumn(_SLICE, F.spark_partition_id())
+    )
+    totals = _continuing(ranged, group).groupBy(_SLICE, group).agg(*(F.sum(n).alias(n) for n in names))
+    earlier = Window.partitionBy(group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(_SLICE, group, *(F.sum(n).over(earlier).alias(f"_before_{n}") for n in names))
+    upto = Window.partitionBy(_SLICE, group).orderBy(_KEY).rowsBetween(Window.unboundedPreceding, 0)
+    sums = {n: F.coalesce(F.sum(n).over(upto), F.lit(0)) for n in names}
+    placed = ranged.withColumns(sums).join(F.broadcast(before), [_SLICE, group], "left")
+    whole = {n: F.col(n) + F.coalesce(f"_before_{n}", F.lit(0)) for n in names}
+    return placed.withColumns(whole).select(*df.columns)
+
+
 def exact_quantile_edges(
     df: DataFrame, values: dict[str, Column], q: int, bins: int = 20_000
 ) -> dict[str, list[float | None]]:

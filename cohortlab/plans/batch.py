@@ -17,7 +17,18 @@ from pyspark.sql.types import StructType
 
 from cohortlab.functions.ordering import purchase_order_key
 from cohortlab.functions.timestamps import month_start
-from cohortlab.operators import cohorts, customers, master, quality, reviews, revenue, rfm
+from cohortlab.operators import (
+    cohorts,
+    customers,
+    master,
+    overlaps,
+    quality,
+    reconciliation,
+    revenue,
+    reviews,
+    rfm,
+    trials,
+)
 from cohortlab.operators.customers import PERSON
 from cohortlab.operators.master import MONEY_SUM
 from cohortlab.plans.storage import default_destination, materialize, write_table
@@ -80,6 +91,35 @@ def quarantine_bad_orders(spark: SparkSession, folder: str, dest: str | None = N
     )
 
 
+def reconcile_payments(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
+    """Store the orders whose payments do not match their items, replacing the earlier list."""
+    found = reconciliation.reconcile_payments(
+        master.orders_master(read_order_tables(spark, folder)), read_table(spark, folder, "order_items")
+    )
+    return write_table(found, dest or default_destination(spark, folder, "unreconciled_orders"))
+
+
+def win_back_trial(
+    spark: SparkSession, folder: str, dest: str | None = None, seed: int = 1
+) -> DataFrame:
+    """Draw and store the groups of a win-back campaign, for comparison once it has run."""
+    valid = master.valid_orders(master.orders_master(read_order_tables(spark, folder)))
+    candidates = rfm.win_back_candidates(rfm.rfm_segments(valid))
+    return write_table(
+        trials.win_back_trial(candidates, seed), dest or default_destination(spark, folder, "win_back_trial")
+    )
+
+
+def shared_buyers(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
+    """Store a summary of the buyers of each month and category, and compare them pair by pair."""
+    valid = materialize(master.valid_orders(master.orders_master(read_order_tables(spark, folder))))
+    items, products = (read_table(spark, folder, name) for name in ("order_items", "products"))
+    sketches = write_table(
+        overlaps.buyer_sketches(valid, items, products), dest or default_destination(spark, folder, "buyer_sketches")
+    )
+    return overlaps.shared_buyers(sketches)
+
+
 def load_tables(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
     """Load the eight raw tables under ``folder`` into stored tables at ``dest``."""
     target = dest or default_destination(spark, folder, "raw")

@@ -16,18 +16,24 @@ from pyspark.sql import functions as F
 
 from cohortlab.operators import (
     approx,
+    baskets,
     cohorts,
+    cube,
     customers,
     first_orders,
     forecast,
+    intervals,
+    levels,
     master,
     models,
+    occasions,
     offers,
     returning,
     review_words,
     reviews,
     revenue,
     rfm,
+    seller_records,
     sellers,
 )
 from cohortlab.plans.storage import materialize
@@ -429,3 +435,42 @@ def win_back_offers(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     candidates = rfm.win_back_candidates(rfm.rfm_segments(valid))
     items, products = (read_table(spark, folder, name) for name in ("order_items", "products"))
     return offers.win_back_offers(candidates, valid, items, products, k)
+
+
+def late_delivery_effect(spark: SparkSession, folder: str) -> DataFrame:
+    return returning.late_delivery_effect(_valid(spark, folder), read_table(spark, folder, "shop_orders"))
+
+
+def repeat_rate_intervals(spark: SparkSession, folder: str, seed: int = 1) -> DataFrame:
+    return intervals.repeat_rate_intervals(_valid(spark, folder), seed=seed)
+
+
+def purchase_occasions(spark: SparkSession, folder: str, max_gap_hours: int = 24) -> DataFrame:
+    return occasions.purchase_occasions(_valid(spark, folder), max_gap_hours)
+
+
+# -- what is bought, by whom, and from whom ------------------------------------------
+
+
+def bought_together(spark: SparkSession, folder: str, min_orders: int = 3) -> DataFrame:
+    items, products = (read_table(spark, folder, name) for name in ("order_items", "products"))
+    return baskets.bought_together(materialize(_valid(spark, folder)), items, products, min_orders)
+
+
+def category_paths(spark: SparkSession, folder: str, one_in: int = 200) -> DataFrame:
+    items, products = (read_table(spark, folder, name) for name in ("order_items", "products"))
+    return baskets.category_paths(materialize(_valid(spark, folder)), items, products, one_in)
+
+
+def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
+    items, products = (read_table(spark, folder, name) for name in ("order_items", "products"))
+    return cube.revenue_cube(materialize(_valid(spark, folder)), items, products)
+
+
+def revenue_levels(spark: SparkSession, folder: str, num_levels: int = 4) -> DataFrame:
+    return levels.revenue_levels(materialize(monthly_revenue(spark, folder)), num_levels)
+
+
+def seller_record_at_order(spark: SparkSession, folder: str) -> DataFrame:
+    tables = (read_table(spark, folder, name) for name in ("order_items", "order_reviews", "shop_orders"))
+    return seller_records.seller_record_at_order(_valid(spark, folder), *tables)
