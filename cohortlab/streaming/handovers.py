@@ -2,8 +2,7 @@
 
 Orders and hand-overs arrive as events in time order. Each seller of an order is watched by an
 event-time timer: when the stream's time passes the limit, the alert goes out, without waiting for
-another event of that order. What is kept per order and seller is a few numbers, and is dropped
-when no event can change it any more.
+another event of that order. Only orders that still wait for their hand-over are kept.
 """
 
 from __future__ import annotations
@@ -26,10 +25,9 @@ ALERTS = "order_id string, seller_id string, due_ts timestamp_ntz"
 
 #: Times are whole minutes. The stream's time lags behind the latest event by less than that, so
 #: that events of the same minute are never late.
-MINUTE = 60_000
 LAG = "1 second"
 
-_STATE = "placed boolean, handed_over bigint, latest bigint, settled boolean"
+_STATE = "placed boolean, in_time boolean"
 
 
 def shipping_limits(valid: DataFrame, order_items: DataFrame) -> DataFrame:
@@ -42,29 +40,29 @@ def shipping_limits(valid: DataFrame, order_items: DataFrame) -> DataFrame:
 def _watch(
     key: tuple[str, str, int], events: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Take up events of an order and seller, or the passing of their limit."""
+    """Take up events of an order and seller, or the passing of their limit.
+
+    Kept are orders that wait for their hand-over, with a timer, and the odd one that was handed over
+    in time before it was placed. A hand-over after the limit changes nothing, so it is not kept.
+    """
     order_id, seller_id, due = *key[:2], int(key[2])
-    placed, handed_over, latest, settled = state.get if state.exists else (False, None, 0, False)
+    placed, in_time = state.get if state.exists else (False, False)
     now = state.getCurrentWatermarkMs()
+    passed = state.hasTimedOut or due < now
     for event in events if not state.hasTimedOut else ():
-        placed = placed or bool((event["kind"] == PLACED).any())
-        handed = event.loc[event["kind"] == HANDED_OVER, "at"]
-        if len(handed):
-            handed_over = int(handed.min()) if handed_over is None else min(handed_over, int(handed.min()))
-        latest = max(latest, int(event["at"].max()))
-    in_time = handed_over is not None and handed_over <= due
-    alert = placed and not settled and not in_time and (handed_over is not None or due < now)
-    settled = settled or alert or (placed and in_time)
-    if settled and latest + MINUTE <= now:  # not even a copy of its events can come now
-        state.remove()
-    else:
-        state.update((placed, handed_over, latest, settled))
-        if settled:
-            state.setTimeoutTimestamp(latest + MINUTE)
-        elif placed:
+        for kind, at in zip(event["kind"].tolist(), event["at"].tolist()):
+            placed = placed or kind == PLACED
+            in_time = in_time or (kind == HANDED_OVER and at <= due)
+            passed = passed or at > due
+    if placed and (in_time or passed):
+        if state.exists:
+            state.remove()
+        if not in_time:
+            yield pd.DataFrame({"order_id": [order_id], "seller_id": [seller_id], "due_ts": [pd.Timestamp(due, unit="ms")]})
+    elif placed or in_time:
+        state.update((placed, in_time))
+        if placed:
             state.setTimeoutTimestamp(max(due, now))
-    if alert:
-        yield pd.DataFrame([(order_id, seller_id, pd.Timestamp(due, unit="ms"))], columns=["order_id", "seller_id", "due_ts"])
 
 
 def stream_overdue_handovers(
@@ -82,6 +80,7 @@ def stream_overdue_handovers(
         spark.readStream.schema(EVENTS).parquet(landing)
         .select("order_id", "kind", F.col("event_ts").cast("timestamp").alias("event_time"))
         .withWatermark("event_time", LAG)
+        .dropDuplicatesWithinWatermark(["order_id", "kind"])
         .join(limits.withColumn("due", F.unix_millis(F.col("due_ts").cast("timestamp"))), "order_id")
         .select("order_id", "seller_id", "due", "kind", "event_time", event_ms.alias("at"))
     )
