@@ -1,16 +1,17 @@
 """Texts whose sets of word n-grams are alike, by a MinHash join with Bayesian pruning.
 
-1. Each text gets MinHash bands of its n-gram set. Texts with equal sets are one class and
-   go on as one.
-2. Classes that share a band are connected, and connected classes are compared with each
-   other. The comparison looks at a few MinHash values at a time and drops a pair as soon as
-   its posterior probability of reaching the threshold is below ``TOLERANCE``. The exact
-   similarity of the rest is computed from their n-grams.
-3. Pairs never become rows. A comparison returns each class's number of links and the
-   group that the links join it to.
-
-Large sets of connected classes are cut into blocks, and each pair of blocks is a task of
-its own, so no task holds more than two blocks.
+1. Each text gets the MinHash values of its n-gram set, cut into bands. Texts with equal sets are
+   one class and go on as one.
+2. Classes that share a band are candidates. Their values are compared a few at a time, and a pair
+   is dropped as soon as its posterior probability of reaching the threshold is below
+   ``TOLERANCE``. What is left joins classes into small sets of likely near duplicates; texts that
+   merely share some boilerplate stay apart.
+3. Within each set, the exact similarity is computed from the n-grams, again behind the pruning.
+4. Pairs never become rows. Both comparisons return, for each class, the group that it is joined
+   to, and the exact one its number of links.
+
+Large groups of candidates and large sets are cut into blocks, and each pair of blocks is a task
+of its own, so no task holds more than two blocks.
 """
 
 from __future__ import annotations
@@ -30,14 +31,15 @@ from cohortlab.llm.components import connected_components
 from cohortlab.llm.decontamination import text_key
 from cohortlab.plans.storage import materialize
 
-#: 20 bands of 4 values: a pair at similarity 0.8 shares no band once in 37,000 times.
-BANDS, BAND_SIZE = 20, 4
-HASHES = BANDS * BAND_SIZE
+HASHES = 80
+#: Chance that a pair exactly at the threshold shares no band, at most.
+MISSED = 1e-4
 #: MinHash values compared before the next look at the posterior.
 STEP = 16
 TOLERANCE = 1e-6
-#: N-grams per block of connected classes.
+#: N-grams, and classes, per block of a set; classes per block of a band.
 BLOCK_GRAMS = 300_000
+BLOCK_CLASSES = 4_000
 
 _WORD = re.compile(r"\w+")
 _RNG = np.random.default_rng(20)
@@ -78,6 +80,12 @@ def min_hashes(grams: np.ndarray) -> np.ndarray:
     return least
 
 
+def band_size(threshold: float) -> int:
+    """Values per band: as many as leave pairs at ``threshold`` a common band almost surely."""
+    sizes = [k for k in range(1, 11) if (1 - threshold**k) ** (HASHES // k) <= MISSED]
+    return max(sizes, default=1)
+
+
 def least_matches(threshold: float, tolerance: float = TOLERANCE) -> dict[int, int]:
     """How many of the first ``n`` values must agree for a pair to stay, for each look.
 
@@ -131,16 +139,17 @@ class _Cell:
             yield one, rest[shared >= self.threshold * union - 1e-9]
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
 def _compare(threshold: float, size: int):
     """Number of links and smallest linked node of each class, for rows sorted by cell."""
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            yield from zip(*(column.to_pylist() for column in batch.columns))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell = _Cell(threshold, size)
-        for (_, first, second), members in groupby(rows(batches), key=lambda row: row[:3]):
+        for (_, first, second), members in groupby(_rows(batches), key=lambda row: row[:3]):
             # Repeated rows of a document come one after the other.
             texts = {node: (side, text) for _, _, _, node, side, text in members}
             nodes = list(texts)
@@ -172,34 +181,84 @@ def _compare(threshold: float, size: int):
     return run
 
 
-def _sketch(size: int):
+def _sketch(size: int, threshold: float):
+    each = band_size(threshold)
+    bands = HASHES // each
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, sizes, bands = [], [], []
+            keys, sizes, found, short = [], [], [], []
             for text, own in zip(batch.column(1), batch.column(2)):
                 grams = word_grams(text.as_py(), size)
                 sizes.append(len(grams))
                 if len(grams):
                     keys.append(blake2b(grams.tobytes(), digest_size=16).digest())
-                    values = min_hashes(grams).reshape(BANDS, BAND_SIZE)
-                    band = np.arange(BANDS, dtype=np.uint64)
-                    for k in range(BAND_SIZE):
-                        band = _mixed(band + values[:, k])
-                    bands.append(band.view(np.int64))
+                    values = min_hashes(grams)
+                    band = np.arange(bands, dtype=np.uint64)
+                    for k in range(each):
+                        band = _mixed(band + values[k : bands * each : each])
+                    found.append(band.view(np.int64))
+                    short.append((values >> np.uint64(48)).astype(np.uint16).tobytes())
                 else:  # without words, only equal texts are alike
                     keys.append(own.as_py())
-                    bands.append(np.zeros(0, dtype=np.int64))
+                    found.append(np.zeros(0, dtype=np.int64))
+                    short.append(b"")
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0), batch.column(2), pa.array(keys, pa.binary()),
-                    pa.array(sizes, pa.int64()), pa.array(bands, pa.list_(pa.int64())),
+                    batch.column(0), batch.column(2), pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()),
+                    pa.array(found, pa.list_(pa.int64())), pa.array(short, pa.binary()),
                 ],
-                names=["id", "text_key", "grams_key", "n_grams", "bands"],
+                names=["id", "text_key", "grams_key", "n_grams", "bands", "values"],
             )
 
     return run
 
 
+def _likely(threshold: float):
+    """(node, root) of classes joined by pairs that may reach the threshold, for rows sorted by cell.
+
+    Only the joined sets are wanted, so classes that are joined already are not compared.
+    """
+    needed = least_matches(threshold)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (_, first, second), members in groupby(_rows(batches), key=lambda row: row[:3]):
+            nodes, sides, values = zip(*(row[3:] for row in members))
+            nodes, sides = np.array(nodes), np.array(sides)
+            values = np.frombuffer(b"".join(values), dtype=np.uint16).reshape(len(nodes), HASHES)
+            root = np.arange(len(nodes))
+            for one in range(len(nodes) - 1):
+                rest = np.flatnonzero(root[one + 1 :] != root[one]) + one + 1
+                if first != second:
+                    rest = rest[sides[rest] != sides[one]]
+                matches = np.zeros(len(rest), dtype=np.int64)
+                for look, least in needed.items():
+                    part = slice(look - STEP, look)
+                    matches += (values[rest, part] == values[one, part]).sum(axis=1)
+                    rest, matches = rest[matches >= least], matches[matches >= least]
+                if len(rest):
+                    root[np.isin(root, root[rest])] = root[one]
+            joined = np.flatnonzero(root != np.arange(len(nodes)))
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[joined]), pa.array(nodes[root[joined]])], names=["node", "root"])
+
+    return run
+
+
+def _in_blocks(rows: DataFrame, group: str, blocks: DataFrame) -> DataFrame:
+    """``rows`` once for each pair of blocks that their own one belongs to, sorted by cell.
+
+    ``blocks`` has the number of blocks of each group. Each pair of rows of a group meets in one cell.
+    """
+    side = F.pmod(F.xxhash64("node"), "blocks").cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    return (
+        rows.join(blocks, group).withColumn("side", side).select("*", every)
+        .withColumns({"one": F.least("side", "other"), "two": F.greatest("side", "other")})
+        .repartition(group, "one", "two")
+        .sortWithinPartitions(group, "one", "two", "node")
+    )
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -219,48 +278,34 @@ def near_duplicates(
     texts = docs.select(F.col(id_col).alias("id"), text_col, text_key(F.col(text_col)).alias("text_key"))
     sketches = materialize(
         texts.mapInArrow(
-            _sketch(size),
-            f"id {kind}, text_key binary, grams_key binary, n_grams long, bands array<long>",
+            _sketch(size, threshold),
+            f"id {kind}, text_key binary, grams_key binary, n_grams long, bands array<long>, values binary",
         )
     )
     classes = materialize(
         sketches.groupBy("grams_key")
-        .agg(F.min(F.struct("id", "text_key", "n_grams", "bands")).alias("own"))
+        .agg(F.min(F.struct("id", "text_key", "n_grams", "bands", "values")).alias("own"))
         .select("grams_key", "own.*", F.monotonically_increasing_id().alias("node"))
     )
-    banded = classes.select("node", F.explode("bands").alias("band"))
-    leaders = (
-        banded.groupBy("band")
-        .agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("n"))
-        .where("n > 1")
+    banded = classes.select("node", "values", F.explode("bands").alias("band"))
+    common = (
+        banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        .select("band", F.ceil(F.col("n") / BLOCK_CLASSES).cast("int").alias("blocks"))
     )
+    likely = _in_blocks(banded, "band", common).select("band", "one", "two", "node", "side", "values")
     connected = materialize(
-        connected_components(banded.join(leaders, "band").select("node", "leader"))
+        connected_components(likely.mapInArrow(_likely(threshold), "node long, root long"))
     )
-    members = classes.join(connected, "node")
+    members = classes.join(connected, "node").select("component", "node", "id", "text_key", "n_grams")
     blocks = members.groupBy("component").agg(
-        F.ceil(F.sum("n_grams") / BLOCK_GRAMS).cast("int").alias("blocks")
+        F.ceil(F.greatest(F.sum("n_grams") / BLOCK_GRAMS, F.count(F.lit(1)) / BLOCK_CLASSES)).cast("int").alias("blocks")
     )
-    side = F.pmod(F.xxhash64("node"), "blocks").cast("int")
-    placed = materialize(
-        members.join(blocks, "component")
-        .select("node", "component", "id", "text_key", side.alias("side"), "blocks")
-    )
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     # These rows grow with the corpus, so they are merged with the texts at every size.
-    wanted = placed.withColumnsRenamed({"id": "_id", "text_key": "_key"}).hint("merge")
-    cells = (
-        texts.join(
-            wanted, F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
-        )
-        .select("component", "node", "side", F.col(text_col).alias("text"), every)
-        .select(
-            "component", F.least("side", "other").alias("one"), F.greatest("side", "other").alias("two"),
-            "node", "side", "text",
-        )
-        .repartition("component", "one", "two")
-        .sortWithinPartitions("component", "one", "two", "node")
-    )
+    wanted = materialize(members).withColumnsRenamed({"id": "_id", "text_key": "_key"}).hint("merge")
+    found = texts.join(
+        wanted, F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
+    ).select("component", "node", F.col(text_col).alias("text"))
+    cells = _in_blocks(found, "component", blocks).select("component", "one", "two", "node", "side", "text")
     compared = materialize(
         cells.mapInArrow(_compare(threshold, size), "node long, root long, links long")
     )

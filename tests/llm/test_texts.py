@@ -226,7 +226,11 @@ def test_fingerprints_compare_and_locate_edits(texts):
     assert fingerprints.likeness(one, one) == 1 and 0.8 < fingerprints.likeness(one, other) < 1
 
 
-def test_near_duplicates_equal_brute_force(docs):
+@pytest.mark.parametrize("threshold", [0.8, 0.6])
+def test_near_duplicates_equal_brute_force(spark, docs, threshold):
+    base = sentence(7, 100).split()  # more and more words of it are replaced
+    more = [(500 + k, " ".join([f"new{k}", *base[:50], *(f"x{k}{j}" for j in range(k)), *base[50 + k :]]), "x", 1) for k in range(30)]
+    docs = docs.union(spark.createDataFrame(more, DOCS))
     grams = {}
     rows = docs.collect()
     for row in rows:
@@ -235,9 +239,9 @@ def test_near_duplicates_equal_brute_force(docs):
         grams[row.doc_id, row.text] = frozenset(runs) if words else frozenset([row.text or ""])
     sets = list(set(grams.values()))
     linked = {
-        one: [o for o in sets if o != one and len(one & o) >= 0.8 * len(one | o)] for one in sets
+        one: [o for o in sets if o != one and len(one & o) >= threshold * len(one | o)] for one in sets
     }
-    got = near_duplicates.near_duplicates(docs).collect()
+    got = near_duplicates.near_duplicates(docs, threshold=threshold).collect()
     assert len(got) == len(rows)
     by_id = defaultdict(set)
     for row in got:
@@ -255,9 +259,27 @@ def test_near_duplicates_equal_brute_force(docs):
 def test_blocks_find_the_same_links(docs, monkeypatch):
     whole = Counter((r.doc_id, r.class_id, r.n_links) for r in near_duplicates.near_duplicates(docs).collect())
     monkeypatch.setattr(near_duplicates, "BLOCK_GRAMS", 150)
+    monkeypatch.setattr(near_duplicates, "BLOCK_CLASSES", 2)
     assert Counter((r.doc_id, r.class_id, r.n_links) for r in near_duplicates.near_duplicates(docs).collect()) == whole
 
 
+def test_a_chain_of_weakly_linked_texts_is_not_compared_whole(spark, monkeypatch):
+    """Each text shares half of its words with the next one: many common bands, no near duplicate."""
+    picks = [sentence(1000 + k, 60) for k in range(401)]
+    rows = [(k, f"{picks[k]} {picks[k + 1]}") for k in range(400)]
+    sets = []
+    components = near_duplicates.connected_components
+
+    def watched(edges):
+        sets.append(components(edges).cache())
+        return sets[-1]
+
+    monkeypatch.setattr(near_duplicates, "connected_components", watched)
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert got.where("n_links > 0 OR class_id <> doc_id").count() == 0
+    assert max([row["count"] for row in sets[0].groupBy("component").count().collect()], default=0) < 10
+
+
 def test_language_of_unseen_texts(spark):
     sounds = {"aa": "ka lo mi ru ta".split(), "bb": "sch ein ung ver ber".split(), "cc": "ção ei nh ou ar".split()}
     picks = random.Random(4)
