@@ -5,15 +5,20 @@ ends where their content says so (at an empty line, or after a paragraph whose d
 a multiple of eight), so an edit does not move the sections after it. Section digests
 cover paragraph digests, and the root covers the sections. Equal roots mean equal texts.
 
-A fingerprint is written ``root|section|section...``. A section is its comma-separated
-paragraphs, and a paragraph is one four-letter code for each piece of about 32 bytes, cut
-where the content says so. Comparing branches from the top finds the edited paragraphs;
-comparing codes says how alike two texts are. Its size is about an eighth of the text's.
+A fingerprint is written ``root|tree|codes``. The tree has the sections, each as its own short
+digest and then those of its paragraphs. Comparing two trees from the top finds the paragraphs that
+were added, deleted or moved. The codes are four letters for each piece of about 32 bytes, cut
+where the content says so; comparing them says how alike two texts are. A fingerprint's size is
+about an eighth of the text's, and more for very short paragraphs.
 """
 
 from __future__ import annotations
 
+from base64 import urlsafe_b64encode
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass
 from functools import lru_cache
 from hashlib import blake2b
 
@@ -21,6 +26,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+_ARROW = {
+    "string": pa.string(),
+    "double": pa.float64(),
+    "struct": pa.struct([(name, pa.list_(pa.int32())) for name in ("added", "deleted", "moved")]),
+}
 _LETTERS = np.frombuffer(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_", dtype=np.uint8
 )
@@ -34,8 +44,8 @@ _CUT_SHIFT, _START_SHIFT, _START_BYTES = np.uint32(27), np.uint32(29), 512
 _LONGEST_PIECE = 256
 
 
-def _codes(text: bytes) -> tuple[bytes, np.ndarray]:
-    """Four letters for each piece of ``text``, and where each piece ends."""
+def _codes(text: bytes) -> str:
+    """Four letters for each piece of ``text``."""
     padded = np.frombuffer(b"\n\n\n" + text, dtype=np.uint8).astype(np.uint32)
     inside = padded != 10  # a code depends on nothing before its paragraph
     second = inside[2:-1] & inside[1:-2]
@@ -58,37 +68,34 @@ def _codes(text: bytes) -> tuple[bytes, np.ndarray]:
     starts = np.concatenate([[0], ends[:-1]])
     sums = np.add.reduceat(mixed, starts)
     sums ^= sums >> np.uint32(13)
-    return _LETTERS[(sums[:, None] >> _SIX_BITS) & np.uint32(63)].tobytes(), ends
+    return _LETTERS[(sums[:, None] >> _SIX_BITS) & np.uint32(63)].tobytes().decode()
+
+
+def _short(digest: bytes) -> str:
+    return urlsafe_b64encode(digest[:6]).decode()
 
 
 @lru_cache(maxsize=4)  # neighbouring rows often bring the same text again
 def fingerprint(text: str) -> str:
-    """The fingerprint of ``text``; the empty text has a root and one empty section."""
+    """The fingerprint of ``text``; the empty text is one section with one empty paragraph."""
     data = text.encode("utf-8", "surrogatepass")
-    codes, ends = _codes(data) if data else (b"", np.zeros(0, dtype=np.int64))
     root, section = blake2b(digest_size=16), blake2b(digest_size=16)
-    sections: list[list[bytes]] = [[]]
-    place = piece = 0
+    sections: list[str] = []
+    branch: list[str] = []
     lines = data.split(b"\n")
-    closing = np.searchsorted(ends, np.cumsum([len(line) + 1 for line in lines]), side="right")
-    for line, upto in zip(lines, closing.tolist()):
+    for place, line in enumerate(lines, start=1):
         digest = blake2b(line, digest_size=16).digest()
         section.update(digest)
-        sections[-1].append(codes[4 * piece : 4 * upto])
-        piece = upto
-        place += 1
-        if place < len(lines) and (not line or digest[0] % 8 == 0):
+        branch.append(_short(digest))
+        if place == len(lines) or not line or digest[0] % 8 == 0:
             root.update(section.digest())
-            section = blake2b(digest_size=16)
-            sections.append([])
-    root.update(section.digest())
-    branches = b"|".join(b",".join(paragraphs) for paragraphs in sections)
-    return f"{root.hexdigest()}|{branches.decode()}"
+            sections.append(_short(section.digest()) + "".join(branch))
+            section, branch = blake2b(digest_size=16), []
+    return f"{root.hexdigest()}|{','.join(sections)}|{_codes(data) if data else ''}"
 
 
 def _pieces(mark: str) -> np.ndarray:
-    letters = mark[33:].encode().translate(None, b"|,")
-    return np.unique(np.frombuffer(letters, dtype=np.uint32))
+    return np.unique(np.frombuffer(mark[mark.rindex("|") + 1 :].encode(), dtype=np.uint32))
 
 
 def likeness(one: str, other: str) -> float:
@@ -103,24 +110,62 @@ def likeness(one: str, other: str) -> float:
     return 2.0 * int(np.count_nonzero(both[1:] == both[:-1])) / len(both)
 
 
-def edited_paragraphs(old: str, new: str) -> list[int]:
-    """Numbers, from 0, of the paragraphs of ``new`` that no equal branch of ``old`` covers.
+@dataclass(frozen=True)
+class Edits:
+    """Numbers, from 0, of paragraphs: ``added`` and ``moved`` ones in the new text, ``deleted`` ones
+    in the old. Without them, both texts have the same paragraphs in the same order."""
+
+    added: list[int]
+    deleted: list[int]
+    moved: list[int]
+
+
+def _in_order(places: list[int]) -> set[int]:
+    """Indices of a longest rising subsequence of the distinct ``places``."""
+    ends: list[int] = []  # the least place with which a run of each length can end
+    last: list[int] = []  # and its index
+    before: list[int] = []
+    for k, place in enumerate(places):
+        length = bisect_left(ends, place)
+        before.append(last[length - 1] if length else -1)
+        ends[length : length + 1], last[length : length + 1] = [place], [k]
+    kept, k = set(), last[-1] if last else -1
+    while k >= 0:
+        kept.add(k)
+        k = before[k]
+    return kept
 
-    Sections that both trees have are skipped whole; within the others, paragraphs are
-    compared.
+
+def edits(old: str, new: str) -> Edits:
+    """What was done to the text of fingerprint ``old`` to get that of ``new``.
+
+    Sections with which both trees begin or end are skipped whole. The other paragraphs are
+    matched by their digests, repeated ones in turn. A paragraph that was changed is a deleted and an
+    added one. As few matched ones as possible count as moved.
     """
     if old[:32] == new[:32]:
-        return []
-    old_sections = old[33:].split("|")
-    known = set(old_sections)
-    paragraphs = {p for section in old_sections for p in section.split(",")}
-    edited, place = [], 0
-    for section in new[33:].split("|"):
-        branch = section.split(",")
-        if section not in known:
-            edited += [place + k for k, p in enumerate(branch) if p not in paragraphs]
-        place += len(branch)
-    return edited
+        return Edits([], [], [])
+    trees = [mark.split("|")[1].split(",") for mark in (old, new)]
+    least = min(map(len, trees))
+    begin = next((k for k in range(least) if trees[0][k] != trees[1][k]), least)
+    end = next((k for k in range(least - begin) if trees[0][-1 - k] != trees[1][-1 - k]), least - begin)
+    first = sum(len(section) // 8 - 1 for section in trees[0][:begin])
+    was, now = (
+        [section[at : at + 8] for section in tree[begin : len(tree) - end] for at in range(8, len(section), 8)]
+        for tree in trees
+    )
+    waiting = defaultdict(list)
+    for place in reversed(range(len(was))):
+        waiting[was[place]].append(place)
+    matched, added = [], []  # (place in the new text, place in the old one)
+    for place, paragraph in enumerate(now):
+        if waiting[paragraph]:
+            matched.append((place, waiting[paragraph].pop()))
+        else:
+            added.append(first + place)
+    kept = _in_order([place for _, place in matched])
+    deleted = sorted(first + place for places in waiting.values() for place in places)
+    return Edits(added, deleted, [first + place for k, (place, _) in enumerate(matched) if k not in kept])
 
 
 def fingerprints(
@@ -128,33 +173,42 @@ def fingerprints(
     text_col: str = "text",
     others: Sequence[str] = (),
     keep: Sequence[str] = ("doc_id",),
+    locate: Sequence[str] = (),
 ) -> DataFrame:
     """The ``keep`` columns, the fingerprint of ``text_col`` and comparisons with ``others``.
 
     For each column ``x`` of ``others`` there are ``x_fingerprint`` and ``x_likeness``, the
-    likeness of the two fingerprints. Null texts count as empty; rows are neither merged nor
-    dropped; columns not named are ignored. Rows are independent, so nothing is shuffled.
+    likeness of the two fingerprints, and if it is in ``locate`` too, ``x_edits``: the ``added``, ``deleted`` and
+    ``moved`` paragraphs that lead from ``text_col`` to it. Null texts count as empty; rows are neither merged
+    nor dropped; columns not named are ignored. Rows are independent, so nothing is shuffled.
     """
+    compared = [("fingerprint", "string")]
+    for other in others:
+        compared += [(f"{other}_fingerprint", "string"), (f"{other}_likeness", "double")]
+        if other in locate:
+            compared.append((f"{other}_edits", "struct<added:array<int>,deleted:array<int>,moved:array<int>>"))
+    kinds = [_ARROW[kind.partition("<")[0]] for _, kind in compared]
+
+    def described(first: str, rest: list[str]) -> Iterator[object]:
+        yield first
+        for name, mark in zip(others, rest):
+            yield mark
+            yield likeness(first, mark)
+            if name in locate:
+                yield asdict(edits(first, mark))
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = batch.columns[: len(keep)]
-            columns: list[list] = [[] for _ in range(1 + 2 * len(others))]
-            for row in zip(*(column for column in batch.columns[len(keep) :])):
+            rows = []
+            for row in zip(*batch.columns[len(keep) :]):
                 first, *rest = (fingerprint(value.as_py() or "") for value in row)
-                columns[0].append(first)
-                for k, other in enumerate(rest):
-                    columns[1 + 2 * k].append(other)
-                    columns[2 + 2 * k].append(likeness(first, other))
-            kinds = [pa.string(), *(pa.string(), pa.float64()) * len(others)]
+                rows.append(tuple(described(first, rest)))
+            columns = zip(*rows) if rows else [()] * len(kinds)
             yield pa.RecordBatch.from_arrays(
-                [*kept, *(pa.array(c, kind) for c, kind in zip(columns, kinds))], names=names
+                [*batch.columns[: len(keep)], *(pa.array(c, kind) for c, kind in zip(columns, kinds))],
+                names=[*keep, *(name for name, _ in compared)],
             )
 
-    names = [*keep, "fingerprint"]
-    for other in others:
-        names += [f"{other}_fingerprint", f"{other}_likeness"]
-    kinds = [texts.schema[name].dataType.simpleString() for name in keep]
-    kinds += ["string", *("string", "double") * len(others)]
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in zip(names, kinds))
+    kept = [f"`{name}` {texts.schema[name].dataType.simpleString()}" for name in keep]
+    schema = ", ".join([*kept, *(f"`{name}` {kind}" for name, kind in compared)])
     return texts.select(*keep, text_col, *others).mapInArrow(mark, schema)

@@ -222,10 +222,51 @@ def test_fingerprints_compare_and_locate_edits(texts):
     lines = old.split("\n")
     new = "\n".join([*lines[:7], "another line", *lines[8:]])
     one, other = fingerprints.fingerprint(old), fingerprints.fingerprint(new)
-    assert fingerprints.edited_paragraphs(one, other) == [7]
+    assert fingerprints.edits(one, other) == fingerprints.Edits([7], [7], [])
     assert fingerprints.likeness(one, one) == 1 and 0.8 < fingerprints.likeness(one, other) < 1
 
 
+def changed(lines: list[str], picks: random.Random) -> list[str]:
+    """A few paragraphs deleted, repeated, moved, swapped or rewritten."""
+    lines = list(lines)
+    for _ in range(picks.randrange(5)):
+        k, n = picks.randrange(len(lines)), picks.randrange(len(lines) + 1)
+        match picks.randrange(4):
+            case 0 if len(lines) > 1:
+                del lines[k]
+            case 1:
+                lines.insert(n, lines[k])
+            case 2:
+                lines.insert(n - (n > k), lines.pop(k))
+            case _:
+                lines[k] += " changed"
+    return lines
+
+
+def test_edits_lead_from_one_text_to_the_other():
+    picks = random.Random(5)
+    for _ in range(400):
+        old = [picks.choice(["", "same", sentence(k, 4), sentence(k + 1, 9)]) for k in range(picks.randrange(1, 40))]
+        new = changed(old, picks)
+        found = fingerprints.edits(*(fingerprints.fingerprint("\n".join(lines)) for lines in (old, new)))
+        left = [line for k, line in enumerate(new) if k not in {*found.added, *found.moved}]
+        moved = Counter(new[k] for k in found.moved)
+        assert Counter(new[k] for k in found.added) == Counter(new) - Counter(old)
+        assert Counter(old[k] for k in found.deleted) == Counter(old) - Counter(new)
+        rest = [line for k, line in enumerate(old) if k not in found.deleted]
+        assert Counter(left) + moved == Counter(rest)
+        steps = iter(rest)
+        assert all(line in steps for line in left)  # in the same order
+    unique = [str(k) for k in range(12)]
+    for _ in range(50):  # no fewer paragraphs could have moved
+        new = picks.sample(unique, len(unique))
+        longest = [1] * len(new)
+        for k, line in enumerate(new):
+            longest[k] += max((longest[j] for j in range(k) if int(new[j]) < int(line)), default=0)
+        found = fingerprints.edits(*(fingerprints.fingerprint("\n".join(lines)) for lines in (unique, new)))
+        assert len(found.moved) == len(new) - max(longest) and not found.added + found.deleted
+
+
 @pytest.mark.parametrize("threshold", [0.8, 0.6])
 def test_near_duplicates_equal_brute_force(spark, docs, threshold):
     base = sentence(7, 100).split()  # more and more words of it are replaced
