@@ -9,7 +9,7 @@ A fingerprint is written ``root|tree|codes``. The tree has the sections, each as
 digest and then those of its paragraphs. Comparing two trees from the top finds the paragraphs that
 were added, deleted or moved. The codes are four letters for each piece of about 32 bytes, cut
 where the content says so; comparing them says how alike two texts are. A fingerprint's size is
-about an eighth of the text's, and more for very short paragraphs.
+about a quarter of the text's for short documents, and less for long ones.
 """
 
 from __future__ import annotations
