@@ -21,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text encoded at once, in bytes; bounds the memory of a task whatever the batch holds.
-SLICE_BYTES = 1_500_000
+SLICE_BYTES = 3_000_000
 #: Texts longer than this many code points are cut at safe boundaries first.
 PART_CHARS = 500_000
 #: Memory for remembered words before a task starts afresh, and what each takes on top of
