@@ -8,7 +8,6 @@ those meet the expression. A rule from which no trigram follows runs over every
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from re import _constants as kind
