@@ -2,7 +2,8 @@
 
 Orders and hand-overs arrive as events in time order. Each seller of an order is watched by an
 event-time timer: when the stream's time passes the limit, the alert goes out, without waiting for
-another event of that order. Only orders that still wait for their hand-over are kept.
+another event of that order. Only orders that still wait for their hand-over are kept. Orders that
+fall due on the same day share timers, so that Python is called per group and not per order.
 """
 
 from __future__ import annotations
@@ -27,7 +28,13 @@ ALERTS = "order_id string, seller_id string, due_ts timestamp_ntz"
 #: that events of the same minute are never late.
 LAG = "1 second"
 
-_STATE = "placed boolean, in_time boolean"
+#: Groups that share the orders due on one day. Stored state depends on it.
+GROUPS_PER_DAY = 4
+
+_ORDER = ["order_id", "seller_id", "due"]
+_STATE = (
+    "order_id array<string>, seller_id array<string>, due array<bigint>, placed array<boolean>, in_time array<boolean>"
+)
 
 
 def shipping_limits(valid: DataFrame, order_items: DataFrame) -> DataFrame:
@@ -38,31 +45,31 @@ def shipping_limits(valid: DataFrame, order_items: DataFrame) -> DataFrame:
 
 
 def _watch(
-    key: tuple[str, str, int], events: Iterator[pd.DataFrame], state: GroupState
+    _: tuple[int, int], events: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Take up events of an order and seller, or the passing of their limit.
+    """Take up events of orders that fall due on the same day, or the passing of a limit among them.
 
-    Kept are orders that wait for their hand-over, with a timer, and the odd one that was handed over
-    in time before it was placed. A hand-over after the limit changes nothing, so it is not kept.
+    Kept are orders that wait for their hand-over, with a timer for the earliest limit, and the odd one
+    that was handed over in time before it was placed. A hand-over after the limit changes nothing, so
+    it is not kept.
     """
-    order_id, seller_id, due = *key[:2], int(key[2])
-    placed, in_time = state.get if state.exists else (False, False)
     now = state.getCurrentWatermarkMs()
-    passed = state.hasTimedOut or due < now
-    for event in events if not state.hasTimedOut else ():
-        for kind, at in zip(event["kind"].tolist(), event["at"].tolist()):
-            placed = placed or kind == PLACED
-            in_time = in_time or (kind == HANDED_OVER and at <= due)
-            passed = passed or at > due
-    if placed and (in_time or passed):
-        if state.exists:
-            state.remove()
-        if not in_time:
-            yield pd.DataFrame({"order_id": [order_id], "seller_id": [seller_id], "due_ts": [pd.Timestamp(due, unit="ms")]})
-    elif placed or in_time:
-        state.update((placed, in_time))
-        if placed:
-            state.setTimeoutTimestamp(max(due, now))
+    parts = [] if state.hasTimedOut else list(events)
+    if state.exists:
+        kept = dict(zip([*_ORDER, "placed", "in_time"], state.get))
+        parts.append(pd.DataFrame(kept).assign(passed=False))
+    facts = pd.concat(parts)[[*_ORDER, "placed", "in_time", "passed"]]
+    orders = facts.groupby(_ORDER, as_index=False, sort=False).max()
+    placed, in_time = orders["placed"], orders["in_time"]
+    settled = placed & (in_time | orders["passed"] | (orders["due"] < now))
+    waiting = orders[~settled & (placed | in_time)]
+    if len(waiting):
+        state.update(tuple(waiting[name].tolist() for name in [*_ORDER, "placed", "in_time"]))
+        if waiting["placed"].any():
+            state.setTimeoutTimestamp(max(int(waiting.loc[waiting["placed"], "due"].min()), now))
+    elif state.exists:
+        state.remove()
+    yield orders.loc[settled & ~in_time, _ORDER]
 
 
 def stream_overdue_handovers(
@@ -75,20 +82,26 @@ def stream_overdue_handovers(
     events raise no second one. All available files are taken up, then the query stops; the next run
     resumes from ``checkpoint``.
     """
-    event_ms = F.unix_millis("event_time")
+    at, due = F.unix_millis("event_time"), F.unix_millis(F.col("due_ts").cast("timestamp"))
+    placed, handed_over = (F.col("kind").eqNullSafe(kind) for kind in (PLACED, HANDED_OVER))
+    by_limit, passed = (F.coalesce(test, F.lit(False)) for test in (at <= F.col("due"), at > F.col("due")))
     events = (
         spark.readStream.schema(EVENTS).parquet(landing)
         .select("order_id", "kind", F.col("event_ts").cast("timestamp").alias("event_time"))
         .withWatermark("event_time", LAG)
         .dropDuplicatesWithinWatermark(["order_id", "kind"])
-        .join(limits.withColumn("due", F.unix_millis(F.col("due_ts").cast("timestamp"))), "order_id")
-        .select("order_id", "seller_id", "due", "kind", "event_time", event_ms.alias("at"))
+        .join(limits.withColumn("due", due), "order_id")
+        .select(
+            *_ORDER, "event_time", placed.alias("placed"), (handed_over & by_limit).alias("in_time"),
+            passed.alias("passed"), F.unix_date(F.col("due_ts").cast("date")).alias("day"),
+            F.pmod(F.xxhash64("order_id"), F.lit(GROUPS_PER_DAY)).alias("part"),
+        )
     )
-    alerts = events.groupBy("order_id", "seller_id", "due").applyInPandasWithState(
-        _watch, "order_id string, seller_id string, due_ts timestamp", _STATE, "append", GroupStateTimeout.EventTimeTimeout
+    alerts = events.groupBy("day", "part").applyInPandasWithState(
+        _watch, "order_id string, seller_id string, due bigint", _STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
     query = (
-        alerts.withColumn("due_ts", F.col("due_ts").cast("timestamp_ntz"))
+        alerts.select("order_id", "seller_id", F.timestamp_millis("due").cast("timestamp_ntz").alias("due_ts"))
         .writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
         .outputMode("append").trigger(availableNow=True).start()
     )

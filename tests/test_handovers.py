@@ -48,3 +48,21 @@ def test_each_missed_limit_gives_one_alert(spark, scratch_dir, cases, cuts):
         spark.createDataFrame(events[start:end], EVENTS).coalesce(1).write.mode("append").parquet(paths[0])
         stream_overdue_handovers(spark, paths[0], table, *paths[1:])
     assert sorted(map(tuple, spark.read.parquet(paths[1]).collect())) == want
+
+
+def test_orders_due_on_one_day_share_their_timers(spark, scratch_dir):
+    """Made-up orders that all wait for their hand-over when the run ends."""
+    count = 500
+    limits = [(f"o{k}", "s", minute(600 + k)) for k in range(count)]
+    table = spark.createDataFrame(limits, "order_id string, seller_id string, due_ts timestamp_ntz")
+    paths = [f"{scratch_dir}/{name}" for name in ("landing", "alerts", "checkpoint")]
+
+    def run(events):
+        spark.createDataFrame(events, EVENTS).write.mode("append").parquet(paths[0])
+        return stream_overdue_handovers(spark, paths[0], table, *paths[1:])
+
+    state = run([(f"o{k}", "placed", minute(k)) for k in range(count)]).lastProgress["stateOperators"]
+    waiting = [part["numRowsTotal"] for part in state if part["operatorName"] == "applyInPandasWithState"]
+    assert 0 < waiting[0] < 20
+    run([("o7", "handed over", minute(2000))])
+    assert sorted(map(tuple, spark.read.parquet(paths[1]).collect())) == sorted(limits)
