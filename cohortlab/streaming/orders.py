stream_monthly_revenue: join customers directly and store only order revenue

Symptom: each run of stream_monthly_revenue copied the whole customers table and stored item totals that the report never uses.
Evidence: on 0.06 GB of tables, three runs read 10.2 million rows; 1.3 million of them only to copy the customers.
Fix: join the customers table as it is stored, store just each order's revenue, and join it while the distinct orders still lie by order_id.
Effect: at 1 GB of input CPU 1597 -> 1004 s, shuffle 4.72 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 3.59 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 168 -> 134 MB; at 6 GB of input CPU 3772 -> 2548 s, shuffle 28.03 -> 25.80 GB, spill 0.00 -> 0.00 GB, read 27.98 -> 21.49 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 503 -> 403 MB; with hot keys, at 1 GB of input CPU 1492 -> 1047 s, shuffle 4.72 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 3.59 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 168 -> 134 MB.

@@ -9,9 +9,9 @@ its own orders cost: no job reads earlier orders again, and each writes only wha
 batch changed. Writes replace whole partitions, so a replay after a failure gives the
 same files.
 
-Static inputs (customers, item rollups) are read once when the query starts; the
-reports they feed equal the batch reports over the whole tables once the stream has
-consumed every file.
+Item rollups are computed once when the query starts; every batch reads the figures it
+needs of them. The reports that static inputs feed equal the batch reports over the whole
+tables once the stream has consumed every file.
 """
 
 from __future__ import annotations
@@ -139,13 +139,13 @@ def read_quarantine(spark: SparkSession, quarantine_sink: str) -> DataFrame:
 # -- monthly revenue -----------------------------------------------------------------
 
 
-def _valid_orders(orders: DataFrame, people: DataFrame) -> DataFrame:
-    """Streamed orders that count, with their person and parsed time."""
+def _valid_orders(orders: DataFrame, people: DataFrame, *columns: str) -> DataFrame:
+    """Streamed orders that count, with their person, parsed time and further ``columns``."""
     parsed = parse_day_month_year(F.col("order_purchase_timestamp"))
     return (
         orders.where(_valid(F.col("order_status")))
         .join(people, "customer_id")
-        .select("order_id", PERSON, parsed.alias(TS))
+        .select("order_id", PERSON, parsed.alias(TS), *columns)
     )
 
 
@@ -161,15 +161,17 @@ def stream_monthly_revenue(
 
     One query totals the distinct orders of each month, another counts the distinct
     buyers; each batch replaces the months it changed. The second runs after the first,
-    so after a stop between them a month's buyers catch up with the next run.
+    so after a stop between them a month's buyers catch up with the next run. Both read
+    ``customers`` in each batch, so it should be a stored table.
     """
-    items = materialize(item_rollup(order_items)).select("order_id", "order_revenue")
-    people = materialize(customers.select("customer_id", PERSON))
+    items = materialize(item_rollup(order_items).select("order_id", "order_revenue"))
+    people = customers.select("customer_id", PERSON)
     month = _month_number(F.col(TS)).alias("month_key")
     revenue_cents = cents(F.col("order_revenue"))
+    # Distinct orders already lie by order_id, so they meet their items before their customers.
+    priced = order_stream(spark, landing).dropDuplicates(["order_id"]).join(items, "order_id", "left")
     sales = (
-        _valid_orders(order_stream(spark, landing).dropDuplicates(["order_id"]), people)
-        .join(items, "order_id", "left")
+        _valid_orders(priced, people, "order_revenue")
         .groupBy(month)
         .agg(
             F.count("order_id").alias("total_orders"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.operators import cohorts, customers, master, revenue
 from cohortlab.plans import incremental
+from cohortlab.plans.storage import output_root
 from cohortlab.sources.tables import OrderTables
 from cohortlab.streaming import orders as streams
 
@@ -50,6 +51,17 @@ def test_reports_follow_late_and_repeated_orders(spark, scratch_dir):
         assert normalized(got.select(*want.columns).collect()) == normalized(want.collect())
 
 
+def test_monthly_revenue_stores_only_the_revenue_of_orders(spark, scratch_dir):
+    tables, stored = edge_tables(spark), f"{output_root(spark)}/stored"
+    land(tables.shop_orders, f"{scratch_dir}/landing")
+    before = set(os.listdir(stored)) if os.path.isdir(stored) else set()
+    streams.stream_monthly_revenue(
+        spark, f"{scratch_dir}/landing", tables.customers, tables.order_items, f"{scratch_dir}/months", f"{scratch_dir}/c"
+    )
+    added = [spark.read.parquet(f"{stored}/{name}").columns for name in set(os.listdir(stored)) - before]
+    assert added == [["order_id", "order_revenue"]]
+
+
 def test_clean_orders_leave_the_quarantine_empty(spark, scratch_dir):
     tables = edge_tables(spark)
     land(tables.shop_orders.where("order_id = 'o01'"), f"{scratch_dir}/landing")
