@@ -9,6 +9,7 @@ fall due on the same day share timers, so that Python is called per group and no
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -51,25 +52,31 @@ def _watch(
 
     Kept are orders that wait for their hand-over, with a timer for the earliest limit, and the odd one
     that was handed over in time before it was placed. A hand-over after the limit changes nothing, so
-    it is not kept.
+    it is not kept. Groups are many and small, so sets of orders cost a fraction of data frame operations.
     """
     now = state.getCurrentWatermarkMs()
-    parts = [] if state.hasTimedOut else list(events)
+    placed, in_time, passed = set(), set(), set()
     if state.exists:
-        kept = dict(zip([*_ORDER, "placed", "in_time"], state.get))
-        parts.append(pd.DataFrame(kept).assign(passed=False))
-    facts = pd.concat(parts)[[*_ORDER, "placed", "in_time", "passed"]]
-    orders = facts.groupby(_ORDER, as_index=False, sort=False).max()
-    placed, in_time = orders["placed"], orders["in_time"]
-    settled = placed & (in_time | orders["passed"] | (orders["due"] < now))
-    waiting = orders[~settled & (placed | in_time)]
-    if len(waiting):
-        state.update(tuple(waiting[name].tolist() for name in [*_ORDER, "placed", "in_time"]))
-        if waiting["placed"].any():
-            state.setTimeoutTimestamp(max(int(waiting.loc[waiting["placed"], "due"].min()), now))
+        *kept, were_placed, were_in_time = state.get
+        orders = list(zip(*kept))
+        placed.update(compress(orders, were_placed))
+        in_time.update(compress(orders, were_in_time))
+    for batch in () if state.hasTimedOut else events:
+        orders = list(zip(*(batch[name].tolist() for name in _ORDER)))
+        for found, name in ((placed, "placed"), (in_time, "in_time"), (passed, "passed")):
+            found.update(compress(orders, batch[name].tolist()))
+    unmet = placed - in_time
+    overdue = [order for order in unmet if order in passed or order[2] < now]
+    waiting, early = unmet.difference(overdue), in_time - placed
+    if waiting or early:
+        rows = [*((*order, True, False) for order in waiting), *((*order, False, True) for order in early)]
+        state.update(tuple(map(list, zip(*rows))))
+        if waiting:
+            state.setTimeoutTimestamp(max(min(due for _, _, due in waiting), now))
     elif state.exists:
         state.remove()
-    yield orders.loc[settled & ~in_time, _ORDER]
+    if overdue:
+        yield pd.DataFrame(overdue, columns=_ORDER)
 
 
 def stream_overdue_handovers(
@@ -90,7 +97,7 @@ def stream_overdue_handovers(
         .select("order_id", "kind", F.col("event_ts").cast("timestamp").alias("event_time"))
         .withWatermark("event_time", LAG)
         .dropDuplicatesWithinWatermark(["order_id", "kind"])
-        .join(limits.withColumn("due", due), "order_id")
+        .join(limits.where(F.col("seller_id").isNotNull()).withColumn("due", due), "order_id")
         .select(
             *_ORDER, "event_time", placed.alias("placed"), (handed_over & by_limit).alias("in_time"),
             passed.alias("passed"), F.unix_date(F.col("due_ts").cast("date")).alias("day"),

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from unittest.mock import Mock
 
+import pandas as pd
 import pytest
 
-from cohortlab.streaming.handovers import EVENTS, stream_overdue_handovers
+from cohortlab.streaming.handovers import EVENTS, _watch, stream_overdue_handovers
 
 START = dt.datetime(2023, 1, 1)
 
@@ -54,7 +56,8 @@ def test_orders_due_on_one_day_share_their_timers(spark, scratch_dir):
     """Made-up orders that all wait for their hand-over when the run ends."""
     count = 500
     limits = [(f"o{k}", "s", minute(600 + k)) for k in range(count)]
-    table = spark.createDataFrame(limits, "order_id string, seller_id string, due_ts timestamp_ntz")
+    nobody = ("o1", None, minute(600))  # an unknown seller gets no alert
+    table = spark.createDataFrame([*limits, nobody], "order_id string, seller_id string, due_ts timestamp_ntz")
     paths = [f"{scratch_dir}/{name}" for name in ("landing", "alerts", "checkpoint")]
 
     def run(events):
@@ -66,3 +69,11 @@ def test_orders_due_on_one_day_share_their_timers(spark, scratch_dir):
     assert 0 < waiting[0] < 20
     run([("o7", "handed over", minute(2000))])
     assert sorted(map(tuple, spark.read.parquet(paths[1]).collect())) == sorted(limits)
+
+
+def test_a_group_without_alerts_returns_no_frame():
+    order = {"order_id": ["o1"], "seller_id": ["s"], "due": [9], "placed": [True], "in_time": [False], "passed": [False]}
+    state = Mock(exists=False, hasTimedOut=False, getCurrentWatermarkMs=lambda: 5)
+    assert list(_watch((0, 0), iter([pd.DataFrame(order)]), state)) == []
+    state.update.assert_called_once_with((["o1"], ["s"], [9], [True], [False]))
+    state.setTimeoutTimestamp.assert_called_once_with(9)
